@@ -12,11 +12,15 @@ union-find in ``applyInPandas``.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyspark import cloudpickle
+
 from defectlens.functions import nan_to_null
 from defectlens.operators import change, maps
 from defectlens.operators.quality import NOREAD_GLASS
@@ -105,7 +109,7 @@ def unit_effect_model(history: DataFrame, sweeps: int = 4, placeholder: str = NO
     the other types fixed. A glass passes one unit per type and process, so a
     type's update is one aggregate and one join over the glass-unit table.
     The no-read placeholder id mixes many glasses and is left out. Lineage is
-    cut with ``checkpoint()`` after each sweep (the session's checkpoint folder).
+    cut with ``checkpoint()`` after each update (the session's checkpoint folder).
     """
     h = history.where((F.col("glass_id") != placeholder) & ~F.col("machine").eqNullSafe("CST_SLOT")
                       & F.col("machine").isNotNull())
@@ -113,6 +117,10 @@ def unit_effect_model(history: DataFrame, sweeps: int = 4, placeholder: str = NO
     y = h.groupBy(*k, "glass_id").agg(F.avg(nan_to_null("defect_qty")).alias("y")).where(F.col("y").isNotNull())
     inc = h.select(*k, "glass_id", "machine_id", F.concat_ws("/", "process", "machine").alias("T")).distinct()
     inc = inc.join(y.select(*k, "glass_id"), on=[*k, "glass_id"], how="left_semi")
+    # Both tables are read once per update; write them to the checkpoint folder
+    # once instead of rescanning the history for each of the sweeps.
+    y = y.checkpoint()
+    inc = inc.checkpoint()
     mu = y.groupBy(*k).agg(F.avg("y").alias("mu"))
     types = [r["T"] for r in inc.select("T").distinct().orderBy("T").collect()]
     effects = inc.select(*k, "machine_id", "T").distinct().withColumn("b", F.lit(0.0))
@@ -130,7 +138,9 @@ def unit_effect_model(history: DataFrame, sweeps: int = 4, placeholder: str = NO
             effects = effects.join(upd, on=[*k, "machine_id", "T"], how="left").select(
                 *k, "machine_id", "T", F.coalesce(F.col("nb"), F.col("b")).alias("b")
             )
-        effects = effects.checkpoint()
+            # Each update reads the previous effects twice; cutting the lineage
+            # here keeps the plan from doubling with every update.
+            effects = effects.checkpoint()
     glasses = inc.groupBy(*k, "machine_id").agg(F.count_distinct("glass_id").alias("GLASSES"))
     return effects.join(glasses, on=[*k, "machine_id"]).join(mu, on=k).select(
         F.col("model").alias("MODEL"), F.col("code").alias("CODE"), F.col("machine_id").alias("MACHINE_ID"),
@@ -168,6 +178,11 @@ def _label_components(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     return out
 
 
+# The union-find runs in the Python workers. Shipping this module's functions
+# by value lets executors run it without the package being installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _components(cells: DataFrame, keys: list[str]) -> DataFrame:
     """Cells (keys, x, y, c) with a component number within their group."""
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cells.schema.fields) + ", comp long"

@@ -203,7 +203,7 @@ def target_glasses(targets: DataFrame, history: DataFrame, anchor: dt.datetime)
     h = history.where(F.col("ts") >= _ts_lit(window_start(anchor, longest))).groupBy(
         "model", "process", "code", "machine_id", "line", "glass_id"
     ).agg(F.max("ts").alias("_tmax"))
-    start = F.lit(anchor).cast("timestamp_ntz") - F.make_dt_interval(F.col("DAYS") - 1)
+    start = _ts_lit(anchor) - F.make_dt_interval(F.col("DAYS") - 1)
     parts = []
     for kind, col in (("UNIT", "machine_id"), ("LINE", "line"), ("ALL", None)):
         t = tk.where(F.col("KIND") == kind)

@@ -37,7 +37,8 @@ def window_start(anchor: dt.datetime, days: int) -> dt.datetime:
 
 
 def _ts_lit(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    """A wall-clock timestamp literal, independent of any time zone setting."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
 def window_bucket(ts: Column, anchor: dt.datetime, windows: dict[str, int] = WINDOWS) -> Column:
@@ -154,7 +155,7 @@ def latest_weeks_global(history: DataFrame, n: int = 4, week: str = "WEEK") -> D
     if n == 0:
         return labelled
     kept = latest_values(labelled, week, n)
-    return labelled.join(F.broadcast(kept), on=week, how="left_semi")
+    return labelled.join(F.broadcast(kept), on=week, how="left_semi").select(*labelled.columns)
 
 
 def latest_periods_grouped(

@@ -267,9 +267,9 @@ def request_validation(requests: DataFrame, history: DataFrame, glasses: DataFra
     from defectlens.operators.periods import WINDOWS
 
     units = history.select(F.col("machine_id").alias("_mid")).distinct().withColumn("_known", F.lit(True))
-    counts = glasses.groupBy("REQUEST_ID").agg(F.count(F.lit(1)).alias("_g"))
+    counts = glasses.groupBy(F.col("REQUEST_ID").alias("_rid")).agg(F.count(F.lit(1)).alias("_g"))
     r = requests.join(units, requests["machine_id"] == units["_mid"], "left")
-    r = r.join(counts, r["request_id"] == counts["REQUEST_ID"], "left")
+    r = r.join(counts, r["request_id"] == counts["_rid"], "left")
     same = Window.partitionBy("model", "process", "line", "machine_id", "code", "logic", "window_label")
     first = F.min("request_id").over(same)
     return r.select(

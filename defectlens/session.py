@@ -34,15 +34,18 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Falls back to the SparkContext's checkpoint folder. Raises when neither is
-    set: jobs must not invent a machine-local folder.
+    Falls back to the SparkContext's checkpoint folder. When neither is set,
+    a folder inside the session's warehouse (``spark.sql.warehouse.dir``, the
+    shared table storage of a cluster) is taken and set on the session, so
+    ``DataFrame.checkpoint()`` and streaming checkpoints land in shared storage.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    return value
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if value:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(value)
+        return value
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return ensure_checkpoint_dir(spark, f"{warehouse.rstrip('/')}/_defectlens_checkpoints")
 
 
 def output_dir(spark: SparkSession) -> str:

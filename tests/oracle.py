@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -21,19 +22,29 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    """A comparable plain value: numbers as floats, dates as midnight datetimes, missing as None."""
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
-    if isinstance(v, float):
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and hasattr(v, "ndim") and v.ndim > 0):
+        return tuple(_norm(x) for x in list(v))
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        try:
+            v = v.item()
+        except (ValueError, AttributeError):
+            pass
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float)):
+        v = float(v)
         if math.isnan(v):
             return None
         return round(v, 6) + 0.0
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return _norm(v.item())
-        except (ValueError, AttributeError):
-            return v
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 
