@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from defectlens.operators import change, flow, maps, periods, quality, ranking, screening
 from defectlens.operators import analytics
 from defectlens.plans import backfill, jobs
-from defectlens.session import checkpoint_dir, output_dir
+from defectlens.session import output_dir
 from defectlens.sources import Tables
 from defectlens.streaming import history as streams
 
@@ -27,8 +27,8 @@ def _out(spark: SparkSession, name: str, tables_dir: str) -> str:
 
 
 def _ckpt(spark: SparkSession, name: str, tables_dir: str) -> str:
-    tag = hashlib.sha1(tables_dir.encode()).hexdigest()[:10]
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}/{tag}"
+    """A stream's progress lives beside the tables it writes, so the two always move together."""
+    return f"{_out(spark, name, tables_dir)}/_stream_progress"
 
 
 # ---------------------------------------------------------------- time

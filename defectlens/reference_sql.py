@@ -14,6 +14,16 @@ import os
 
 _HERE = os.path.dirname(os.path.abspath(__file__))
 
+# Streaming jobs whose final table, after the whole stream, is by design the
+# result of a batch query over the whole input: stream job -> batch query.
+STREAM_EQUIVALENTS = {
+    "stream_daily_unit_dpu": "daily_unit_dpu",
+    "stream_screening_findings": "screening_findings",
+    "stream_point_zone_counts": "macro_zone_counts",
+    "stream_shift_alerts": "dpu_shifts",
+    "upload_stream_validation": "history_load",
+}
+
 
 def oracle_statements() -> dict[str, str]:
     """Query name -> DuckDB statement, for every reference statement in the package."""
@@ -22,4 +32,7 @@ def oracle_statements() -> dict[str, str]:
         name = os.path.splitext(os.path.basename(path))[0]
         with open(path) as f:
             out[name] = f.read()
+    for stream, batch in STREAM_EQUIVALENTS.items():
+        if batch in out:
+            out[stream] = out[batch]
     return out

@@ -35,14 +35,27 @@ STORE_SCHEMA = schemas.struct(
 )
 
 
-def history_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """History files under ``source`` (a folder or glob) as a stream with the declared schema."""
-    r = spark.readStream.schema(schemas.HISTORY)
+def file_stream(spark: SparkSession, schema, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files arriving under ``source`` as a stream with a declared schema.
+
+    ``source`` is a folder (every file in it), a glob, or ``folder/name.parquet``
+    naming one table file inside a folder; in the last case the folder is
+    watched for that file name only.
+    """
+    r = spark.readStream.schema(schema)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
+    folder, name = os.path.split(source.rstrip("/"))
+    if name.endswith(".parquet") and not any(ch in source for ch in "*?["):
+        return r.option("pathGlobFilter", name).parquet(folder)
     return r.parquet(source)
 
 
+def history_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """History files under ``source`` as a stream with the declared schema."""
+    return file_stream(spark, schemas.HISTORY, source, files_per_batch)
+
+
 class ReceivedStore:
     """Deduplicated history received so far, partitioned by day and batch."""
 
@@ -70,17 +83,23 @@ class ReceivedStore:
     def history(self, **kw) -> DataFrame:
         return self.read(**kw).select(*schemas.HISTORY_COLUMNS)
 
-    def add(self, batch: DataFrame, batch_id: int) -> list:
-        """Append the batch's rows not received before; returns the days it touched.
+    def add(self, batch: DataFrame, batch_id: int, dedupe: bool = True) -> list:
+        """Append the batch's rows (only those not received before, when ``dedupe``).
 
-        The day list has at most one entry per calendar day present in the
-        batch, so it is collected as literals that prune the store's partitions.
+        Returns the days the batch touched. The day list has at most one entry
+        per calendar day present in the batch, so it is collected as literals
+        that prune the store's partitions.
         """
-        rows = batch.select(*schemas.HISTORY_COLUMNS).dropDuplicates().withColumn("DAY", F.to_date("ts"))
+        rows = batch.select(*schemas.HISTORY_COLUMNS)
+        if dedupe:
+            rows = rows.dropDuplicates()
+        rows = rows.withColumn("DAY", F.to_date("ts"))
         days = [r["DAY"] for r in rows.select("DAY").distinct().collect()]
-        seen = self.read(days=days, before_batch=batch_id).select(*schemas.HISTORY_COLUMNS, "DAY")
-        cond = [rows[c].eqNullSafe(seen[c]) for c in [*schemas.HISTORY_COLUMNS, "DAY"]]
-        new = rows.join(seen, on=cond, how="left_anti").withColumn("BATCH", F.lit(batch_id).cast("long"))
+        if dedupe:
+            seen = self.read(days=days, before_batch=batch_id).select(*schemas.HISTORY_COLUMNS, "DAY")
+            cond = [rows[c].eqNullSafe(seen[c]) for c in [*schemas.HISTORY_COLUMNS, "DAY"]]
+            rows = rows.join(seen, on=cond, how="left_anti")
+        new = rows.withColumn("BATCH", F.lit(batch_id).cast("long"))
         storage.replace_partitions(new.select(*STORE_SCHEMA.fieldNames()), self.path, ["DAY", "BATCH"])
         return days
 
@@ -93,12 +112,17 @@ def _run(stream_writer, checkpoint: str):
 
 
 def ingest_history(spark: SparkSession, source: str, out: str, checkpoint: str,
-                   files_per_batch: int | None = None, on_batch=None) -> ReceivedStore:
-    """Ingest history files into the received store at ``out``; ``on_batch(store, days, batch_id)`` runs after each batch."""
+                   files_per_batch: int | None = None, on_batch=None, dedupe: bool = True) -> ReceivedStore:
+    """Ingest history files into the received store at ``out``.
+
+    ``on_batch(store, days, batch_id)`` runs after each batch. With
+    ``dedupe=False`` every received row is kept, repeats included (each batch
+    still lands exactly once, in its own ``BATCH`` partitions).
+    """
     store = ReceivedStore(spark, out)
 
     def each(batch: DataFrame, batch_id: int):
-        days = store.add(batch, batch_id)
+        days = store.add(batch, batch_id, dedupe)
         if on_batch is not None:
             on_batch(store, days, batch_id)
 
@@ -152,7 +176,9 @@ def stream_screening_findings(spark: SparkSession, source: str, out: str, checkp
         since = window_start(anchor, max(WINDOWS.values())).date()
         table.commit(screening.screen(store.history(since=since), anchor))
 
-    ingest_history(spark, source, f"{out}/received", checkpoint, files_per_batch, update)
+    # The screening counts repeated rows as the batch screening does, so the
+    # store keeps every received row.
+    ingest_history(spark, source, f"{out}/received", checkpoint, files_per_batch, update, dedupe=False)
     result = table.read()
     return result if result is not None else screening._empty_findings(spark.range(0))
 
@@ -194,10 +220,7 @@ def stream_shift_alerts(spark: SparkSession, source: str, out: str, checkpoint:
         ).withColumn("DPU", F.col("TOTAL_DEFECT") / F.col("TOTAL_GLASS"))
         alerts.commit(change.dpu_shifts(change.trend_from_totals(totals)))
 
-    reader = spark.readStream.schema(schemas.HISTORY)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    _run(reader.parquet(source).writeStream.foreachBatch(each), checkpoint)
+    _run(history_stream(spark, source, files_per_batch).writeStream.foreachBatch(each), checkpoint)
     result = alerts.read()
     return result if result is not None else spark.createDataFrame([], SHIFTS_SCHEMA)
 
@@ -227,10 +250,7 @@ def upload_stream_validation(spark: SparkSession, source: str, out: str, checkpo
         storage.replace_partitions(ok, f"{out}/typed", ["BATCH"])
         storage.replace_partitions(bad, f"{out}/quarantine", ["BATCH"])
 
-    reader = spark.readStream.schema(schemas.UPLOAD)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    _run(reader.parquet(source).writeStream.foreachBatch(each), checkpoint)
+    _run(file_stream(spark, schemas.UPLOAD, source, files_per_batch).writeStream.foreachBatch(each), checkpoint)
     if not storage.exists(spark, f"{out}/typed"):
         return spark.createDataFrame([], schemas.TYPED_UPLOAD)
     return spark.read.schema(schemas.TYPED_UPLOAD).parquet(f"{out}/typed").select(*schemas.TYPED_UPLOAD.fieldNames())
@@ -266,10 +286,7 @@ def stream_point_zone_counts(spark: SparkSession, source: str, out: str, checkpo
         storage.replace_partitions(counts.select("CODE", "MACRO_ID", "POINTS", "GLASSES", "SHARE", "WEEK"), table,
                                    ["WEEK"])
 
-    reader = spark.readStream.schema(schemas.POINTS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source).dropDuplicates(["point_id"])
+    stream = file_stream(spark, schemas.POINTS, source, files_per_batch).dropDuplicates(["point_id"])
     _run(stream.writeStream.foreachBatch(each), checkpoint)
     if not storage.exists(spark, table):
         return spark.createDataFrame([], ZONE_SCHEMA)

@@ -23,7 +23,7 @@ STATEMENTS = oracle_statements()
 MAY_BE_EMPTY = {
     "orphan_points", "unregistered_units", "weekly_dpu_trend", "dpu_shifts", "line_contributions",
     "weekly_dpu_breakpoint", "unit_zscore", "daily_unit_dpu", "daily_spike", "daily_unit_zscores",
-    "slot_correlation", "rollup_week_shifts",
+    "slot_correlation", "rollup_week_shifts", "stream_daily_unit_dpu", "stream_shift_alerts",
 }
 
 
