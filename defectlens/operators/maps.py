@@ -193,28 +193,33 @@ def request_targets(requests: DataFrame, history: DataFrame) -> DataFrame:
 def target_glasses(targets: DataFrame, history: DataFrame, anchor: dt.datetime) -> DataFrame:
     """Distinct glasses per target (model, process, code, KIND, MATCH, DAYS).
 
-    The history is cut to the longest window with a literal bound (pushed to
-    the scan) and reduced to the latest time per glass and unit before the
-    join. Each kind joins on its own equi-key (unit, line, or model-process-
-    code), so large matching groups are spread over many join partitions.
+    One scan: the history is cut to the longest window with a literal bound
+    (pushed to the scan) and reduced to the latest time per glass, unit and
+    line. Each reduced row can match a target three ways (by its unit, by its
+    line, or by model, process and code alone), so it is repeated once per
+    way with ``(KIND, MATCH)`` and reduced again per way, which collapses the
+    machine rows of a glass for the line and whole-process ways before the
+    shuffle. A single equi-join on model, process, code, KIND and MATCH then
+    serves every target; the window length of each target is checked after it.
     """
     longest = max(WINDOWS.values())
     tk = targets.select("model", "process", "code", "KIND", "MATCH", "DAYS").distinct()
     h = history.where(F.col("ts") >= _ts_lit(window_start(anchor, longest))).groupBy(
         "model", "process", "code", "machine_id", "line", "glass_id"
     ).agg(F.max("ts").alias("_tmax"))
+    ways = F.array(
+        F.struct(F.lit("UNIT").alias("KIND"), F.col("machine_id").alias("MATCH")),
+        F.struct(F.lit("LINE").alias("KIND"), F.col("line").alias("MATCH")),
+        F.struct(F.lit("ALL").alias("KIND"), F.lit("").alias("MATCH")),
+    )
+    m = h.select("model", "process", "code", "glass_id", "_tmax", F.explode(ways).alias("w"))
+    m = m.select("model", "process", "code", "glass_id", "_tmax", "w.KIND", "w.MATCH").where(
+        F.col("MATCH").isNotNull()
+    )
+    m = m.groupBy("model", "process", "code", "KIND", "MATCH", "glass_id").agg(F.max("_tmax").alias("_tmax"))
     start = _ts_lit(anchor) - F.make_dt_interval(F.col("DAYS") - 1)
-    parts = []
-    for kind, col in (("UNIT", "machine_id"), ("LINE", "line"), ("ALL", None)):
-        t = tk.where(F.col("KIND") == kind)
-        keys = ["model", "process", "code"]
-        if col is not None:
-            t = t.withColumn(col, F.col("MATCH"))
-            keys.append(col)
-        j = h.join(t, on=keys, how="inner").where(F.col("_tmax") >= start)
-        parts.append(j.select("model", "process", "code", "KIND", "MATCH", "DAYS", "glass_id"))
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.distinct()
+    j = m.join(tk, on=["model", "process", "code", "KIND", "MATCH"], how="inner").where(F.col("_tmax") >= start)
+    return j.select("model", "process", "code", "KIND", "MATCH", "DAYS", "glass_id")
 
 
 def finding_glasses(requests: DataFrame, history: DataFrame, anchor: dt.datetime | None = None) -> DataFrame:
@@ -304,9 +309,14 @@ def map_drilldown(requests: DataFrame, history: DataFrame, points: DataFrame) ->
 
 
 def findings_as_requests(findings: DataFrame) -> DataFrame:
-    """Shape screening findings like drill requests, with a synthetic id."""
+    """Shape screening findings like drill requests, with an id hashed from the finding key.
+
+    The id is a function of the finding's key columns, so it is the same
+    whenever the findings are recomputed or read again.
+    """
+    key = ["LOGIC", "WINDOW", "MODEL", "PROCESS", "LINE", "MACHINE_ID", "CODE"]
     return findings.select(
-        F.monotonically_increasing_id().alias("request_id"),
+        F.xxhash64(*[F.col(c) for c in key]).alias("request_id"),
         F.col("MODEL").alias("model"), F.col("PROCESS").alias("process"), F.col("LINE").alias("line"),
         F.col("MACHINE_ID").alias("machine_id"), F.col("CODE").alias("code"), F.col("LOGIC").alias("logic"),
         F.col("WINDOW").alias("window_label"), F.col("LEVEL").alias("level"),
