@@ -76,9 +76,18 @@ class CalendarSlicer:
     calendar: DataFrame
     scope: list[str]
     windows: dict[str, int] = field(default_factory=lambda: dict(WINDOWS))
+    first_day: dt.date | None = None
+    last_day: dt.date | None = None
 
     def prefilter(self, df: DataFrame, ts: str = "ts") -> DataFrame:
-        return df.where(F.col(ts).isNotNull())
+        """Rows with a time; inside the calendar's days when they are given (literal bounds, pushed to the scan)."""
+        cond = F.col(ts).isNotNull()
+        if self.first_day is not None:
+            cond = cond & (F.col(ts) >= _ts_lit(dt.datetime.combine(self.first_day, dt.time())))
+        if self.last_day is not None:
+            end = dt.datetime.combine(self.last_day + dt.timedelta(days=1), dt.time())
+            cond = cond & (F.col(ts) < _ts_lit(end))
+        return df.where(cond)
 
     def assign(self, df: DataFrame, ts: str = "ts") -> DataFrame:
         return df.withColumn("_day", F.to_date(ts)).join(

@@ -64,16 +64,23 @@ def backfill_findings(history: DataFrame, anchors: list[tuple[dt.date, dt.date]]
     spark = history.sparkSession
     if not anchors:
         return spark.createDataFrame([], BACKFILL_SCHEMA)
-    slicer = CalendarSlicer(backfill_calendar(spark, anchors), scope=["AS_OF"])
+    longest = max(WINDOWS.values())
+    first_day = min(a for _, a in anchors) - dt.timedelta(days=longest - 1)
+    last_day = max(a for _, a in anchors)
+    slicer = CalendarSlicer(backfill_calendar(spark, anchors), scope=["AS_OF"], first_day=first_day,
+                            last_day=last_day)
     return screen_sliced(history, slicer).select(*BACKFILL_COLUMNS)
 
 
-def run_backfill(spark: SparkSession, history: DataFrame, out: str, chunk: int = 4) -> DataFrame:
+def run_backfill(spark: SparkSession, history: DataFrame, out: str, chunk: int = 12) -> DataFrame:
     """Write the weekly as-of findings partitioned by ``AS_OF``, resuming where a run stopped.
 
-    Dates are processed in chunks; each chunk replaces its own partitions and
-    then records its dates as done, so a restart continues with the first
-    unfinished date and a re-run of a date replaces its partition.
+    Dates are processed in chunks of consecutive Sundays (about a quarter by
+    default); each chunk reads only the days its windows cover (literal
+    bounds, pushed to the scan), replaces its own partitions and then records
+    its dates as done, so a restart continues with the first unfinished date
+    and a re-run of a date replaces its partition. A history row is read by at
+    most two chunks, and inside a chunk joins at most five as-of dates.
     """
     anchors = sunday_anchors(data_days(history))
     done = set(storage.list_dirs(spark, f"{out}/_done"))

@@ -109,3 +109,12 @@ def test_history_merge_rerun_is_idempotent(spark, sf0001):
     first = catalog.history_merge(spark, sf0001).toPandas()
     again = catalog.history_merge(spark, sf0001).toPandas()
     assert not compare(again, first)
+
+
+def test_backfill_in_chunks_of_one_date_gives_the_same_rows(spark, made_up, backfill):
+    from defectlens.plans import backfill as backfill_job
+
+    out = tempfile.mkdtemp(prefix="backfill-chunks-", dir="/tmp")
+    got = backfill_job.run_backfill(spark, Tables(spark, made_up).history(), out, chunk=1).toPandas()
+    problems = compare(got, backfill)
+    assert not problems, "\n".join(problems)
