@@ -37,7 +37,8 @@ def merge_history(current: DataFrame, uploads: DataFrame) -> DataFrame:
     holding the key wins: the latest ``UPLOADED_AT``, then the highest
     ``UPLOAD_ROW_ID``; its week label is null and its load time is its upload
     time. Otherwise the current row with the latest load time, then the highest
-    quantity, then the smallest line, machine and number wins.
+    quantity, then the smallest line, machine, number, week label and model
+    wins (nulls lowest), so the choice never depends on row order.
     """
     cur = current.select(*MERGED_COLUMNS, F.lit(0).alias("_src"), F.lit(None).cast("long").alias("_uid"))
     up = uploads.select(
@@ -49,6 +50,6 @@ def merge_history(current: DataFrame, uploads: DataFrame) -> DataFrame:
     w = Window.partitionBy(*ROW_KEY).orderBy(
         F.col("_src").desc(), F.col("LOADED_AT").desc_nulls_last(), F.col("_uid").desc_nulls_last(),
         F.col("DEFECT_QTY").desc_nulls_last(), F.col("LINE").asc_nulls_first(), F.col("MACHINE").asc_nulls_first(),
-        F.col("MACHINE_NO").asc_nulls_first(),
+        F.col("MACHINE_NO").asc_nulls_first(), F.col("WEEK_LABEL").asc_nulls_first(), F.col("MODEL").asc_nulls_first(),
     )
     return both.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*MERGED_COLUMNS)

@@ -9,8 +9,8 @@ h AS (
 ),
 p AS (
   SELECT win, glass_id, model, process, line, code,
-         arg_min(machine_no, (ts IS NULL, ts, machine_no)) FILTER (WHERE machine = 'VCD') AS vcd,
-         arg_min(machine_no, (ts IS NULL, ts, machine_no)) FILTER (WHERE machine = 'SHP') AS shp,
+         (list(machine_no ORDER BY ts NULLS LAST, machine_no NULLS LAST) FILTER (WHERE machine = 'VCD'))[1] AS vcd,
+         (list(machine_no ORDER BY ts NULLS LAST, machine_no NULLS LAST) FILTER (WHERE machine = 'SHP'))[1] AS shp,
          avg(qty) AS q
   FROM h GROUP BY ALL
 ),

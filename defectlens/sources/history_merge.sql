@@ -34,7 +34,7 @@ hw AS (
          row_number() OVER (PARTITION BY glass_id, process, machine_id, code, ts
                             ORDER BY loaded_at DESC, CASE WHEN isnan(defect_qty) THEN NULL ELSE defect_qty END
                                      DESC NULLS LAST, line NULLS FIRST, machine NULLS FIRST,
-                                     machine_no NULLS FIRST) AS rn
+                                     machine_no NULLS FIRST, week_label NULLS FIRST, model NULLS FIRST) AS rn
   FROM glass_history WHERE ts IS NOT NULL
 ),
 keys AS (SELECT DISTINCT glass_id, process, machine_id, code, ts FROM uw)

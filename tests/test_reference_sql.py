@@ -27,6 +27,15 @@ MAY_BE_EMPTY = {
 }
 
 
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_matches_reference_sql_on_odd_tables(spark, odd, name):
+    """The small copy with nulls, repeated rows and repeated keys: same rows, empty or not."""
+    got = getattr(catalog, name)(spark, odd).toPandas()
+    want = duck(odd).execute(STATEMENTS[name]).df()
+    problems = compare(got, want)
+    assert not problems, "\n".join(problems)
+
+
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_matches_reference_sql(spark, sf001, name):
     result = getattr(catalog, name)(spark, sf001)
