@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from defectlens.operators import change, flow, maps, periods, quality, ranking, screening
-from defectlens.operators import analytics
+from defectlens.operators import analytics, commonality
 from defectlens.plans import backfill, jobs
 from defectlens.session import output_dir
 from defectlens.sources import Tables
@@ -123,6 +123,11 @@ def slot_dpu_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return screening.slot_dpu_profile(Tables(spark, tables_dir).history())
 
 
+def unit_commonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unit's share of defective glasses against its share of all glasses, per window."""
+    return commonality.unit_commonality(Tables(spark, tables_dir).history())
+
+
 def screening_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All five detectors over five windows; writes the findings table."""
     t = Tables(spark, tables_dir)

@@ -57,3 +57,12 @@ def test_density_clusters_are_dense_connected_cells(spark, made_up):
         assert ((g.MIN_X <= g.CENTER_X) & (g.CENTER_X <= g.MAX_X)).all()
         assert ((g.MIN_Y <= g.CENTER_Y) & (g.CENTER_Y <= g.MAX_Y)).all()
         assert list(g.sort_values("CLUSTER")["POINTS"]) == sorted(g["POINTS"], reverse=True)
+
+
+def test_commonality_lifts_the_planted_unit(spark, made_up):
+    c = catalog.unit_commonality(spark, made_up).toPandas()
+    vcd = c[(c.WINDOW == "05W") & (c.MODEL == "MX55A") & (c.CODE == "PK-01") & (c.MACHINE == "VCD")]
+    top = vcd.sort_values("LIFT", ascending=False).iloc[0]
+    assert top.MACHINE_ID == "PLN1PHT_L2_VCD3"
+    assert top.LIFT > 1.0
+    assert (vcd.GLASSES <= vcd.TOTAL_GLASSES).all() and (vcd.DEFECTIVE <= vcd.TOTAL_DEFECTIVE).all()
