@@ -83,13 +83,13 @@ def run_backfill(spark: SparkSession, history: DataFrame, out: str, chunk: int =
     most two chunks, and inside a chunk joins at most five as-of dates.
     """
     anchors = sunday_anchors(data_days(history))
-    done = set(storage.list_dirs(spark, f"{out}/_done"))
+    done = {d for d in storage.list_dirs(spark, f"{out}/_done") if storage.read_value(spark, f"{out}/_done/{d}")}
     todo = [a for a in anchors if f"AS_OF={a[0].isoformat()}" not in done]
     for i in range(0, len(todo), chunk):
         part = todo[i:i + chunk]
         storage.replace_partitions(backfill_findings(history, part), f"{out}/findings", ["AS_OF"])
         for as_of, _ in part:
-            storage.write_text_atomic(spark, f"{out}/_done/AS_OF={as_of.isoformat()}/marker", "done")
+            storage.write_value(spark, f"{out}/_done/AS_OF={as_of.isoformat()}", "done")
     return read_backfill(spark, out)
 
 
@@ -144,7 +144,7 @@ def merge_register(register: DataFrame | None, runs: DataFrame, last_as_of: dt.d
 def run_findings_register(spark: SparkSession, backfill: DataFrame, out: str) -> DataFrame:
     """Merge the not yet merged as-of dates into the register table and commit it atomically."""
     table = storage.VersionedTable(spark, f"{out}/register")
-    through = storage.read_text(spark, f"{out}/_MERGED_THROUGH")
+    through = storage.read_value(spark, f"{out}/_merged_through")
     dates = sorted(r["AS_OF"] for r in backfill.select("AS_OF").distinct().collect())
     if not dates:
         return table.read() if table.current_version() else spark.createDataFrame(
@@ -153,5 +153,5 @@ def run_findings_register(spark: SparkSession, backfill: DataFrame, out: str) ->
                 "FIRST_SEEN date, LAST_SEEN date, ACTIVE boolean")
     runs = backfill if through is None else backfill.where(F.col("AS_OF") > F.lit(dt.date.fromisoformat(through)))
     table.commit(merge_register(table.read(), runs, dates[-1]))
-    storage.write_text_atomic(spark, f"{out}/_MERGED_THROUGH", dates[-1].isoformat())
+    storage.write_value(spark, f"{out}/_merged_through", dates[-1].isoformat())
     return table.read().select(*REGISTER_COLUMNS)

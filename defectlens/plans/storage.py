@@ -5,8 +5,10 @@
 * ``replace_partitions``: dynamic partition overwrite; a re-run replaces only
   the partitions it writes.
 * ``VersionedTable``: each commit writes a new version folder and then
-  switches a small pointer file, so readers see either the old or the new
-  table and a failed run leaves the table as it was.
+  appends its name to a small commit log, so readers see either the old or
+  the new table and a failed run leaves the table as it was.
+* ``write_value`` / ``read_value``: an append-only log of small values
+  (progress marks), written by rename; nothing is deleted or overwritten.
 
 Paths go through Hadoop's FileSystem API, so they work on any storage the
 cluster is configured for.
@@ -57,10 +59,8 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
+def _read_line(spark: SparkSession, path: str) -> str:
     fs, p, jvm = _fs(spark, path)
-    if not fs.exists(p):
-        return None
     stream = fs.open(p)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
@@ -69,31 +69,55 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write one line to ``path`` by writing a sibling file and renaming it over the target."""
-    fs, p, jvm = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+def _entries(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the finished entries of a value log (temporary files excluded), oldest first."""
+    fs, p, _ = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+    return sorted(n for n in names if n.isdigit())
+
+
+def read_value(spark: SparkSession, folder: str) -> str | None:
+    """The latest value written to the value log at ``folder`` (None when there is none)."""
+    entries = _entries(spark, folder)
+    if not entries:
+        return None
+    return _read_line(spark, f"{folder.rstrip('/')}/{entries[-1]}")
+
+
+def write_value(spark: SparkSession, folder: str, text: str) -> None:
+    """Append a value to the value log at ``folder``.
+
+    The value is written to a temporary file and renamed to the next sequence
+    number, so readers never see a half-written value and nothing is ever
+    deleted or overwritten. One writer per log is assumed.
+    """
+    entries = _entries(spark, folder)
+    seq = int(entries[-1]) + 1 if entries else 0
+    fs, _, jvm = _fs(spark, folder)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    target = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{seq:012d}")
+    if not fs.rename(tmp, target):
+        raise RuntimeError(f"could not record a value at {folder}")
 
 
 class VersionedTable:
     """A table whose commits are atomic: version folders plus a pointer file."""
 
-    POINTER = "_CURRENT"
+    COMMITS = "_commits"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
     def current_version(self) -> str | None:
-        return read_text(self.spark, f"{self.path}/{self.POINTER}")
+        return read_value(self.spark, f"{self.path}/{self.COMMITS}")
 
     def read(self) -> DataFrame | None:
         v = self.current_version()
@@ -105,5 +129,5 @@ class VersionedTable:
         """Write ``df`` as a new version and make it current; returns the version name."""
         version = f"v-{uuid.uuid4().hex}"
         write_table(df, f"{self.path}/{version}", partition_by)
-        write_text_atomic(self.spark, f"{self.path}/{self.POINTER}", version)
+        write_value(self.spark, f"{self.path}/{self.COMMITS}", version)
         return version

@@ -161,15 +161,15 @@ def stream_screening_findings(spark: SparkSession, source: str, out: str, checkp
     """
     table = storage.VersionedTable(spark, f"{out}/findings")
 
-    anchor_file = f"{out}/_ANCHOR"
+    anchor_log = f"{out}/_anchor"
 
     def update(store: ReceivedStore, days, batch_id):
         # The store only grows, so the anchor only moves forward: look at days since the last one.
-        prev = storage.read_text(spark, anchor_file)
+        prev = storage.read_value(spark, anchor_log)
         since = dt.date.fromisoformat(prev) if prev else None
         anchor = resolve_anchor(store.history(since=since))
         if anchor is not None:
-            storage.write_text_atomic(spark, anchor_file, anchor.date().isoformat())
+            storage.write_value(spark, anchor_log, anchor.date().isoformat())
         if anchor is None:
             table.commit(screening._empty_findings(store.read()))
             return
@@ -265,10 +265,13 @@ def stream_point_zone_counts(spark: SparkSession, source: str, out: str, checkpo
                              files_per_batch: int | None = None) -> DataFrame:
     """Keep the stacked-map zone counts per code and week current while points stream in.
 
-    Repeated point ids are dropped by the stream's deduplication state (kept in
-    the checkpoint; a point id is a small key). New points are appended to a
-    point store partitioned by ISO week, and the counts of the weeks a batch
-    touched are recomputed from the store and replaced.
+    Repeated point ids are dropped against the point store itself, not with
+    in-memory streaming state: copies of a point carry the same time and so
+    the same ISO week, so a batch is anti-joined with the store's partitions
+    of the weeks it touches (and of earlier batches only, so a retried batch
+    replaces its own attempt). New points are appended to the store,
+    partitioned by week and batch, and the counts of the touched weeks are
+    recomputed from the store and replaced.
     """
     store = f"{out}/points"
     table = f"{out}/zone_counts"
@@ -276,18 +279,26 @@ def stream_point_zone_counts(spark: SparkSession, source: str, out: str, checkpo
                                   ("BATCH", schemas.L))
 
     def each(batch: DataFrame, batch_id: int):
-        b = batch.withColumn("WEEK", iso_week("ts")).withColumn("BATCH", F.lit(batch_id).cast("long"))
+        b = batch.dropDuplicates(["point_id"]).withColumn("WEEK", iso_week("ts"))
+        weeks = [r["WEEK"] for r in b.select("WEEK").distinct().collect()]
+        if storage.exists(spark, store):
+            known = [w for w in weeks if w is not None]
+            cond = F.col("WEEK").isin(known) if known else F.lit(False)
+            if len(known) < len(weeks):
+                cond = cond | F.col("WEEK").isNull()
+            seen = spark.read.schema(store_schema).parquet(store).where(cond & (F.col("BATCH") < batch_id))
+            b = b.join(seen.select("point_id"), on="point_id", how="left_anti")
+        b = b.withColumn("BATCH", F.lit(batch_id).cast("long"))
         storage.replace_partitions(b.select(*store_schema.fieldNames()), store, ["WEEK", "BATCH"])
-        weeks = [r["WEEK"] for r in b.select("WEEK").where(F.col("WEEK").isNotNull()).distinct().collect()]
-        if not weeks:
+        known = [w for w in weeks if w is not None]
+        if not known:
             return
-        pts = spark.read.schema(store_schema).parquet(store).where(F.col("WEEK").isin(weeks))
+        pts = spark.read.schema(store_schema).parquet(store).where(F.col("WEEK").isin(known))
         counts = maps.macro_zone_counts(pts.select(*schemas.POINT_COLUMNS))
         storage.replace_partitions(counts.select("CODE", "MACRO_ID", "POINTS", "GLASSES", "SHARE", "WEEK"), table,
                                    ["WEEK"])
 
-    stream = file_stream(spark, schemas.POINTS, source, files_per_batch).dropDuplicates(["point_id"])
-    _run(stream.writeStream.foreachBatch(each), checkpoint)
+    _run(file_stream(spark, schemas.POINTS, source, files_per_batch).writeStream.foreachBatch(each), checkpoint)
     if not storage.exists(spark, table):
         return spark.createDataFrame([], ZONE_SCHEMA)
     return spark.read.schema(ZONE_SCHEMA).parquet(table).select("CODE", "WEEK", "MACRO_ID", "POINTS", "GLASSES", "SHARE")
