@@ -171,8 +171,10 @@ def explain_from(shifts: DataFrame, contributions: DataFrame, top: int = 5) -> D
 class ChangeAnalysis:
     """The change analysis as one set of lazily built, shared intermediate tables."""
 
-    def __init__(self, history: DataFrame, min_glass: int = 300, last_weeks: int = 5):
-        self.glass_lines = weekly_glass_lines(history)
+    def __init__(self, history: DataFrame | None, min_glass: int = 300, last_weeks: int = 5,
+                 glass_lines: DataFrame | None = None):
+        """Build from the history, or from an already materialised ``weekly_glass_lines`` table."""
+        self.glass_lines = glass_lines if glass_lines is not None else weekly_glass_lines(history)
         self.totals = weekly_totals(self.glass_lines)
         self.line_totals = weekly_line_totals(self.glass_lines)
         self.trend = trend_from_totals(self.totals, min_glass, last_weeks)
