@@ -279,6 +279,11 @@ def macro_zone_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maps.macro_zone_counts(Tables(spark, tables_dir).points())
 
 
+def panel_defect_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points and glasses per code, week and panel position."""
+    return maps.panel_defect_counts(Tables(spark, tables_dir).points())
+
+
 def micro_cell_repeaters_by_glass(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Micro cells hit on many of a week's glasses."""
     return maps.micro_cell_repeaters_by_glass(Tables(spark, tables_dir).points())

@@ -402,6 +402,29 @@ def macro_zone_counts(points: DataFrame) -> DataFrame:
     )
 
 
+def panel_defect_counts(points: DataFrame) -> DataFrame:
+    """Points and glasses per code, ISO week and panel position, with the position's share of points.
+
+    The panel position is the part of ``panel_id`` after its last ``-`` (``A1``
+    to ``C2``), so a defect pattern that follows the cutting layout of the glass
+    shows as one position standing out. One row per point id; points without a
+    panel or a time are left out.
+    """
+    from pyspark.sql import Window
+
+    from defectlens.functions import iso_week
+
+    p = distinct_points(points).where(F.col("panel_id").isNotNull() & F.col("ts").isNotNull())
+    p = p.select("glass_id", "code", iso_week("ts").alias("WEEK"), F.substring_index("panel_id", "-", -1).alias("PANEL"))
+    g = p.groupBy("code", "WEEK", "PANEL").agg(
+        F.count(F.lit(1)).alias("POINTS"), F.count_distinct("glass_id").alias("GLASSES")
+    )
+    tot = F.sum("POINTS").over(Window.partitionBy("code", "WEEK"))
+    return g.select(
+        F.col("code").alias("CODE"), "WEEK", "PANEL", "POINTS", "GLASSES", (F.col("POINTS") / tot).alias("SHARE")
+    )
+
+
 def micro_cell_repeaters_by_glass(points: DataFrame, min_glasses: int = 5, min_share: float = 0.3) -> DataFrame:
     """Micro cells holding defects on at least ``min_share`` of a week's mapped glasses for a code."""
     p = _weekly_points(points)
