@@ -176,6 +176,11 @@ def weekly_change_explanation(spark: SparkSession, tables_dir: str) -> DataFrame
         "explanation"]
 
 
+def line_control_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily line DPU against u-chart limits from the 28 days before."""
+    return change.line_control_limits(Tables(spark, tables_dir).history())
+
+
 def weekly_line_dpu(spark: SparkSession, tables_dir: str) -> DataFrame:
     """DPU per line, model, code and week, without gates."""
     return change.weekly_line_dpu(Tables(spark, tables_dir).history())

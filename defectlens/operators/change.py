@@ -248,3 +248,39 @@ def weekly_dpu_breakpoint(history: DataFrame, min_glass: int = 300, min_segment:
         F.col("model").alias("MODEL"), F.col("code").alias("CODE"), F.col("W").alias("WEEKS"),
         F.col("WEEK").alias("BREAK_WEEK"), "MEAN_BEFORE", "MEAN_AFTER",
     )
+
+
+def line_control_limits(history: DataFrame, baseline_days: int = 28, sigmas: float = 3.0) -> DataFrame:
+    """Daily DPU of every line and code against u-chart limits from its previous days.
+
+    A line's daily DPU is the mean over its glasses of the day of each glass's
+    mean non-null quantity (cassette-slot rows left out). The centre line is
+    the pooled DPU (defects over glasses) of the same line and code over the
+    ``baseline_days`` days before, and the limits are ``centre ± sigmas ×
+    sqrt(centre / glasses of the day)``, the lower one floored at 0. ``OUT`` is
+    ``HIGH`` or ``LOW`` for a day outside its limits. The daily table holds one
+    row per line, code and day, so the trailing window runs over a small table
+    partitioned by line and code.
+    """
+    h = history.where(~F.col("machine").eqNullSafe("CST_SLOT") & F.col("line").isNotNull() & F.col("ts").isNotNull())
+    k = ["model", "process", "line", "code"]
+    per_glass = h.groupBy(*k, F.to_date("ts").alias("DAY"), "glass_id").agg(
+        F.avg(nan_to_null("defect_qty")).alias("q")
+    ).where(F.col("q").isNotNull())
+    daily = per_glass.groupBy(*k, "DAY").agg(F.sum("q").alias("DEFECTS"), F.count(F.lit(1)).alias("GLASSES"))
+    day_no = F.datediff(F.col("DAY"), F.lit("1970-01-01").cast("date"))
+    prior = Window.partitionBy(*k).orderBy(day_no).rangeBetween(-baseline_days, -1)
+    d = daily.select(
+        "*", F.sum("DEFECTS").over(prior).alias("_bd"), F.sum("GLASSES").over(prior).alias("_bg"),
+    )
+    centre = F.try_divide(F.col("_bd"), F.col("_bg"))
+    half = F.lit(sigmas) * F.sqrt(centre / F.col("GLASSES"))
+    d = d.select(
+        *k, "DAY", "GLASSES", (F.col("DEFECTS") / F.col("GLASSES")).alias("DPU"), centre.alias("CENTER"),
+        (centre + half).alias("UCL"), F.greatest(centre - half, F.lit(0.0)).alias("LCL"),
+    )
+    out = F.when(F.col("DPU") > F.col("UCL"), F.lit("HIGH")).when(F.col("DPU") < F.col("LCL"), F.lit("LOW"))
+    return d.select(
+        F.col("model").alias("MODEL"), F.col("process").alias("PROCESS"), F.col("line").alias("LINE"),
+        F.col("code").alias("CODE"), "DAY", "GLASSES", "DPU", "CENTER", "UCL", "LCL", out.alias("OUT"),
+    )

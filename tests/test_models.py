@@ -66,3 +66,16 @@ def test_commonality_lifts_the_planted_unit(spark, made_up):
     assert top.MACHINE_ID == "PLN1PHT_L2_VCD3"
     assert top.LIFT > 1.0
     assert (vcd.GLASSES <= vcd.TOTAL_GLASSES).all() and (vcd.DEFECTIVE <= vcd.TOTAL_DEFECTIVE).all()
+
+
+def test_control_limits_flag_the_planted_spike_day(spark, made_up):
+    import datetime as dt
+
+    from tests.synthetic import START, WEEKS
+
+    c = catalog.line_control_limits(spark, made_up).toPandas()
+    spike = (START + dt.timedelta(days=7 * WEEKS - 5)).date()
+    day = c[(c.MODEL == "MX65B") & (c.CODE == "PT-07") & (c.DAY == spike)]
+    assert len(day) == 1 and day.iloc[0].OUT == "HIGH"
+    others = c[(c.MODEL == "MX65B") & (c.CODE == "PT-07") & (c.DAY != spike)]
+    assert (others.OUT == "HIGH").mean() < 0.2
