@@ -75,7 +75,7 @@ def test_control_limits_flag_the_planted_spike_day(spark, made_up):
 
     c = catalog.line_control_limits(spark, made_up).toPandas()
     spike = (START + dt.timedelta(days=7 * WEEKS - 5)).date()
-    day = c[(c.MODEL == "MX65B") & (c.CODE == "PT-07") & (c.DAY == spike)]
+    day = c[(c.MODEL == "MX65B") & (c.CODE == "PT-07") & (c.PROCESS == "PLN1PHT") & (c.DAY == spike)]
     assert len(day) == 1 and day.iloc[0].OUT == "HIGH"
     others = c[(c.MODEL == "MX65B") & (c.CODE == "PT-07") & (c.DAY != spike)]
     assert (others.OUT == "HIGH").mean() < 0.2
