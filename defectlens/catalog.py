@@ -9,6 +9,7 @@ write tables write them under the session's output folder (see
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,25 @@ from defectlens.sources import Tables
 from defectlens.streaming import history as streams
 
 
+def _code_fingerprint() -> str:
+    """A digest of the library's source, so tables and stream progress written
+    by one version of the code are never resumed or returned by another."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for f in sorted(files):
+            if f.endswith((".py", ".sql")):
+                with open(os.path.join(folder, f), "rb") as fh:
+                    digest.update(f.encode() + fh.read())
+    return digest.hexdigest()
+
+
+_FINGERPRINT = _code_fingerprint()
+
+
 def _out(spark: SparkSession, name: str, tables_dir: str) -> str:
-    tag = hashlib.sha1(tables_dir.encode()).hexdigest()[:10]
+    """Where job ``name`` keeps its tables for the input folder ``tables_dir`` and this code version."""
+    tag = hashlib.sha1(f"{tables_dir}|{_FINGERPRINT}".encode()).hexdigest()[:12]
     return f"{output_dir(spark).rstrip('/')}/{name}/{tag}"
 
 
