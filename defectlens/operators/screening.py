@@ -15,7 +15,10 @@ non-null quantity (plus the earliest time) per window bucket, unit and glass.
 It is one hash aggregate with map-side partial aggregation, so a hot key (such
 as the scanner's no-read glass id, which can hold a large share of all rows)
 collapses inside each map task before the shuffle. Every detector reads the
-same base, so Spark computes its exchange once and reuses it. Windows are
+same base, so Spark computes its exchange once and reuses it: the base keeps
+each detector's row selection as an aggregated flag and its statistics in one
+struct column, so neither pushed-down filters nor column pruning make the
+detectors' copies of it differ. Windows are
 nested, so a bucket-``b`` row is exploded into windows ``b..5`` only after that
 aggregation. The group statistics (line, unit, pair) are a second, small
 aggregate joined to an equally small baseline aggregate.
@@ -101,6 +104,19 @@ class CalendarSlicer:
 # ---------------------------------------------------------------- shared pieces
 
 
+def _join_baseline(groups: DataFrame, baseline: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join of group statistics to their baseline on ``keys``, with null-safe equality.
+
+    The keys are never null here, so the result is that of a plain equi-join;
+    null-safe equality only keeps Catalyst from inferring ``IS NOT NULL``
+    filters on the keys and pushing them into the scan, which would make the
+    detectors' scans differ and stop them from sharing one.
+    """
+    b = baseline.select(*[F.col(k).alias(f"_b_{k}") for k in keys], *[c for c in baseline.columns if c not in keys])
+    cond = [groups[k].eqNullSafe(b[f"_b_{k}"]) for k in keys]
+    return groups.join(b, on=cond, how="left").drop(*[f"_b_{k}" for k in keys])
+
+
 def _level(score, high: float, med: float):
     return F.when(score > high, "High").when(score > med, "Med").otherwise("Low")
 
@@ -135,11 +151,25 @@ def glass_base(history: DataFrame, slicer) -> DataFrame:
     h = h.where(F.col("line").isNotNull()).withColumn("q", nan_to_null("defect_qty"))
     h = slicer.assign(h)
     keys = [*slicer.scope, "_bucket", *UNIT_KEYS, "glass_id"]
-    return h.groupBy(*keys).agg(
-        F.sum("q").alias("qsum"),
-        F.count("q").alias("qcnt"),
-        F.min("ts").alias("tmin"),
+    machine, number = F.col("machine"), F.col("machine_no")
+
+    def rows_of(cond):
+        return F.max(F.coalesce(cond, F.lit(False)))
+
+    stats = h.groupBy(*keys).agg(
+        F.struct(
+            F.sum("q").alias("qsum"),
+            F.count("q").alias("qcnt"),
+            F.min("ts").alias("tmin"),
+            # Which detectors see the group, as aggregates of its keys. A filter on an
+            # aggregate's output is not pushed into the scan, so every detector reads
+            # this same aggregate and Spark computes it from a single scan.
+            rows_of(~machine.eqNullSafe(CST)).alias("_line_rows"),
+            rows_of(~machine.eqNullSafe(CST) & machine.isNotNull() & number.isNotNull()).alias("_unit_rows"),
+            rows_of((machine == CST) & is_plain_number(number)).alias("_slot_rows"),
+        ).alias("_s")
     )
+    return stats.select(*keys, "_s.*")
 
 
 def _windowed(base: DataFrame, slicer) -> DataFrame:
@@ -167,11 +197,12 @@ def _line_glasses(wbase: DataFrame, scope: list[str]) -> DataFrame:
         )
         return F.min(pick).getField("no")
 
-    rows = wbase.where(~F.col("machine").eqNullSafe(CST))
+    rows = wbase.where(F.col("_line_rows"))
     return _per_glass(
         rows,
         [*scope, "WINDOW", "model", "process", "line", "code", "glass_id"],
-        [earliest("VCD").alias("VCD_NO"), earliest("SHP").alias("SHP_NO")],
+        [earliest("VCD").alias("VCD_NO"), earliest("SHP").alias("SHP_NO"),
+         F.max(F.col("process").contains("PHT")).alias("_pht")],
     )
 
 
@@ -183,7 +214,7 @@ def _line_zscore(glasses: DataFrame, scope: list[str], min_count=30, min_gap=0.5
     g = glasses.where(F.col("q").isNotNull())
     grp = g.groupBy(*k, "line").agg(F.avg("q").alias("m"), F.count("q").alias("n"))
     base = g.groupBy(*k).agg(F.avg("q").alias("b"), F.stddev_samp("q").alias("s"))
-    j = grp.where(F.col("n") >= min_count).join(base, on=k, how="left")
+    j = _join_baseline(grp.where(F.col("n") >= min_count), base, k)
     j = j.withColumn("z", (F.col("m") - F.col("b")) / zero_to_epsilon(F.col("s")))
     j = j.where((F.col("m") - F.col("b")) >= min_gap)
     return _finding(
@@ -196,15 +227,13 @@ def _line_zscore(glasses: DataFrame, scope: list[str], min_count=30, min_gap=0.5
 
 
 def _unit_zscore(wbase: DataFrame, scope: list[str], min_count=30, min_gap=1.0) -> DataFrame:
-    rows = wbase.where(
-        ~F.col("machine").eqNullSafe(CST) & F.col("machine").isNotNull() & F.col("machine_no").isNotNull()
-    )
+    rows = wbase.where(F.col("_unit_rows"))
     unit = [*scope, "WINDOW", "model", "process", "line", "machine", "machine_no", "machine_id", "code"]
     g = _per_glass(rows, [*unit, "glass_id"]).where(F.col("q").isNotNull())
     k = [*scope, "WINDOW", "model", "process", "line", "machine", "code"]
     grp = g.groupBy(*unit).agg(F.avg("q").alias("m"), F.count("q").alias("n"))
     base = g.groupBy(*k).agg(F.avg("q").alias("b"), F.stddev_samp("q").alias("s"))
-    j = grp.where(F.col("n") >= min_count).join(base, on=k, how="left")
+    j = _join_baseline(grp.where(F.col("n") >= min_count), base, k)
     j = j.withColumn("z", (F.col("m") - F.col("b")) / zero_to_epsilon(F.col("s")))
     j = j.where((F.col("m") - F.col("b")) >= min_gap)
     return _finding(
@@ -303,14 +332,14 @@ def _daily_spike(daily: DataFrame, slicer, min_days: int = 3, min_z: float = 1.0
 
 def _pair_stats(glasses: DataFrame, scope: list[str]) -> DataFrame:
     """Pair groups with their line baseline; no gates."""
-    pht = glasses.where(F.col("process").contains("PHT"))
+    pht = glasses.where(F.col("_pht"))
     k = [*scope, "WINDOW", "model", "process", "line", "code"]
     base = pht.where(F.col("q").isNotNull()).groupBy(*k).agg(
         F.avg("q").alias("b"), F.stddev_samp("q").alias("s")
     )
     pairs = pht.where(F.col("VCD_NO").isNotNull() & F.col("SHP_NO").isNotNull())
     grp = pairs.groupBy(*k, "VCD_NO", "SHP_NO").agg(F.avg("q").alias("m"), F.count("q").alias("n"))
-    j = grp.join(base, on=k, how="left")
+    j = _join_baseline(grp, base, k)
     return j.withColumn("z", (F.col("m") - F.col("b")) / zero_to_epsilon(F.col("s")))
 
 
@@ -329,7 +358,7 @@ def _pair_zscore(glasses: DataFrame, scope: list[str], min_count=10, min_gap=0.5
 
 
 def _slot_samples(rows: DataFrame, keys: list[str]) -> DataFrame:
-    cst = rows.where((F.col("machine") == CST) & is_plain_number("machine_no"))
+    cst = rows.where(F.col("_slot_rows"))
     cst = cst.withColumn("SLOT", F.col("machine_no").cast("double"))
     return _per_glass(cst, [*keys, "glass_id", "SLOT"])
 
@@ -496,6 +525,7 @@ def slot_dpu_profile(history: DataFrame) -> DataFrame:
         nan_to_null("defect_qty").alias("q"),
     )
     h = h.withColumn("qsum", F.col("q")).withColumn("qcnt", F.when(F.col("q").isNotNull(), F.lit(1)).otherwise(0))
+    h = h.withColumn("_slot_rows", (F.col("machine") == CST) & is_plain_number("machine_no"))
     k = ["model", "process", "line", "code"]
     s = _slot_samples(h, k)
     g = s.groupBy(*k, "SLOT").agg(F.count("q").alias("GLASSES"), F.avg("q").alias("DPU"))
