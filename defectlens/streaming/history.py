@@ -59,6 +59,8 @@ def history_stream(spark: SparkSession, source: str, files_per_batch: int | None
 class ReceivedStore:
     """Deduplicated history received so far, partitioned by day and batch."""
 
+    FILES_PER_DAY = 4
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -100,6 +102,10 @@ class ReceivedStore:
             cond = [rows[c].eqNullSafe(seen[c]) for c in [*schemas.HISTORY_COLUMNS, "DAY"]]
             rows = rows.join(seen, on=cond, how="left_anti")
         new = rows.withColumn("BATCH", F.lit(batch_id).cast("long"))
+        # Each day of the batch lands in at most FILES_PER_DAY files, however many
+        # tasks the batch ran on; the hash spreads a busy day over that many tasks.
+        hashed = [F.col(c) + F.lit(0.0) if c == "defect_qty" else F.col(c) for c in schemas.HISTORY_COLUMNS]
+        new = new.repartition(F.col("DAY"), F.pmod(F.xxhash64(*hashed), F.lit(self.FILES_PER_DAY)))
         storage.replace_partitions(new.select(*STORE_SCHEMA.fieldNames()), self.path, ["DAY", "BATCH"])
         return days
 
