@@ -70,3 +70,18 @@ def test_partitioning_changes_nothing(spark, made_up, name):
     assert len(a) > 0
     problems = compare(b, a)
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("name", ["screening_findings", "iso_week_labels", "late_arrivals", "finding_glasses"])
+def test_session_time_zone_changes_nothing(spark, made_up, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        a = getattr(catalog, name)(spark, made_up).toPandas()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+        b = getattr(catalog, name)(spark, made_up).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert len(a) > 0
+    problems = compare(b, a)
+    assert not problems, "\n".join(problems)
