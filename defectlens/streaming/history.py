@@ -308,7 +308,3 @@ def stream_point_zone_counts(spark: SparkSession, source: str, out: str, checkpo
     if not storage.exists(spark, table):
         return spark.createDataFrame([], ZONE_SCHEMA)
     return spark.read.schema(ZONE_SCHEMA).parquet(table).select("CODE", "WEEK", "MACRO_ID", "POINTS", "GLASSES", "SHARE")
-
-
-def checkpoint_path(base: str, name: str) -> str:
-    return os.path.join(base, name)
