@@ -46,3 +46,23 @@ def test_matches_reference_sql(spark, sf001, name):
     assert not problems, "\n".join(problems)
     if name not in MAY_BE_EMPTY:
         assert len(got) > 0
+
+
+BATCH = sorted(n for n in STATEMENTS if not n.startswith("stream_")
+               and n not in {"history_stream_ingest", "upload_stream_validation"})
+
+
+@pytest.mark.parametrize("name", BATCH)
+def test_matches_reference_sql_at_larger_scale(spark, name):
+    """sf0.1, where the weekly, daily and slot gates are reached on the real tables; slow, so opt-in."""
+    import os
+
+    from tests.conftest import data_dir
+
+    if not os.environ.get("DEFECTLENS_SLOW_TESTS"):
+        pytest.skip("set DEFECTLENS_SLOW_TESTS=1 to compare at sf0.1")
+    folder = data_dir("sf0.1")
+    got = getattr(catalog, name)(spark, folder).toPandas()
+    want = duck(folder).execute(STATEMENTS[name]).df()
+    problems = compare(got, want)
+    assert not problems, "\n".join(problems)
