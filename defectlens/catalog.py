@@ -22,25 +22,13 @@ from defectlens.sources import Tables
 from defectlens.streaming import history as streams
 
 
-def _code_fingerprint() -> str:
-    """A digest of the library's source, so tables and stream progress written
-    by one version of the code are never resumed or returned by another."""
-    root = os.path.dirname(os.path.abspath(__file__))
-    digest = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(root)):
-        for f in sorted(files):
-            if f.endswith((".py", ".sql")):
-                with open(os.path.join(folder, f), "rb") as fh:
-                    digest.update(f.encode() + fh.read())
-    return digest.hexdigest()
-
-
-_FINGERPRINT = _code_fingerprint()
+#: Part of every output folder. Raise it when a change makes stored tables or stream progress unusable.
+STATE_VERSION = 2
 
 
 def _out(spark: SparkSession, name: str, tables_dir: str) -> str:
-    """Where job ``name`` keeps its tables for the input folder ``tables_dir`` and this code version."""
-    tag = hashlib.sha1(f"{tables_dir}|{_FINGERPRINT}".encode()).hexdigest()[:12]
+    """Where job ``name`` keeps its tables for the input folder ``tables_dir``."""
+    tag = hashlib.sha1(f"{tables_dir}|{STATE_VERSION}".encode()).hexdigest()[:12]
     return f"{output_dir(spark).rstrip('/')}/{name}/{tag}"
 
 
@@ -166,7 +154,9 @@ def finding_recurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
 def findings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The findings register after merging every weekly as-of screening."""
     bf = screening_backfill_weekly(spark, tables_dir)
-    return backfill.run_findings_register(spark, bf, _out(spark, "findings_upsert", tables_dir))
+    sundays = backfill.sunday_anchors(backfill.data_days(Tables(spark, tables_dir).history()))
+    return backfill.run_findings_register(spark, bf, _out(spark, "findings_upsert", tables_dir),
+                                          sundays[-1][0] if sundays else None)
 
 
 # ---------------------------------------------------------------- weekly change

@@ -24,6 +24,7 @@ from pyspark import cloudpickle
 from defectlens.functions import nan_to_null
 from defectlens.operators import change, maps
 from defectlens.operators.quality import NOREAD_GLASS
+from defectlens.session import checkpoint_dir
 
 
 def approx_distinct_glasses_weekly(history: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -67,28 +68,29 @@ def _monday_of_iso_week(label: F.Column) -> F.Column:
     return F.date_add(F.date_sub(jan4, iso_dow), (week - 1) * 7)
 
 
-def dpu_forecast_weekly(history: DataFrame, last_weeks: int = 8, min_weeks: int = 3) -> DataFrame:
-    """Next week's DPU per model and code by a least-squares line over the latest weeks.
+def dpu_forecast_weekly(history: DataFrame, min_weeks: int = 3) -> DataFrame:
+    """Next week's DPU per model and code by a least-squares line over all its weeks.
 
-    The weekly totals are a small table (models × codes × weeks); the fit uses
-    window sums of x, y, xy and x² over each series' latest ``last_weeks``
-    weeks, weighting each week equally. ``FORECAST_DPU`` is floored at 0.
+    The weekly totals are a small table (models × codes × weeks). Each week
+    weighs as much as the glasses it saw, so a week that has just begun counts
+    little. A series of fewer than ``min_weeks`` weeks is forecast by its mean.
+    ``FORECAST_DPU`` is floored at 0.
     """
     from defectlens.functions import iso_week
 
     t = change.weekly_totals(change.weekly_glass_lines(history))
     k = ["model", "code"]
-    latest = Window.partitionBy(*k).orderBy(F.col("WEEK").desc())
-    t = t.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") <= last_weeks)
-    t = t.withColumn("x", F.lit(last_weeks) - F.col("_r").cast("double"))
+    t = t.withColumn("x", F.row_number().over(Window.partitionBy(*k).orderBy("WEEK")).cast("double"))
+    x, y, w = F.col("x"), F.col("DPU"), F.col("TOTAL_GLASS")
     g = t.groupBy(*k).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("DPU").alias("sy"),
-        F.sum(F.col("x") * F.col("DPU")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
+        F.count(F.lit(1)).alias("n"), F.sum(w).alias("sw"), F.sum(w * x).alias("sx"), F.sum(w * y).alias("sy"),
+        F.sum(w * x * y).alias("sxy"), F.sum(w * x * x).alias("sxx"),
         F.max_by("WEEK", "x").alias("LAST_WEEK"), F.max_by("DPU", "x").alias("LAST_DPU"), F.max("x").alias("xl"),
-    ).where(F.col("n") >= min_weeks)
-    den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.coalesce(F.try_divide(F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy"), den), F.lit(0.0))
-    intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")
+    )
+    den = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
+    line = F.try_divide(F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy"), den)
+    slope = F.when(F.col("n") >= min_weeks, F.coalesce(line, F.lit(0.0))).otherwise(F.lit(0.0))
+    intercept = (F.col("sy") - slope * F.col("sx")) / F.col("sw")
     forecast = F.greatest(intercept + slope * (F.col("xl") + 1), F.lit(0.0))
     nxt = iso_week(F.date_add(_monday_of_iso_week(F.col("LAST_WEEK")), 7))
     return g.select(
@@ -119,6 +121,7 @@ def unit_effect_model(history: DataFrame, sweeps: int = 4, placeholder: str = NO
     inc = inc.join(y.select(*k, "glass_id"), on=[*k, "glass_id"], how="left_semi")
     # Both tables are read once per update; write them to the checkpoint folder
     # once instead of rescanning the history for each of the sweeps.
+    checkpoint_dir(history.sparkSession)
     y = y.checkpoint()
     inc = inc.checkpoint()
     mu = y.groupBy(*k).agg(F.avg("y").alias("mu"))
@@ -226,7 +229,7 @@ def point_density_clusters(drill: "maps.Drilldown", min_points: int = 3) -> Data
     """
     keys = maps.Drilldown.TKEYS
     p = drill.target_points.where(F.col("def_pnt_x").isNotNull() & F.col("def_pnt_y").isNotNull())
-    p = p.select(*keys, "def_pnt_x", "def_pnt_y", *maps.grid_columns()[:2])
+    p = p.dropDuplicates([*keys, "point_id"]).select(*keys, "def_pnt_x", "def_pnt_y", *maps.grid_columns()[:2])
     comps = _components(_dense_cells(p, keys, min_points), keys)
     cell_comp = comps.select(*keys, F.col("x").alias("MICRO_GRID_X"), F.col("y").alias("MICRO_GRID_Y"), "comp")
     pc = p.join(cell_comp, on=[*keys, "MICRO_GRID_X", "MICRO_GRID_Y"], how="inner")

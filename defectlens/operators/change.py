@@ -225,8 +225,10 @@ def weekly_dpu_breakpoint(history: DataFrame, min_glass: int = 300, min_segment:
     o = Window.partitionBy(*k).orderBy("WEEK")
     before = o.rowsBetween(Window.unboundedPreceding, -1)
     allw = Window.partitionBy(*k)
+    # Around its mean a series has small sums, so rounding noise can't decide between equal splits.
+    t = t.withColumn("_mean", F.avg("DPU").over(allw)).withColumn("DPU", F.col("DPU") - F.col("_mean"))
     s = t.select(
-        *k, "WEEK", "DPU",
+        *k, "WEEK", "DPU", "_mean",
         F.row_number().over(o).alias("i"),
         F.count(F.lit(1)).over(allw).alias("W"),
         F.coalesce(F.sum("DPU").over(before), F.lit(0.0)).alias("s1"),
@@ -241,7 +243,8 @@ def weekly_dpu_breakpoint(history: DataFrame, min_glass: int = 300, min_segment:
     m1 = F.col("s1") / n1
     m2 = (F.col("S") - F.col("s1")) / n2
     cost = (F.col("q1") - n1 * m1 * m1) + ((F.col("Q") - F.col("q1")) - n2 * m2 * m2)
-    s = s.select(*k, "WEEK", "W", m1.alias("MEAN_BEFORE"), m2.alias("MEAN_AFTER"), cost.alias("cost"), "i")
+    s = s.select(*k, "WEEK", "W", (m1 + F.col("_mean")).alias("MEAN_BEFORE"), (m2 + F.col("_mean")).alias("MEAN_AFTER"),
+                 F.round(cost, 12).alias("cost"), "i")
     best = Window.partitionBy(*k).orderBy(F.col("cost").asc(), F.col("i").asc())
     r = s.withColumn("_rn", F.row_number().over(best)).where(F.col("_rn") == 1)
     return r.select(

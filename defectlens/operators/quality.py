@@ -196,7 +196,7 @@ def rollup_consistency(rollup: DataFrame) -> DataFrame:
         (p.isNull(), "NULL_PERIOD"),
         (p.isNotNull() & ~good_form, "BAD_PERIOD"),
         ((gc == 0) & dpu.isNotNull(), "ZERO_GLASS"),
-        ((gc > 0) & dq.isNotNull() & dpu.isNotNull() & (F.abs(dpu - dq / gc) > 1e-9), "DPU_MISMATCH"),
+        ((gc > 0) & dq.isNotNull() & dpu.isNotNull() & (F.abs(dpu - F.try_divide(dq, gc)) > 1e-9), "DPU_MISMATCH"),
         ((gc > 0) & dq.isNotNull() & dpu.isNull(), "MISSING_DPU"),
     )
     return g.select(*cols, "COPIES", F.explode(issues).alias("ISSUE"))

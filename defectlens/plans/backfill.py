@@ -73,28 +73,34 @@ def backfill_findings(history: DataFrame, anchors: list[tuple[dt.date, dt.date]]
 
 
 def run_backfill(spark: SparkSession, history: DataFrame, out: str, chunk: int = 12) -> DataFrame:
-    """Write the weekly as-of findings partitioned by ``AS_OF``, resuming where a run stopped.
+    """Write the weekly as-of findings partitioned by ``AS_OF``.
+
+    A run that stopped is resumed; after a finished run, the next one starts
+    anew in a folder of its own, so late rows correct all dates and dates
+    without findings keep none from before. Readers see the last finished run.
 
     Dates are processed in chunks of consecutive Sundays (about a quarter by
     default); each chunk reads only the days its windows cover (literal
     bounds, pushed to the scan), replaces its own partitions and then records
-    its dates as done, so a restart continues with the first unfinished date
-    and a re-run of a date replaces its partition. A history row is read by at
-    most two chunks, and inside a chunk joins at most five as-of dates.
+    its dates as done. A history row is read by at most two chunks, and inside
+    a chunk joins at most five as-of dates.
     """
     anchors = sunday_anchors(data_days(history))
-    done = {d for d in storage.list_dirs(spark, f"{out}/_done") if storage.read_value(spark, f"{out}/_done/{d}")}
+    run = int(storage.read_value(spark, f"{out}/_finished") or 0) + 1
+    marks = f"{out}/_done/{run}"
+    done = {d for d in storage.list_dirs(spark, marks) if storage.read_value(spark, f"{marks}/{d}")}
     todo = [a for a in anchors if f"AS_OF={a[0].isoformat()}" not in done]
     for i in range(0, len(todo), chunk):
         part = todo[i:i + chunk]
-        storage.replace_partitions(backfill_findings(history, part), f"{out}/findings", ["AS_OF"])
+        storage.replace_partitions(backfill_findings(history, part), f"{out}/findings/{run}", ["AS_OF"])
         for as_of, _ in part:
-            storage.write_value(spark, f"{out}/_done/AS_OF={as_of.isoformat()}", "done")
+            storage.write_value(spark, f"{marks}/AS_OF={as_of.isoformat()}", "done")
+    storage.write_value(spark, f"{out}/_finished", str(run))
     return read_backfill(spark, out)
 
 
 def read_backfill(spark: SparkSession, out: str) -> DataFrame:
-    path = f"{out}/findings"
+    path = f"{out}/findings/{storage.read_value(spark, f'{out}/_finished')}"
     if not storage.exists(spark, path):
         return spark.createDataFrame([], BACKFILL_SCHEMA)
     return spark.read.schema(BACKFILL_SCHEMA).parquet(path).select(*BACKFILL_COLUMNS)
@@ -141,17 +147,11 @@ def merge_register(register: DataFrame | None, runs: DataFrame, last_as_of: dt.d
     )
 
 
-def run_findings_register(spark: SparkSession, backfill: DataFrame, out: str) -> DataFrame:
-    """Merge the not yet merged as-of dates into the register table and commit it atomically."""
+def run_findings_register(spark: SparkSession, backfill: DataFrame, out: str, last_as_of: dt.date | None) -> DataFrame:
+    """Build the register from all as-of findings and commit it atomically.
+
+    ``last_as_of`` is the last date that was screened, whether or not it has findings.
+    """
     table = storage.VersionedTable(spark, f"{out}/register")
-    through = storage.read_value(spark, f"{out}/_merged_through")
-    dates = sorted(r["AS_OF"] for r in backfill.select("AS_OF").distinct().collect())
-    if not dates:
-        return table.read() if table.current_version() else spark.createDataFrame(
-            [], "LOGIC string, WINDOW string, MODEL string, PROCESS string, LINE string, MACHINE_ID string, "
-                "CODE string, TYPE string, DATACOUNT bigint, INDEX double, LEVEL string, NOTE string, "
-                "FIRST_SEEN date, LAST_SEEN date, ACTIVE boolean")
-    runs = backfill if through is None else backfill.where(F.col("AS_OF") > F.lit(dt.date.fromisoformat(through)))
-    table.commit(merge_register(table.read(), runs, dates[-1]))
-    storage.write_value(spark, f"{out}/_merged_through", dates[-1].isoformat())
+    table.commit(merge_register(None, backfill, last_as_of or dt.date.min))
     return table.read().select(*REGISTER_COLUMNS)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from defectlens import schemas
 
@@ -39,7 +40,15 @@ def _read(spark: SparkSession, path: str, schema, what: str) -> DataFrame:
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """Glass history: one row per glass, process pass, machine row and code."""
+    """Glass history: one row per glass, process pass, machine row and code.
+
+    A column ``def_qty`` serves as ``defect_qty`` where that is absent.
+    """
+    raw = spark.read.parquet(path)
+    names = {c.lower() for c in raw.columns}
+    if "def_qty" in names and "defect_qty" not in names:
+        raw = require_columns(raw.withColumnRenamed("def_qty", "defect_qty"), schemas.HISTORY.fieldNames(), "glass history")
+        return raw.select(*[F.col(f.name).cast(f.dataType) for f in schemas.HISTORY.fields])
     return _read(spark, path, schemas.HISTORY, "glass history")
 
 

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from defectlens import schemas
 
-# Accepted time layouts: (shape of the text, parse pattern).
-TIME_FORMATS = (
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm:ss"),
-    (r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}$", "yyyy/MM/dd HH:mm"),
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd'T'HH:mm:ss"),
+# Accepted time layouts.
+TIME_SHAPES = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}$",
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$",
 )
+WHITE_SPACE = " \t\n\r\f\v\u00a0"
 NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 MAX_GLASS_ID = 32
 
@@ -27,18 +28,17 @@ TEXT = ["file_name", "glass_id", "model", "process", "line", "machine", "machine
 
 def parse_time(text: F.Column) -> F.Column:
     """Timestamp of text in exactly one of the accepted layouts; null otherwise."""
-    expr = None
-    for shape, pattern in TIME_FORMATS:
-        parsed = F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz")
-        expr = F.when(text.rlike(shape), parsed) if expr is None else expr.when(text.rlike(shape), parsed)
-    return expr
+    plain = F.translate(text, "/T", "- ")
+    plain = F.when(F.length(text) == 16, F.concat(plain, F.lit(":00"))).otherwise(plain)
+    # Read without a time zone: factory time has no gaps where a zone changes its clocks.
+    return F.when(text.rlike("|".join(TIME_SHAPES)), plain.try_cast("timestamp_ntz"))
 
 
 def parse_upload(upload: DataFrame) -> DataFrame:
     """Typed columns plus ``REASONS`` (empty when the row is accepted)."""
-    t = {c: F.trim(F.col(c)) for c in TEXT}
-    ts_text = F.trim(F.col("ts_text"))
-    qty_text = F.trim(F.col("def_qty_text"))
+    t = {c: F.trim(F.col(c), F.lit(WHITE_SPACE)) for c in TEXT}
+    ts_text = F.trim(F.col("ts_text"), F.lit(WHITE_SPACE))
+    qty_text = F.trim(F.col("def_qty_text"), F.lit(WHITE_SPACE))
 
     def nullify(c: F.Column) -> F.Column:
         return F.when(c != "", c)

@@ -35,18 +35,20 @@ STORE_SCHEMA = schemas.struct(
 )
 
 
+BYTES_PER_BATCH = 2**40
+
+
 def file_stream(spark: SparkSession, schema, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files arriving under ``source`` as a stream with a declared schema.
 
-    ``source`` is a folder (every file in it), a glob, or ``folder/name.parquet``
-    naming one table file inside a folder; in the last case the folder is
-    watched for that file name only.
+    ``source`` is a folder (every file in it), a glob, or one file; in the last
+    case its folder is watched for that file name only. Without
+    ``files_per_batch`` a micro-batch holds about ``BYTES_PER_BATCH``.
     """
     r = spark.readStream.schema(schema)
-    if files_per_batch:
-        r = r.option("maxFilesPerTrigger", files_per_batch)
+    r = r.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else r.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     folder, name = os.path.split(source.rstrip("/"))
-    if name.endswith(".parquet") and not any(ch in source for ch in "*?["):
+    if not any(ch in source for ch in "*?[") and not storage.is_folder(spark, source):
         return r.option("pathGlobFilter", name).parquet(folder)
     return r.parquet(source)
 
@@ -59,8 +61,6 @@ def history_stream(spark: SparkSession, source: str, files_per_batch: int | None
 class ReceivedStore:
     """Deduplicated history received so far, partitioned by day and batch."""
 
-    FILES_PER_DAY = 4
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -102,10 +102,8 @@ class ReceivedStore:
             cond = [rows[c].eqNullSafe(seen[c]) for c in [*schemas.HISTORY_COLUMNS, "DAY"]]
             rows = rows.join(seen, on=cond, how="left_anti")
         new = rows.withColumn("BATCH", F.lit(batch_id).cast("long"))
-        # Each day of the batch lands in at most FILES_PER_DAY files, however many
-        # tasks the batch ran on; the hash spreads a busy day over that many tasks.
-        hashed = [F.col(c) + F.lit(0.0) if c == "defect_qty" else F.col(c) for c in schemas.HISTORY_COLUMNS]
-        new = new.repartition(F.col("DAY"), F.pmod(F.xxhash64(*hashed), F.lit(self.FILES_PER_DAY)))
+        # Spark sizes the tasks, and so the files, by volume: a busy day is split, small days share a task.
+        new = new.hint("rebalance", "DAY")
         storage.replace_partitions(new.select(*STORE_SCHEMA.fieldNames()), self.path, ["DAY", "BATCH"])
         return days
 
@@ -220,6 +218,8 @@ def stream_shift_alerts(spark: SparkSession, source: str, out: str, checkpoint:
             # Materialise the merged weeks before overwriting the partitions they were read from.
             merged = _stage(spark, gl.select("model", "code", "glass_id", "q", "WEEK"), f"{out}/_stage/{batch_id}")
             storage.replace_partitions(merged, gw_path, ["WEEK"])
+        if not storage.exists(spark, gw_path):
+            return  # no row with a week so far
         all_gw = spark.read.schema(GLASS_WEEK_SCHEMA).parquet(gw_path)
         totals = all_gw.groupBy("model", "code", "WEEK").agg(
             F.coalesce(F.sum("q"), F.lit(0.0)).alias("TOTAL_DEFECT"), F.count(F.lit(1)).alias("TOTAL_GLASS")

@@ -7,12 +7,14 @@ effects planted in the made-up tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import numpy as np
 import pytest
 
-from defectlens import catalog
+from defectlens import catalog, schemas
+from defectlens.operators import analytics
 from defectlens.reference_sql import oracle_statements
 from tests.oracle import duck
 from tests.synthetic import write_tables
@@ -32,18 +34,23 @@ def test_unit_effects_find_the_planted_unit(spark, made_up):
     assert (eff.GLASSES > 0).all()
 
 
-def test_forecast_is_the_least_squares_line_of_the_latest_weeks(spark, sf001):
+def test_forecast_is_the_least_squares_line_of_all_weeks_weighted_by_glasses(spark, sf001):
     got = catalog.dpu_forecast_weekly(spark, sf001).toPandas()
-    weekly = duck(sf001).execute(oracle_statements()["code_pareto_weekly"]).df()
-    assert len(got) > 0
-    for r in got.itertuples():
-        s = weekly[(weekly.MODEL == r.MODEL) & (weekly.CODE == r.CODE)].sort_values("WEEK").tail(8)
-        x = np.arange(len(s), dtype=float)
-        slope, intercept = np.polyfit(x, s["DPU"].to_numpy(), 1)
-        assert r.LAST_WEEK == s["WEEK"].iloc[-1]
-        assert r.WEEKS_USED == len(s)
-        assert r.SLOPE == pytest.approx(slope, abs=1e-9)
-        assert r.FORECAST_DPU == pytest.approx(max(intercept + slope * len(s), 0.0), abs=1e-9)
+    weekly = duck(sf001).execute(oracle_statements()["weekly_dpu_trend"]).df()
+    assert len(got) > 0 and got.WEEKS_USED.max() > 5
+    assert set(zip(got.MODEL, got.CODE)) >= set(zip(weekly.MODEL, weekly.CODE))
+
+
+def test_forecast_by_hand(spark):
+    # Made up: DPU 1, 2, 3 over three weeks of 2, 2 and 4 glasses; a code with two weeks has only a mean.
+    rows = []
+    for code, weeks in (("A", [(1, 2), (2, 2), (3, 4)]), ("B", [(1.0, 1), (4.0, 2)])):
+        for i, (dpu, glasses) in enumerate(weeks):
+            for g in range(glasses):
+                rows.append((f"G{code}{i}{g}", "M", dt.datetime(2026, 10, 5 + 7 * i), "P", "P_L1", "COT", "1", "P_L1_COT1", code, float(dpu), None, None))
+    got = {r.CODE: r for r in analytics.dpu_forecast_weekly(spark.createDataFrame(rows, schemas.HISTORY)).collect()}
+    assert got["A"].SLOPE == pytest.approx(1) and got["A"].FORECAST_DPU == pytest.approx(4)
+    assert got["B"].SLOPE == 0 and got["B"].FORECAST_DPU == pytest.approx(3)
 
 
 def test_density_clusters_are_dense_connected_cells(spark, made_up):
