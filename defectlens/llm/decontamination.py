@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from defectlens.llm.common import documents, settled
+from defectlens.llm.common import documents, settled, slices
 from defectlens.llm.shingles import window_hashes, word_hashes
 
 PUNCTUATION = b".,;:!?\"'()[]"
@@ -88,7 +88,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, tile: int = 5, coverage:
     """
 
     def items(batches):
-        for batch in batches:
+        for batch in slices(batches):
             words = [plain_words(t) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([w.tobytes() for w in words], pa.binary()), pa.array([np.unique(window_hashes(w, tile)).view(np.int64) for w in words], pa.list_(pa.int64()))],
@@ -106,7 +106,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, tile: int = 5, coverage:
 
     def runs(batches):
         """Of each document, the words that lie in runs which the benchmark may have."""
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = plain_words(text)
@@ -123,7 +123,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, tile: int = 5, coverage:
     pairs = pairs.join(held.select("row", "doc_id", "places", "words").dropDuplicates(["row"]), "row").select("doc_id", "item_id", "item", "places", "words")
 
     def compare(batches):
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for r in batch.to_pylist():
                 item, words, places = np.frombuffer(r["item"], np.uint64), np.frombuffer(r["words"], np.uint64), np.frombuffer(r["places"], np.int32)

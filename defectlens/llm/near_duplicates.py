@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from defectlens.llm.common import documents, settled, small
+from defectlens.llm.common import documents, settled, slices, small
 from defectlens.llm.components import connected_components
 from defectlens.llm.shingles import MIX, minhashes, mixed, shingle_set
 
@@ -97,7 +97,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     docs = docs.select(F.col("doc_id").cast("long"), "text")
 
     def keys(batches):
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for text in batch.column(1).to_pylist():
                 s = shingle_set(text, shingle_words)
@@ -121,7 +121,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     d2 = docs.join(members, "doc_id").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
 
     def sets(batches):
-        for batch in batches:
+        for batch in slices(batches):
             found = [shingle_set(t, shingle_words).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "component", "blocks", "own")), pa.array(found, pa.binary())], ["doc_id", "component", "blocks", "own", "shingles"])
 

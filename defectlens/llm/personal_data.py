@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defectlens.llm.common import documents
+from defectlens.llm.common import documents, slices
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -127,7 +127,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """
 
     def find(batches):
-        for batch in batches:
+        for batch in slices(batches):
             spans = []
             for text in batch.column(1).to_pylist():
                 text = text or ""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from defectlens.llm.common import documents, small
+from defectlens.llm.common import documents, slices, small
 
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(65, 91))
@@ -108,7 +108,7 @@ def measured(docs: DataFrame, forest: list[np.ndarray] | None = None, limit: flo
     names = docs.columns
 
     def measure(batches):
-        for batch in batches:
+        for batch in slices(batches):
             if not batch.num_rows:
                 continue
             found = [statistics(t) for t in batch.column(names.index("text")).to_pylist()]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defectlens.llm.common import documents, settled, small
+from defectlens.llm.common import documents, settled, slices, small
 from defectlens.llm.shingles import window_hashes, word_hashes
 
 GRAM = 8
@@ -53,7 +53,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
 
     def anchors(batches):
-        for batch in batches:
+        for batch in slices(batches):
             found = [retained(hashes_of(t), min_words) for t in batch.column(1).to_pylist()]
             ids = np.repeat(batch.column(0).to_numpy(), [len(at) for at, _ in found])
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *(pa.array(np.concatenate([f[i] for f in found] or [[]]).astype(t).view(np.int64), pa.int64()) for i, t in ((0, np.int64), (1, np.uint64)))], ["doc_id", "place", "gram"])
@@ -64,7 +64,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     def suffixes(batches):
         """Words as big-endian numbers above 0, so that binary order is suffix order; those to the left are reversed."""
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, text, at in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 words = ((hashes_of(text) >> np.uint64(32)) | np.uint64(1)).astype(">u4")
@@ -106,7 +106,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     matches = runs.unionByName(across).where("other is not null").groupBy("doc_id").agg(F.collect_set(F.struct("start", "end", "other")).alias("found"))
 
     def joined(batches):
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 end = -1

@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from defectlens.llm.common import documents
+from defectlens.llm.common import documents, slices
 from defectlens.session import checkpoint_dir
 
 SCALE, BLOCK = 20, 1024
@@ -137,7 +137,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
             row = {"part": part, "segment": number, "doc_ids": doc_ids, "lengths": [len(t) // 4 for t in texts], "tokens": len(ids)} | encode(ids)
             return pa.RecordBatch.from_pylist([row], kinds)
 
-        for batch in batches:
+        for batch in slices(batches):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 doc_ids.append(doc_id)
                 texts.append(b"".join([*map(ids_of.__getitem__, (text or "").encode().split()), end]))
