@@ -147,5 +147,7 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     def places(spans):
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
-    counts = [F.size(F.filter(plain, lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return personal_data(documents(spark, tables_dir)).select("doc_id", *counts, F.sha2(places(plain), 256).alias("base_sha256"), places("spans").alias("spans"))
+    def count(kind):
+        return F.size(F.filter(plain, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return personal_data(documents(spark, tables_dir)).select("doc_id", *map(count, KINDS), F.sha2(places(plain), 256).alias("base_sha256"), places("spans").alias("spans"))

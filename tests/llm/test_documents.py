@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import tempfile
@@ -175,6 +176,16 @@ def test_disguised_identifiers_map_back_to_the_source(spark):
         assert [(s.kind, text[s.start : s.end], s.disguised) for s in r.spans] == want
 
 
+def test_places_of_personal_data(spark):
+    folder = tempfile.mkdtemp(dir="/tmp")
+    rows = [(1, "a@b.example +1 (555) 010-2030 or c at d dot example"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    got = {r.doc_id: r for r in personal_data.document_personal_data(spark, folder).collect()}
+    plain = "email:0:11,phone:12:29"
+    assert tuple(got[1]) == (1, 1, 0, 0, 1, hashlib.sha256(plain.encode()).hexdigest(), plain + ",email:33:51")
+    assert tuple(got[2]) == (2, 0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
+
+
 def test_licence_notices(spark):
     rows = [(1, "Some words. Released under the MIT License.\nMore."), (2, "This work is licensed under the GNU General Public License, version 3"), (3, "a license to move"), (4, None), (5, "")]
     got = licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
