@@ -24,7 +24,6 @@ from pyspark import cloudpickle
 from defectlens.functions import nan_to_null
 from defectlens.operators import change, maps
 from defectlens.operators.quality import NOREAD_GLASS
-from defectlens.session import checkpoint_dir
 
 
 def approx_distinct_glasses_weekly(history: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -102,52 +101,64 @@ def dpu_forecast_weekly(history: DataFrame, min_weeks: int = 3) -> DataFrame:
 # ---------------------------------------------------------------- unit effects
 
 
+def _solve_effects(pairs: pd.DataFrame, sweeps: int) -> pd.DataFrame:
+    """Effects of the units of one model and code from the glasses that pairs of units share.
+
+    A pair with the empty unit holds the totals of the other unit, or of all glasses.
+    """
+    everything = pairs[pairs["unit_b"] == ""]
+    glasses = int(everything["n"].iloc[0])
+    mean = float(everything["total"].iloc[0]) / glasses
+    own = pairs[(pairs["unit_a"] == "") & (pairs["unit_b"] != "")].sort_values(["type_b", "unit_b"])
+    place = {u: i for i, u in enumerate(zip(own["type_b"], own["unit_b"]))}
+    both = pairs[pairs["unit_a"] != ""]
+    i = [place[u] for u in zip(both["type_a"], both["unit_a"])]
+    j = [place[u] for u in zip(both["type_b"], both["unit_b"])]
+    shared = np.zeros((len(own), len(own)))
+    shared[i, j] = shared[j, i] = both["n"]
+    n, kind = own["n"].to_numpy(), own["type_b"].to_numpy()
+    above = own["total"].to_numpy() - n * mean
+    effect = np.zeros(len(own))
+    for _ in range(sweeps):
+        for t in own["type_b"].unique():
+            mine = kind == t
+            effect[mine] = (above[mine] - shared[np.ix_(mine, ~mine)] @ effect[~mine]) / n[mine]
+    return pd.DataFrame({
+        "MODEL": pairs["model"].iloc[0], "CODE": pairs["code"].iloc[0], "MACHINE_ID": own["unit_b"],
+        "MACHINE": own["type_b"].str.rsplit("/", n=1).str[-1], "GLASSES": n, "BASELINE_DPU": mean, "EFFECT": effect,
+    })
+
+
 def unit_effect_model(history: DataFrame, sweeps: int = 4, placeholder: str = NOREAD_GLASS) -> DataFrame:
     """Additive effect of each unit on per-glass defects, per model and code.
 
     Model: ``q_glass = mean + sum of the effects of the units the glass
     passed``. Fitted by backfitting over machine types: each sweep updates the
     units of one type at a time to the mean residual of their glasses, holding
-    the other types fixed. A glass passes one unit per type and process, so a
-    type's update is one aggregate and one join over the glass-unit table.
-    The no-read placeholder id mixes many glasses and is left out. Lineage is
-    cut with ``checkpoint()`` after each update (the session's checkpoint folder).
+    the other types fixed. All that a sweep needs is how many glasses each two
+    units share and the glasses' total per unit, so one aggregate over the
+    history is followed by a small solve per model and code, whose size is
+    bounded by the registered units. A glass passes a handful of units, so its
+    pairs are few. The no-read placeholder id mixes many glasses and is left out.
     """
-    h = history.where((F.col("glass_id") != placeholder) & ~F.col("machine").eqNullSafe("CST_SLOT")
-                      & F.col("machine").isNotNull())
     k = ["model", "code"]
-    y = h.groupBy(*k, "glass_id").agg(F.avg(nan_to_null("defect_qty")).alias("y")).where(F.col("y").isNotNull())
-    inc = h.select(*k, "glass_id", "machine_id", F.concat_ws("/", "process", "machine").alias("T")).distinct()
-    inc = inc.join(y.select(*k, "glass_id"), on=[*k, "glass_id"], how="left_semi")
-    # Both tables are read once per update; write them to the checkpoint folder
-    # once instead of rescanning the history for each of the sweeps.
-    checkpoint_dir(history.sparkSession)
-    y = y.checkpoint()
-    inc = inc.checkpoint()
-    mu = y.groupBy(*k).agg(F.avg("y").alias("mu"))
-    types = [r["T"] for r in inc.select("T").distinct().orderBy("T").collect()]
-    effects = inc.select(*k, "machine_id", "T").distinct().withColumn("b", F.lit(0.0))
-    for _ in range(sweeps):
-        for t in types:
-            fitted = inc.join(effects, on=[*k, "machine_id", "T"], how="inner").groupBy(*k, "glass_id").agg(
-                F.sum(F.when(F.col("T") != t, F.col("b")).otherwise(F.lit(0.0))).alias("other")
-            )
-            resid = y.join(mu, on=k).join(fitted, on=[*k, "glass_id"], how="left").select(
-                *k, "glass_id", (F.col("y") - F.col("mu") - F.coalesce(F.col("other"), F.lit(0.0))).alias("r")
-            )
-            upd = inc.where(F.col("T") == t).join(resid, on=[*k, "glass_id"]).groupBy(*k, "machine_id", "T").agg(
-                F.avg("r").alias("nb")
-            )
-            effects = effects.join(upd, on=[*k, "machine_id", "T"], how="left").select(
-                *k, "machine_id", "T", F.coalesce(F.col("nb"), F.col("b")).alias("b")
-            )
-            # Each update reads the previous effects twice; cutting the lineage
-            # here keeps the plan from doubling with every update.
-            effects = effects.checkpoint()
-    glasses = inc.groupBy(*k, "machine_id").agg(F.count_distinct("glass_id").alias("GLASSES"))
-    return effects.join(glasses, on=[*k, "machine_id"]).join(mu, on=k).select(
-        F.col("model").alias("MODEL"), F.col("code").alias("CODE"), F.col("machine_id").alias("MACHINE_ID"),
-        F.split("T", "/")[1].alias("MACHINE"), "GLASSES", F.col("mu").alias("BASELINE_DPU"), F.col("b").alias("EFFECT"),
+    unit = F.struct(F.concat(F.coalesce("process", F.lit("")), F.lit("/"), "machine").alias("type"), F.col("machine_id").alias("unit"))
+    h = history.where((F.col("glass_id") != placeholder) & (F.col("machine") != "CST_SLOT")
+                      & F.col("model").isNotNull() & F.col("code").isNotNull())
+    glasses = h.groupBy(*k, "glass_id").agg(
+        F.avg(nan_to_null("defect_qty")).alias("y"),
+        F.sort_array(F.collect_set(F.when(F.col("machine_id") != "", unit))).alias("units"),
+    ).where(F.col("y").isNotNull())
+    # The empty unit, which every glass has, comes first.
+    glasses = glasses.withColumn("units", F.concat(F.array(F.struct(F.lit("").alias("type"), F.lit("").alias("unit"))), "units"))
+    pairs = glasses.select(*k, "y", "units", F.posexplode("units").alias("at", "a"))
+    pairs = pairs.select(*k, "y", "a", F.explode(F.slice("units", F.col("at") + 1, F.size("units"))).alias("b"))
+    pairs = pairs.groupBy(*k, "a", "b").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("total"))
+    pairs = pairs.select(*k, F.col("a.type").alias("type_a"), F.col("a.unit").alias("unit_a"), F.col("b.type").alias("type_b"),
+                         F.col("b.unit").alias("unit_b"), "n", "total")
+    return pairs.groupBy(*k).applyInPandas(
+        lambda pdf: _solve_effects(pdf, sweeps),
+        "MODEL string, CODE string, MACHINE_ID string, MACHINE string, GLASSES long, BASELINE_DPU double, EFFECT double",
     )
 
 
@@ -181,7 +192,7 @@ def _label_components(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     return out
 
 
-# The union-find runs in the Python workers. Shipping this module's functions
+# The solve and the union-find run in the Python workers. Shipping this module's functions
 # by value lets executors run it without the package being installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

@@ -190,36 +190,34 @@ def request_targets(requests: DataFrame, history: DataFrame) -> DataFrame:
     ).drop("_mid", "_known")
 
 
-def target_glasses(targets: DataFrame, history: DataFrame, anchor: dt.datetime) -> DataFrame:
+def target_glasses(targets: DataFrame, history: DataFrame, anchor: dt.datetime, few: bool = False) -> DataFrame:
     """Distinct glasses per target (model, process, code, KIND, MATCH, DAYS).
 
-    One scan: the history is cut to the longest window with a literal bound
-    (pushed to the scan) and reduced to the latest time per glass, unit and
-    line. Each reduced row can match a target three ways (by its unit, by its
-    line, or by model, process and code alone), so it is repeated once per
-    way with ``(KIND, MATCH)`` and reduced again per way, which collapses the
-    machine rows of a glass for the line and whole-process ways before the
-    shuffle. A single equi-join on model, process, code, KIND and MATCH then
-    serves every target; the window length of each target is checked after it.
+    One scan, cut to the longest window with a literal bound. Each row can match
+    a target three ways (by its unit, by its line, or by model, process and code
+    alone), so it is repeated once per way with ``(KIND, MATCH)``, and a single
+    equi-join serves every target. With ``few`` targets (see ``are_few``) they are
+    broadcast, so only the rows behind a target are shuffled to find its glasses.
     """
-    longest = max(WINDOWS.values())
-    tk = targets.select("model", "process", "code", "KIND", "MATCH", "DAYS").distinct()
-    h = history.where(F.col("ts") >= _ts_lit(window_start(anchor, longest))).groupBy(
-        "model", "process", "code", "machine_id", "line", "glass_id"
-    ).agg(F.max("ts").alias("_tmax"))
+    tk = targets.select(*Drilldown.TKEYS).distinct()
     ways = F.array(
         F.struct(F.lit("UNIT").alias("KIND"), F.col("machine_id").alias("MATCH")),
         F.struct(F.lit("LINE").alias("KIND"), F.col("line").alias("MATCH")),
         F.struct(F.lit("ALL").alias("KIND"), F.lit("").alias("MATCH")),
     )
-    m = h.select("model", "process", "code", "glass_id", "_tmax", F.explode(ways).alias("w"))
-    m = m.select("model", "process", "code", "glass_id", "_tmax", "w.KIND", "w.MATCH").where(
-        F.col("MATCH").isNotNull()
-    )
-    m = m.groupBy("model", "process", "code", "KIND", "MATCH", "glass_id").agg(F.max("_tmax").alias("_tmax"))
+    h = history.where(F.col("ts") >= _ts_lit(window_start(anchor, max(WINDOWS.values()))))
+    m = h.select("model", "process", "code", "glass_id", "ts", F.inline(ways))
+    if not few:
+        # Both sides are shuffled: first reduce the rows of a glass to one for each way.
+        m = m.groupBy("model", "process", "code", "KIND", "MATCH", "glass_id").agg(F.max("ts").alias("ts"))
     start = _ts_lit(anchor) - F.make_dt_interval(F.col("DAYS") - 1)
-    j = m.join(tk, on=["model", "process", "code", "KIND", "MATCH"], how="inner").where(F.col("_tmax") >= start)
-    return j.select("model", "process", "code", "KIND", "MATCH", "DAYS", "glass_id")
+    j = m.join(F.broadcast(tk) if few else tk, on=["model", "process", "code", "KIND", "MATCH"], how="inner")
+    return j.where(F.col("ts") >= start).select(*Drilldown.TKEYS, "glass_id").distinct()
+
+
+def are_few(requests: DataFrame, most: int = 100_000) -> bool:
+    """Whether the requests, of a few hundred bytes each, are few enough to broadcast."""
+    return requests.limit(most + 1).count() <= most
 
 
 def finding_glasses(requests: DataFrame, history: DataFrame, anchor: dt.datetime | None = None) -> DataFrame:
@@ -228,7 +226,7 @@ def finding_glasses(requests: DataFrame, history: DataFrame, anchor: dt.datetime
     targets = request_targets(requests, history)
     if anchor is None:
         return targets.select(F.col("request_id").alias("REQUEST_ID"), F.lit(None).cast("string").alias("GLASS_ID")).limit(0)
-    tg = target_glasses(targets, history, anchor)
+    tg = target_glasses(targets, history, anchor, are_few(requests))
     tkeys = Drilldown.TKEYS
     j = targets.select("request_id", *tkeys).join(tg, on=tkeys, how="inner")
     return j.select(F.col("request_id").alias("REQUEST_ID"), F.col("glass_id").alias("GLASS_ID"))
@@ -251,7 +249,7 @@ class Drilldown:
         if self.anchor is None:
             self.glasses = self.targets.select(*tk, F.lit(None).cast("string").alias("glass_id")).limit(0)
         else:
-            self.glasses = target_glasses(self.targets, history, self.anchor)
+            self.glasses = target_glasses(self.targets, history, self.anchor, are_few(requests))
         n = self.glasses.groupBy(*tk).agg(F.count(F.lit(1)).alias("N"))
         pts = points.select(
             "point_id", "glass_id", "panel_id", "code", "def_pnt_x", "def_pnt_y", "ts"

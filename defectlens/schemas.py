@@ -38,6 +38,8 @@ HISTORY = struct(
     ("loaded_at", TS),
 )
 HISTORY_COLUMNS = [f.name for f in HISTORY.fields]
+# A text file may leave out the week label and the load time.
+HISTORY_NEEDED = [c for c in HISTORY_COLUMNS if c not in ("week_label", "loaded_at")]
 
 POINTS = struct(
     ("point_id", L),

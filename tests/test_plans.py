@@ -1,7 +1,7 @@
 """Physical plans of the lazy queries: no row-at-a-time Python, no Cartesian product, no global window.
 
-Only the union-find of the cell clusters runs Python in tasks (Arrow-batched,
-per group of bounded size). Every window must be partitioned, so no window
+Only the union-find of the cell clusters and the solve for unit effects run Python
+in tasks (Arrow-batched, per group of bounded size). Every window must be partitioned, so no window
 gathers a whole table into one task.
 """
 
@@ -20,9 +20,9 @@ WRITERS = {
     "weekly_change_explanation", "findings_to_map_drilldown", "history_load", "history_merge",
     "history_validation", "points_validation", "history_partitioned_write", "history_stream_ingest",
     "upload_stream_validation", "stream_daily_unit_dpu", "stream_screening_findings", "stream_point_zone_counts",
-    "stream_shift_alerts", "unit_effect_model",
+    "stream_shift_alerts",
 }
-PANDAS_GROUPS = {"cell_cluster_components", "point_density_clusters"}
+PANDAS_GROUPS = {"cell_cluster_components", "point_density_clusters", "unit_effect_model"}
 
 LAZY = sorted(
     name for name in dir(catalog)
