@@ -55,7 +55,9 @@ def encode(ids: np.ndarray) -> dict[str, bytes]:
     present, freq = frequencies(ids)
     below = np.cumsum(freq) - freq
     blocks = np.pad(ids, (0, -len(ids) % BLOCK), mode="edge").reshape(-1, BLOCK)
-    symbols = np.searchsorted(present, blocks.T)  # a row for each step, a column for each block
+    rank = np.zeros(int(present[-1]) + 1, np.uint32)
+    rank[present] = np.arange(len(present))
+    symbols = rank[blocks.T]  # a row for each step, a column for each block
     state, out, lanes = np.full(len(blocks), LOWEST), [], []
     for step in symbols[::-1]:
         f = freq[step]
@@ -65,7 +67,8 @@ def encode(ids: np.ndarray) -> dict[str, bytes]:
         state[full] >>= np.uint64(32)
         whole = state // f
         state = (whole << np.uint64(SCALE)) + (state - whole * f) + below[step]
-    lane, words = np.concatenate(lanes[::-1]), np.concatenate(out[::-1])
+    # Small integers are sorted by radix.
+    lane, words = np.concatenate(lanes[::-1]).astype(np.min_scalar_type(len(blocks))), np.concatenate(out[::-1])
     return {
         "table": zlib.compress(np.column_stack([np.diff(present, prepend=np.uint32(0)), freq.astype(np.uint32)]).tobytes(), 1),
         "states": state.tobytes(),
