@@ -21,6 +21,8 @@ import os
 import sys
 import uuid
 import zlib
+from array import array
+from string import punctuation
 from types import ModuleType
 
 import numpy as np
@@ -38,6 +40,10 @@ SEGMENT = 4_000_000
 #: Words whose ids a worker remembers.
 REMEMBERED = 1_000_000
 LOWEST = np.uint64(2**31)
+#: The byte-level alphabet: a printable Latin-1 byte stands for itself, the others follow from U+0100 on.
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+#: Words that tell whether a tokenizer reads letters and marks apart.
+PROBES = ("Straße,", "ÉTÉ...", "don", "WORD!?", "łódź)")
 SCHEMA = "part int, segment int, doc_ids array<long>, lengths array<long>, tokens long, table binary, states binary, offsets binary, checksums binary, words binary"
 
 
@@ -101,17 +107,37 @@ def decode(row: dict, blocks: slice = slice(None)) -> np.ndarray:
 
 
 class WordIds(dict):
-    """Word (UTF-8) -> its ids as uint32 bytes; asks the tokenizer for words that it doesn't remember."""
+    """Word (UTF-8) -> its ids as uint32 bytes; asks the tokenizer for words that it doesn't remember.
+
+    Most new words are Latin letters with marks behind them. A tokenizer that reads text in lower case, splits
+    letters from marks and has a byte-level alphabet gives such a word the ids of its letters, then those of its
+    marks. Its model is asked for the letters directly, which takes a quarter of the time of a whole encoding.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model, self.splits_marks = self.tokenizer.model, True
+        self.splits_marks = all(self[w.encode()] == self.encoded(w) for w in PROBES)
+        self.clear()
+
+    def encoded(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = ids = np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, np.uint32).tobytes()
+        text = word.decode("utf-8", "replace")
+        letters = text.lower().rstrip(punctuation)
+        if not (self.splits_marks and letters.isalpha() and max(letters) < "\u0180"):
+            ids = self.encoded(text)
+        elif letters == text:
+            ids = array("I", [t.id for t in self.model.tokenize(word.decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
+        else:
+            marks = text[len(text.rstrip(punctuation)) :]
+            ids = self[letters.encode()] + (self[marks.encode()] if marks else b"")
+        self[word] = ids
         return ids
 
 
