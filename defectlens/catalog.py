@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from defectlens.operators import change, flow, maps, periods, quality, ranking, screening
-from defectlens.operators import analytics, commonality
+from defectlens.operators import analytics, commonality, exposure, prediction
 from defectlens.plans import backfill, jobs
 from defectlens.session import output_dir
 from defectlens.sources import Tables
@@ -204,6 +204,26 @@ def weekly_dpu_breakpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change.weekly_dpu_breakpoint(Tables(spark, tables_dir).history())
 
 
+def shift_dpu(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DPU per line, code, ISO week and work shift."""
+    return exposure.shift_dpu(Tables(spark, tables_dir).history())
+
+
+def queue_time_dpu(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DPU by the minutes that glasses waited between photo step and oven."""
+    return exposure.queue_time_dpu(Tables(spark, tables_dir).history())
+
+
+def defect_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of defective glasses on each unit."""
+    return exposure.defect_runs(Tables(spark, tables_dir).history())
+
+
+def defect_risk_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected defects of each glass and code from the units it passed."""
+    return prediction.defect_risk(Tables(spark, tables_dir).history())
+
+
 # ---------------------------------------------------------------- routes
 
 
@@ -270,6 +290,12 @@ def findings_to_map_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame
     return jobs.run_findings_drilldown(spark, t.history(), t.points(), _out(spark, "findings_to_map_drilldown", tables_dir))
 
 
+def shift_map_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Defect maps before and after each weekly shift, for the lines that explain it."""
+    t = Tables(spark, tables_dir)
+    return maps.shift_map_comparison(weekly_change_explanation(spark, tables_dir), t.history(), t.points())
+
+
 def per_glass_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pattern of each glass's own map per code."""
     return maps.per_glass_patterns(Tables(spark, tables_dir).points())
@@ -356,6 +382,12 @@ def history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.run_history_merge(spark, t.history(), t.upload(), _out(spark, "history_merge", tables_dir))
 
 
+def upload_impact_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Findings that the uploads add, remove or change; writes the comparison."""
+    t = Tables(spark, tables_dir)
+    return jobs.run_upload_impact(spark, t.history(), t.upload(), _out(spark, "upload_impact_screening", tables_dir))
+
+
 def history_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History rows passing validation; writes the quarantine."""
     t = Tables(spark, tables_dir)

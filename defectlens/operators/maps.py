@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from defectlens.operators.periods import WINDOWS, _ts_lit, resolve_anchor, window_start
+from defectlens.operators.periods import WINDOWS, _ts_lit, resolve_anchor, window_start, with_week
 
 # Glass extent in mm (origin at the centre) and grid sizes.
 GLASS_WIDTH = 1800
@@ -455,3 +455,40 @@ def approx_top_defect_cells(points: DataFrame, top: int = 20) -> DataFrame:
         F.col("code").alias("CODE"), "MICRO_GRID_X", "MICRO_GRID_Y", F.col("c").cast("double").alias("APPROX_POINTS"),
         F.col("RANK").cast("int").alias("RANK"),
     )
+
+
+def shift_map_comparison(explanation: DataFrame, history: DataFrame, points: DataFrame) -> DataFrame:
+    """Defect maps of each line that explains a weekly shift, in the week before and in the week of the shift.
+
+    ``explanation`` names the lines and weeks (see ``change.weekly_change_explanation``). A map stacks the points of
+    all glasses of the line in that week. ZONE is the macro zone whose points per glass changed most.
+    """
+    key = ["ANALYSIS_NO", "RANK"]
+    named = explanation.select(*key, "MODEL", "CODE", "EXPLAIN_PROCESS", "EXPLAIN_LINE")
+    sides = explanation.select(
+        *key, F.col("MODEL").alias("model"), F.col("CODE").alias("code"), F.col("EXPLAIN_PROCESS").alias("process"),
+        F.col("EXPLAIN_LINE").alias("line"), F.posexplode(F.split("WINDOW_CHANGE", " -> ")).alias("side", "WEEK"))
+    h = with_week(history.select("glass_id", "model", "code", "process", "line", "ts", "week_label"))
+    glasses = h.join(sides, ["model", "code", "process", "line", "WEEK"]).select(*key, "side", "code", "glass_id").distinct()
+    n = glasses.groupBy(*key, "side").agg(F.count("glass_id").alias("N"))
+    stacked = glasses.join(points.select("glass_id", "code", "def_pnt_x", "def_pnt_y"), ["glass_id", "code"])
+    features = classify(map_features(stacked, [*key, "side"], n)).select(*key, "side", "POINTS", "PATTERN")
+    maps = n.join(features, [*key, "side"], "left").groupBy(*key).agg(*(
+        F.max(F.when(F.col("side") == side, F.col(c))).alias(f"{c}_{name}")
+        for side, name in enumerate(("PREV", "CURR")) for c in ("N", "POINTS", "PATTERN")))
+
+    ok = stacked.where(F.col("def_pnt_x").isNotNull() & F.col("def_pnt_y").isNotNull())
+    zones = ok.select(*key, "side", grid_columns()[4]).groupBy(*key, "MACRO_ID").agg(
+        F.count_if(F.col("side") == 0).alias("prev"), F.count_if(F.col("side") == 1).alias("curr"))
+
+    def rate(points_in_zone: str, glasses_of_week: str):
+        return F.coalesce(F.try_divide(points_in_zone, glasses_of_week), F.lit(0.0))
+
+    change = F.round(F.abs(rate("curr", "N_CURR") - rate("prev", "N_PREV")), 9)
+    all_zones = named.select(*key, F.explode(F.sequence(F.lit(1), F.lit(MACRO_CELLS**2))).alias("MACRO_ID"))
+    zones = all_zones.join(zones.select(*key).distinct(), key, "left_semi").join(zones, [*key, "MACRO_ID"], "left").join(maps, key)
+    most = zones.groupBy(*key).agg(F.max_by("MACRO_ID", F.struct(F.coalesce(change, F.lit(0.0)), -F.col("MACRO_ID"))).alias("ZONE"))
+    out = named.join(maps, key, "left").join(most, key, "left")
+    counts = [F.coalesce(f"{c}_{s}", F.lit(0)).cast("long").alias(f"{c}_{s}") for c in ("N", "POINTS") for s in ("PREV", "CURR")]
+    patterns = [F.coalesce(f"PATTERN_{s}", F.lit("Normal")).alias(f"PATTERN_{s}") for s in ("PREV", "CURR")]
+    return out.select(*named.columns, *counts, *patterns, F.col("ZONE").cast("int").alias("ZONE"))

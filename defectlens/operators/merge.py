@@ -53,3 +53,16 @@ def merge_history(current: DataFrame, uploads: DataFrame) -> DataFrame:
         F.col("MACHINE_NO").asc_nulls_first(), F.col("WEEK_LABEL").asc_nulls_first(), F.col("MODEL").asc_nulls_first(),
     )
     return both.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*MERGED_COLUMNS)
+
+
+def with_uploads(history: DataFrame, uploads: DataFrame) -> DataFrame:
+    """History in its own layout with accepted uploads in place of the rows whose keys they hold.
+
+    Of several uploads of a key the one that ``merge_history`` picks counts; history rows that no upload
+    replaces stay as they are, repeats and rows without a time included.
+    """
+    columns = {"TIMESTAMP": "ts"} | {c: c.lower() for c in MERGED_COLUMNS if c != "TIMESTAMP"}
+    none = history_as_merged(history.limit(0))
+    new = merge_history(none, uploads).withColumnsRenamed(columns)
+    keys = [columns[c] for c in ROW_KEY]
+    return history.select(*new.columns).join(new.select(*keys), keys, "left_anti").unionByName(new)
