@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from defectlens.operators.periods import WINDOWS, _ts_lit, resolve_anchor, window_start, with_week
@@ -67,6 +67,63 @@ def dual_grid(points: DataFrame, x: str = "def_pnt_x", y: str = "def_pnt_y") ->
 # ---------------------------------------------------------------- features and labels
 
 
+def cell_sums(points: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts, ranges, means and variances of the points of each micro cell, per target.
+
+    A target holds no more of these rows than the glass has cells, whatever the number of its points. Points
+    that lack a coordinate only keep their target in the result.
+    """
+    p = points.select(*keys, F.col("def_pnt_x").alias("x"), F.col("def_pnt_y").alias("y"), *grid_columns())
+    used = F.col("x").isNotNull() & F.col("y").isNotNull()
+    x, y = F.when(used, F.col("x")), F.when(used, F.col("y"))
+    return p.groupBy(*keys, "MICRO_GRID_X", "MICRO_GRID_Y").agg(
+        F.count_if(used).alias("c"),
+        F.min(x).alias("x0"), F.max(x).alias("x1"), F.avg(x).alias("mean_x"), F.var_pop(x).alias("var_x"),
+        F.min(y).alias("y0"), F.max(y).alias("y1"), F.avg(y).alias("mean_y"), F.var_pop(y).alias("var_y"),
+        F.count_if(used & (F.col("MACRO_GRID_X") == 0)).alias("left"),
+        F.count_if(used & (F.col("MACRO_GRID_X") == MACRO_CELLS - 1)).alias("right"),
+        F.count_if(used & (F.col("MACRO_GRID_Y") == MACRO_CELLS - 1)).alias("top"),
+        F.count_if(used & (F.col("MACRO_GRID_Y") == 0)).alias("bottom"),
+    )
+
+
+def features_of_cells(cells: DataFrame, keys: list[str], n: DataFrame | None = None) -> DataFrame:
+    """Stacked-map features per target from ``cell_sums``; a cell may come in several rows.
+
+    Everything after the exchange by target stays in its partition.
+    """
+    target = Window.partitionBy(*keys)
+
+    def squares(axis: str):
+        """Squared distances of a cell's points from the mean of the target."""
+        mean = F.try_divide(F.sum(F.col("c") * F.col(f"mean_{axis}")).over(target), F.sum("c").over(target))
+        return (F.col("c") * (F.col(f"var_{axis}") + F.pow(F.col(f"mean_{axis}") - mean, F.lit(2)))).alias(f"sq_{axis}")
+
+    sums, lows, highs = ["c", "sq_x", "sq_y", "left", "right", "top", "bottom"], ["x0", "y0"], ["x1", "y1"]
+    whole = cells.select("*", squares("x"), squares("y")).groupBy(*keys, "MICRO_GRID_X", "MICRO_GRID_Y").agg(
+        *(F.sum(c).alias(c) for c in sums), *(F.min(c).alias(c) for c in lows), *(F.max(c).alias(c) for c in highs))
+    cell = F.struct("c", "MICRO_GRID_X", "MICRO_GRID_Y", (F.col("x1") - F.col("x0")).alias("rx"), (F.col("y1") - F.col("y0")).alias("ry"))
+    busiest = F.when(F.col("c") > 0, F.struct(F.col("c"), -F.col("MICRO_GRID_X"), -F.col("MICRO_GRID_Y")))
+    f = whole.groupBy(*keys).agg(
+        F.max_by(cell, busiest).alias("pk"),
+        *(F.sum(c).alias(c) for c in sums), *(F.min(c).alias(c) for c in lows), *(F.max(c).alias(c) for c in highs))
+    f = f.join(n.select(*keys, "N"), on=keys, how="left") if n is not None else f.withColumn("N", F.lit(1))
+
+    def share(count):
+        return F.coalesce(F.try_divide(count, F.col("c")), F.lit(0.0))
+
+    return f.select(
+        *keys, F.col("N").cast("long").alias("N"), F.col("c").alias("POINTS"), F.col("pk.c").alias("PEAK"),
+        F.col("pk.MICRO_GRID_X").alias("PEAK_X"), F.col("pk.MICRO_GRID_Y").alias("PEAK_Y"),
+        F.sqrt(F.try_divide("sq_x", F.col("c") - 1)).alias("STD_X"), F.sqrt(F.try_divide("sq_y", F.col("c") - 1)).alias("STD_Y"),
+        (F.col("x1") - F.col("x0")).alias("RANGE_X"), (F.col("y1") - F.col("y0")).alias("RANGE_Y"),
+        F.col("pk.rx").alias("PEAK_RANGE_X"), F.col("pk.ry").alias("PEAK_RANGE_Y"),
+        share(F.col("left")).alias("SHARE_LEFT"), share(F.col("right")).alias("SHARE_RIGHT"),
+        share(F.col("left") + F.col("right")).alias("SHARE_LR"), share(F.col("top")).alias("SHARE_TOP"),
+        share(F.col("bottom")).alias("SHARE_BOTTOM"),
+    )
+
+
 def map_features(points: DataFrame, keys: list[str], n: DataFrame | None = None) -> DataFrame:
     """Stacked-map features per target.
 
@@ -75,58 +132,7 @@ def map_features(points: DataFrame, keys: list[str], n: DataFrame | None = None)
     coordinate count in no feature; a target whose points all lack one has
     ``POINTS = 0``, null features and zero shares.
     """
-    p = points.select(*keys, "def_pnt_x", "def_pnt_y").withColumn(
-        "_ok", F.col("def_pnt_x").isNotNull() & F.col("def_pnt_y").isNotNull()
-    )
-    p = p.select("*", *grid_columns())
-    ok = p.where("_ok")
-    cells = ok.groupBy(*keys, "MICRO_GRID_X", "MICRO_GRID_Y").agg(
-        F.count(F.lit(1)).alias("c"),
-        (F.max("def_pnt_x") - F.min("def_pnt_x")).alias("rx"),
-        (F.max("def_pnt_y") - F.min("def_pnt_y")).alias("ry"),
-    )
-    peak = cells.groupBy(*keys).agg(
-        F.max_by(
-            F.struct("c", "MICRO_GRID_X", "MICRO_GRID_Y", "rx", "ry"),
-            F.struct(F.col("c"), -F.col("MICRO_GRID_X"), -F.col("MICRO_GRID_Y")),
-        ).alias("pk")
-    ).select(
-        *keys,
-        F.col("pk.c").cast("long").alias("PEAK"),
-        F.col("pk.MICRO_GRID_X").alias("PEAK_X"),
-        F.col("pk.MICRO_GRID_Y").alias("PEAK_Y"),
-        F.col("pk.rx").alias("PEAK_RANGE_X"),
-        F.col("pk.ry").alias("PEAK_RANGE_Y"),
-    )
-    used = F.col("_ok")
-
-    def share(cond):
-        return F.coalesce(F.try_divide(F.count_if(used & cond), F.count_if(used)), F.lit(0.0))
-
-    x = F.when(used, F.col("def_pnt_x"))
-    y = F.when(used, F.col("def_pnt_y"))
-    overall = p.groupBy(*keys).agg(
-        F.count_if(used).alias("POINTS"),
-        F.stddev_samp(x).alias("STD_X"),
-        F.stddev_samp(y).alias("STD_Y"),
-        (F.max(x) - F.min(x)).alias("RANGE_X"),
-        (F.max(y) - F.min(y)).alias("RANGE_Y"),
-        share(F.col("MACRO_GRID_X") == 0).alias("SHARE_LEFT"),
-        share(F.col("MACRO_GRID_X") == MACRO_CELLS - 1).alias("SHARE_RIGHT"),
-        share(F.col("MACRO_GRID_X").isin(0, MACRO_CELLS - 1)).alias("SHARE_LR"),
-        share(F.col("MACRO_GRID_Y") == MACRO_CELLS - 1).alias("SHARE_TOP"),
-        share(F.col("MACRO_GRID_Y") == 0).alias("SHARE_BOTTOM"),
-    )
-    f = overall.join(peak, on=keys, how="left")
-    if n is not None:
-        f = f.join(n.select(*keys, "N"), on=keys, how="left")
-    else:
-        f = f.withColumn("N", F.lit(1).cast("long"))
-    return f.select(
-        *keys, F.col("N").cast("long").alias("N"), F.col("POINTS").cast("long").alias("POINTS"), "PEAK", "PEAK_X",
-        "PEAK_Y", "STD_X", "STD_Y", "RANGE_X", "RANGE_Y", "PEAK_RANGE_X", "PEAK_RANGE_Y", "SHARE_LEFT",
-        "SHARE_RIGHT", "SHARE_LR", "SHARE_TOP", "SHARE_BOTTOM",
-    )
+    return features_of_cells(cell_sums(points, keys), keys, n)
 
 
 def pattern_label(
@@ -340,8 +346,8 @@ def unit_map_patterns(history: DataFrame, points: DataFrame, anchor: dt.datetime
     """Pattern of the stacked map behind every unit, code and trailing window.
 
     Each glass is assigned the smallest window holding any of its rows at the
-    unit and exploded into the nested windows, so a unit's glasses per window
-    come from one aggregate.
+    unit. Glasses and points are counted per smallest window first, and only
+    those sums are repeated for the wider windows around it.
     """
     from defectlens.operators.periods import explode_windows, window_bucket
 
@@ -354,10 +360,10 @@ def unit_map_patterns(history: DataFrame, points: DataFrame, anchor: dt.datetime
     h = history.where(F.col("ts") >= _ts_lit(window_start(anchor, max(WINDOWS.values()))))
     g = h.groupBy("model", "process", "machine_id", "code", "glass_id").agg(F.max("ts").alias("_t"))
     g = g.withColumn("_bucket", window_bucket(F.col("_t"), anchor))
-    g = explode_windows(g, "_bucket").drop("_bucket", "_t")
-    n = g.groupBy(*keys).agg(F.count(F.lit(1)).alias("N"))
+    unit = [*keys[1:], "_bucket"]
+    n = explode_windows(g.groupBy(*unit).agg(F.count(F.lit(1)).alias("n")), "_bucket").groupBy(*keys).agg(F.sum("n").alias("N"))
     tp = g.join(points.select("glass_id", "code", "def_pnt_x", "def_pnt_y"), on=["glass_id", "code"], how="inner")
-    f = classify(map_features(tp, keys, n))
+    f = classify(features_of_cells(explode_windows(cell_sums(tp, unit), "_bucket"), keys, n))
     return f.select(
         F.col("model").alias("MODEL"), F.col("process").alias("PROCESS"), F.col("machine_id").alias("MACHINE_ID"),
         F.col("code").alias("CODE"), "WINDOW", "N", "POINTS", "PATTERN",
@@ -388,8 +394,6 @@ def _weekly_points(points: DataFrame) -> DataFrame:
 
 def macro_zone_counts(points: DataFrame) -> DataFrame:
     """Points and glasses per code, ISO week and macro zone, with the zone's share of points."""
-    from pyspark.sql import Window
-
     p = _weekly_points(points)
     g = p.groupBy("code", "WEEK", "MACRO_ID").agg(
         F.count(F.lit(1)).alias("POINTS"), F.count_distinct("glass_id").alias("GLASSES")
@@ -408,8 +412,6 @@ def panel_defect_counts(points: DataFrame) -> DataFrame:
     shows as one position standing out. One row per point id; points without a
     panel or a time are left out.
     """
-    from pyspark.sql import Window
-
     from defectlens.functions import iso_week
 
     p = distinct_points(points).where(F.col("panel_id").isNotNull() & F.col("ts").isNotNull())
@@ -444,8 +446,6 @@ def approx_top_defect_cells(points: DataFrame, top: int = 20) -> DataFrame:
     bounded by the grid, followed by a per-code top-``top``. Exact counts meet
     any approximation bound.
     """
-    from pyspark.sql import Window
-
     p = distinct_points(points).where(F.col("def_pnt_x").isNotNull() & F.col("def_pnt_y").isNotNull())
     p = p.select("code", *grid_columns()[:2])
     c = p.groupBy("code", "MICRO_GRID_X", "MICRO_GRID_Y").agg(F.count(F.lit(1)).alias("c"))

@@ -22,7 +22,7 @@ WRITERS = {
     "upload_stream_validation", "stream_daily_unit_dpu", "stream_screening_findings", "stream_point_zone_counts",
     "stream_shift_alerts",
 }
-PANDAS_GROUPS = {"cell_cluster_components", "point_density_clusters", "unit_effect_model"}
+PANDAS_GROUPS = {"cell_cluster_components", "point_density_clusters", "unit_effect_model", "defect_risk_prediction"}
 
 LAZY = sorted(
     name for name in dir(catalog)
