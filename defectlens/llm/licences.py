@@ -1,19 +1,27 @@
-"""Licence scan: sentences of documents against licence notices by Dice coefficient over word bigrams."""
+"""Licence scan: stretches of documents against licence texts and notices by Dice coefficient over word bigrams.
+
+The texts lie in ``licence_texts``, a file for each licence, and are compared by paragraph. A stretch may begin
+and end at any word, so it makes no difference where lines are wrapped.
+"""
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from functools import reduce
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from defectlens.llm.common import documents
+from defectlens.llm.common import documents, stored
 
-#: Usual notices of common licences, a sentence each.
+#: Usual short notices of common licences, a sentence each.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
     ("MIT", "Released under the MIT License."),
+    ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction."),
     ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."),
     ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
@@ -32,56 +40,93 @@ NOTICES = [
     ("proprietary", "All rights reserved."),
 ]
 
+#: Shorter paragraphs of licence texts are headings and the like, which also stand elsewhere.
+PARAGRAPH_WORDS = 12
+#: A sentence ends with its line, or with a full stop, ! or ? before white space.
+SENTENCE_END = r"\n|(?<=[.!?])\s+"
 
-def bigrams(text):
-    """Distinct pairs of neighbouring words of a text column, in lower case, where only letters and digits make words."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(F.array_compact(pairs))
+
+def licence_paragraphs() -> list[tuple[str, str]]:
+    """(licence, paragraph) of the full texts."""
+    files = sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))
+    every = [(f.stem, p) for f in files for p in re.split(r"\n\s*\n", f.read_text("utf-8"))]
+    return [(name, p) for name, p in every if len(re.findall(r"[^\W_]+", p)) >= PARAGRAPH_WORDS]
 
 
-def signal_words(known: list[tuple[str, list[str]]], most_missed: float) -> list[str]:
-    """Words of which every sentence that is near enough to a notice has at least one: in each notice, more than the
-    share ``most_missed`` of its pairs has such a word. Long words come first, as they are rare elsewhere."""
-    chosen: list[str] = []
-    for _, pairs in known:
-        for word in sorted({w for p in pairs for w in p.split()}, key=lambda w: (w not in chosen, -len(w), w)):
-            if sum(any(w in chosen for w in p.split()) for p in pairs) > most_missed * len(pairs):
-                break
-            if word not in chosen:
-                chosen.append(word)
-    return chosen
+def words_of(text):
+    """Words of a text column in lower case, where only letters and digits make words."""
+    return F.filter(F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), " "), lambda w: w != "")
 
 
-def licence_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, least: float = 0.8) -> DataFrame:
-    """doc_id, sentence_no (from 0), licence, dice and sentence for the sentences of ``docs`` (doc_id, text) that are a notice.
+def bigrams(text):
+    """Distinct pairs of neighbouring words of a text column."""
+    words = words_of(text)
+    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.array_distinct(F.array_compact(pairs))
+
 
-    A sentence ends with its line, or with a full stop, ! or ? before white space. It gets the notice with the
-    highest Dice coefficient (the first name if equal) if that is at least ``least``. Null texts have none.
-    ``notices`` is a short list of (licence, sentence); it travels with the plan.
+def signal_words(known: list[list[str]], most_missed: float) -> list[str]:
+    """Words of which every stretch that is near enough to a notice has at least one: in each notice, more than the
+    share ``most_missed`` of its pairs has such a word. Long words come first, as they are rare elsewhere, and of
+    these the ones that many notices have; of short ones, those that few have."""
+    chosen: set[str] = set()
+    common = Counter(w for pairs in known for p in pairs for w in p.split())
+    for pairs in sorted(known, key=len):
+        left = [p.split() for p in pairs if chosen.isdisjoint(p.split())]
+        while len(pairs) - len(left) <= most_missed * len(pairs):
+            word = max({w for p in left for w in p}, key=lambda w: (min(len(w), 6), common[w] if len(w) > 5 else -common[w], w))
+            chosen.add(word)
+            left = [p for p in left if word not in p]
+    return sorted(chosen)
+
+
+def licence_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None, least: float = 0.8) -> DataFrame:
+    """doc_id, sentence_no (from 0), licence, dice and sentence for each stretch of ``docs`` (doc_id, text) that is a notice.
+
+    A stretch is a notice if its Dice coefficient with one of ``notices`` (licence, text) is at least ``least``;
+    pairs that are not in the notice count each time. Where stretches overlap, the one that shares most pairs
+    stays, then the one with the highest coefficient. Licences with the same notice are named together.
+    ``sentence_no`` is the sentence in which the stretch begins, ``sentence`` all that it touches. Null texts have none.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame(notices, "licence string, notice string").select("licence", bigrams(F.col("notice")).alias("pairs"))
-    known = [(r.licence, r.pairs) for r in known.collect()]
-    sizes = [len(pairs) for _, pairs in known]
+    known = spark.createDataFrame(notices or NOTICES + licence_paragraphs(), "licence string, notice string").select("licence", F.array_sort(bigrams("notice")).alias("pairs"))
+    known = known.where(F.size("pairs") > 0).groupBy("pairs").agg(F.array_join(F.array_sort(F.collect_set("licence")), ", ").alias("licence")).collect()
     # A Dice coefficient of d needs sizes within a factor of d / (2 - d), and as large a share of the notice's pairs.
     low, high = least / (2 - least), (2 - least) / least
-    signals = [F.contains(F.lower("text"), F.lit(w)) for w in signal_words(known, 1 - low)]
-    docs = docs.select("doc_id", "text").where(reduce(lambda a, b: a | b, signals))
-    sentences = docs.select("doc_id", F.posexplode(F.split("text", r"\n|(?<=[.!?])\s+")).alias("sentence_no", "sentence"))
-    # A text of n pairs has more than 2n characters.
-    sentences = sentences.where(F.length("sentence") > 2 * low * min(sizes)).withColumn("pairs", bigrams(F.col("sentence")))
-    every = F.array(*[F.lit(p) for p in sorted({p for _, pairs in known for p in pairs})])
-    sentences = sentences.where(F.size("pairs").between(low * min(sizes), high * max(sizes)) & F.arrays_overlap("pairs", every))
-
-    def dice(pairs):
-        n = F.size("pairs")
-        both = F.size(F.array_intersect("pairs", F.array(*map(F.lit, pairs))))
-        return F.when(n.between(low * len(pairs), high * len(pairs)), 2 * both / (n + len(pairs))).otherwise(0.0)
-
-    scored = [F.struct((-dice(pairs)).alias("minus"), F.lit(name).alias("licence")) for name, pairs in known if pairs]
-    best = sentences.withColumn("best", F.array_min(F.array(*scored)))
-    return best.where(F.col("best.minus") <= -least).select("doc_id", "sentence_no", "best.licence", (-F.col("best.minus")).alias("dice"), "sentence")
+    signals = signal_words([r.pairs for r in known], 1 - low)
+    # Short words stand inside many others and must be whole. The text is put into lower case once, not for each word.
+    long, short = [w for w in signals if len(w) > 5], [w for w in signals if len(w) <= 5]
+    long = [w for w in long if not any(v != w and v in w for v in long)]
+    whole = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(short or [r'(?!)'])})(?![\p{{L}}\p{{N}}])"
+    signalled = F.exists(F.array(F.lower("text")), lambda t: reduce(lambda a, b: a | b, [*(F.contains(t, F.lit(w)) for w in long), F.rlike(t, F.lit(whole))]))
+    held = stored(docs.select("doc_id", "text").where(signalled).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"))
+
+    words = F.flatten(F.transform(F.split("text", SENTENCE_END), lambda s, i: F.transform(words_of(s), lambda w: F.struct(i.alias("sentence"), w.alias("word")))))
+    pairs = held.select("row", words.alias("words")).where(F.size("words") > 1)
+    pairs = pairs.select("row", F.posexplode(F.zip_with(F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words")), lambda a, b: F.struct(
+        F.concat(a["word"], F.lit(" "), b["word"]).alias("pair"), a["sentence"].alias("first"), b["sentence"].alias("last")))).alias("at", "p")).select("row", "at", "p.*")
+    table = spark.createDataFrame([(i, r.licence, len(r.pairs), p) for i, r in enumerate(known) for p in r.pairs], "notice int, licence string, size int, pair string")
+    one = Window.partitionBy("row", "notice")
+    hits = pairs.join(F.broadcast(table), "pair").withColumn("hits", F.count(F.lit(1)).over(one)).where(F.col("hits") >= low * F.col("size"))
+    hits = hits.withColumn("before", F.lag("at", 1, -1).over(Window.partitionBy("row", "notice", "pair").orderBy("at")))
+    # Of each shared pair, those that follow within the longest stretch that can be near enough.
+    ahead = F.expr(f"collect_list(struct(at, last, before)) over (partition by row, notice order by at / size range between current row and {high}D following)")
+    starts = hits.withColumn("ahead", ahead).where(F.size("ahead") >= low * F.col("size"))
+
+    def extended(a, x):
+        shared, repeated = a["shared"] + (x["before"] < F.col("at")).cast("int"), a["repeated"] + (x["before"] >= F.col("at")).cast("int")
+        dice = 2 * shared / (x["at"] - F.col("at") + 1 - repeated + F.col("size"))
+        best = F.greatest(a["best"], F.struct(dice.alias("dice"), shared.alias("shared"), x["at"].alias("end"), x["last"].alias("last")))
+        return F.struct(shared.alias("shared"), repeated.alias("repeated"), best.alias("best"))
+
+    none = F.struct(F.lit(0.0).alias("dice"), F.lit(0).alias("shared"), F.lit(0).alias("end"), F.lit(0).alias("last"))
+    best = F.aggregate("ahead", F.struct(F.lit(0).alias("shared"), F.lit(0).alias("repeated"), none.alias("best")), extended, lambda a: a["best"])
+    near = starts.select("row", "at", "first", "licence", best.alias("best")).where(F.col("best.dice") >= least)
+    near = near.groupBy("row").agg(F.array_sort(F.collect_list(F.struct((-F.col("best.shared")).alias("shared"), (-F.col("best.dice")).alias("dice"), "licence", "at", "best.end", "first", "best.last"))).alias("near"))
+    apart = F.aggregate("near", F.slice("near", 1, 0), lambda kept, x: F.when(F.exists(kept, lambda k: (k["at"] <= x["end"] + 1) & (x["at"] <= k["end"] + 1)), kept).otherwise(F.concat(kept, F.array(x))))
+    found = near.select("row", F.explode(apart).alias("n")).join(held, "row")
+    touched = F.slice(F.split("text", SENTENCE_END), F.col("n.first") + 1, F.col("n.last") - F.col("n.first") + 1)
+    return found.select("doc_id", F.col("n.first").alias("sentence_no"), "n.licence", (-F.col("n.dice")).alias("dice"), F.array_join(touched, " ").alias("sentence"))
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

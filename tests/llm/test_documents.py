@@ -6,9 +6,11 @@ import hashlib
 import os
 import random
 import tempfile
+import textwrap
 import zlib
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -192,6 +194,17 @@ def test_licence_notices(spark):
     assert sorted((r.doc_id, r.sentence_no, r.licence, r.dice) for r in got) == [(1, 1, "MIT", 1.0), (2, 0, "GPL-3.0", 1.0)]
 
 
+def test_wrapped_licence_texts_are_found(spark):
+    folder = Path(licences.__file__).parent / "licence_texts"
+    mit, bsd = ((folder / f"{n}.txt").read_text() for n in ("MIT", "BSD-3-Clause"))
+    wrapped = "\n".join(f"# {line}" for part in mit.split("\n\n") for line in textwrap.wrap(part, 60))
+    rows = [(1, wrapped), (2, textwrap.fill(bsd, 70)), (3, mit.split("\n\n")[2]), (4, "This tool is licensed under the MIT\nLicense and free"), (5, "one two\n" * 500)]
+    got = licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    names = {i: [r.licence for r in sorted(got, key=lambda r: r.sentence_no) if r.doc_id == i] for i in range(1, 6)}
+    assert len(names[1]) == 3 and all("MIT" in n for n in names[1]) and names[3] == names[4] == ["MIT"] and not names[5]
+    assert "BSD-3-Clause" in names[2] and all("BSD-3-Clause" in n for n in names[2]) and len(names[2]) == 5
+
+
 def test_model_is_normalised_and_beats_single_words_on_held_out_text(spark):
     # Made-up language in which the next word depends on the last.
     rng, rows = random.Random(3), []
