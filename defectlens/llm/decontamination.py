@@ -90,18 +90,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, tile: int = 5, coverage:
     def items(batches):
         for batch in slices(batches):
             words = [plain_words(t) for t in batch.column(1).to_pylist()]
+            runs = [np.unique(window_hashes(w, tile), return_counts=True) for w in words]
+            many = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([w.tobytes() for w in words], pa.binary()), pa.array([np.unique(window_hashes(w, tile)).view(np.int64) for w in words], pa.list_(pa.int64()))],
-                ["item_id", "item", "seeds"],
+                [batch.column(0), pa.array([w.tobytes() for w in words], pa.binary()), pa.array([r.view(np.int64) for r, _ in runs], many), pa.array([n for _, n in runs], many)],
+                ["item_id", "item", "seeds", "times"],
             )
 
-    tests = settled(benchmark.select(F.col("item_id").cast("long"), "text").distinct().mapInArrow(items, "item_id long, item binary, seeds array<long>"))
-    seeds = tests.select("item_id", "item", F.explode("seeds").alias("seed"))
-    # An item covered this far shares at least one run per tile with the document, so its most common seeds can go.
+    tests = settled(benchmark.select(F.col("item_id").cast("long"), "text").distinct().mapInArrow(items, "item_id long, item binary, seeds array<long>, times array<long>"))
+    seeds = tests.select("item_id", "item", F.explode(F.arrays_zip("seeds", "times")).alias("s")).select("item_id", "item", F.col("s.seeds").alias("seed"), "s.times")
+    # An item covered this far shares runs at one place per tile or more with the document, so its most common seeds
+    # can go as long as they stand at fewer places of the item.
     seeds = seeds.withColumn("items", F.count(F.lit(1)).over(Window.partitionBy("seed")))
-    rank = F.row_number().over(Window.partitionBy("item_id", "item").orderBy("items", "seed"))
+    places = F.sum("times").over(Window.partitionBy("item_id", "item").orderBy(F.desc("items"), F.desc("seed")).rowsBetween(Window.unboundedPreceding, 0))
     shared = F.greatest(F.lit(1), F.ceil(F.octet_length("item") / 8 * coverage / tile))
-    seeds = settled(seeds.withColumn("rank", rank).withColumn("all", F.count(F.lit(1)).over(Window.partitionBy("item_id", "item"))).where(F.col("rank") <= F.col("all") - shared + 1).select("item_id", "item", "seed"))
+    seeds = settled(seeds.withColumn("places", places).where(F.col("places") >= shared).select("item_id", "item", "seed"))
     known = run_filter(tests.select(F.explode("seeds").alias("seed")))
 
     def runs(batches):

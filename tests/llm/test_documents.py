@@ -140,6 +140,13 @@ def test_reordered_benchmark_passages_are_found(spark):
     assert sorted(tuple(t) for t in next(r for r in got if r.doc_id == 2).tiles) == [(0, 149, 20), (20, 120, 20)]
 
 
+def test_copies_of_repetitive_benchmark_items_are_found(spark):
+    items = [(1, "7 0 3 " * 130), (2, "a short line that comes again " * 20)]
+    docs = [(i, " ".join(prose(20 + i)) + " " + text + " ".join(prose(30 + i))) for i, text in items]
+    got = decontamination.contaminated(*(spark.createDataFrame(rows, f"{name} long, text string") for name, rows in (("doc_id", docs), ("item_id", items)))).collect()
+    assert sorted((r.doc_id, r.item_id, r.covered) for r in got) == [(1, 1, 390), (2, 2, 120)]
+
+
 def test_token_files_round_trip(spark, docs):
     from tokenizers import Tokenizer
 
