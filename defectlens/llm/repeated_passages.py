@@ -1,11 +1,11 @@
-"""Passages that repeat across documents, found with a sparse suffix array.
+"""Passages that repeat across documents, found with window minima and window hashes.
 
 1. Of every window of ``min_words`` words, only the position of its smallest GRAM-word hash is retained.
-   Equal passages retain equal positions.
+   Equal windows retain equal positions.
 2. Positions whose GRAM words occur in one document only are dropped.
-3. The suffixes at the others are sorted over all documents. Each is compared with its nearest neighbours
-   from other documents, and the match is extended to the right and to the left.
-4. Matches of at least ``min_words`` words are joined per document.
+3. The windows that retained the others are grouped by a hash of all their words, so each window that another
+   document has is found, however many documents share a part of it.
+4. Windows that touch are joined per document.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defectlens.llm.common import documents, settled, slices, small
-from defectlens.llm.shingles import window_hashes, word_hashes
+from defectlens.llm.common import documents, settled, slices, small, stored
+from defectlens.llm.shingles import MIX, mixed, window_hashes, word_hashes
 
 GRAM = 8
 
@@ -25,22 +25,29 @@ def hashes_of(text: str | None) -> np.ndarray:
     return word_hashes((text or "").encode("utf-8", "surrogatepass").split())
 
 
-def retained(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the window minima and the hashes of the GRAM words there."""
-    grams = window_hashes(words, GRAM)
+def minima(grams: np.ndarray, min_words: int) -> np.ndarray:
+    """Of each window of ``min_words`` words, the position of its smallest gram."""
     width = min_words - GRAM + 1
-    if len(grams) < width:
-        return np.empty(0, int), grams[:0]
     starts = np.arange(len(grams) - width + 1)
     at = [starts[i : i + 4096] + np.lib.stride_tricks.sliding_window_view(grams[i : i + 4096 + width - 1], width)[:4096].argmin(axis=1) for i in range(0, len(starts), 4096)]
-    at = np.unique(np.concatenate(at))
+    return np.concatenate(at) if at else np.empty(0, int)
+
+
+def retained(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the window minima and the hashes of the GRAM words there."""
+    grams = window_hashes(words, GRAM)
+    at = np.unique(minima(grams, min_words))
     return at, grams[at]
 
 
-def common_length(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many leading words rows of two matrices share; 0 stands after the end of a text."""
-    differ = (a != b) | (a == 0)
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
+def whole_windows(words: np.ndarray, places: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of the windows of ``min_words`` words that retained one of ``places``."""
+    grams = window_hashes(words, GRAM)
+    starts = np.flatnonzero(np.isin(minima(grams, min_words), places))
+    out = np.zeros(len(starts), np.uint64)
+    for i in [*range(0, min_words - GRAM, GRAM), min_words - GRAM]:  # these grams cover the window
+        out = mixed(out * MIX + grams[starts + i])
+    return starts, out
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -62,60 +69,29 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     shared = places.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("gram")
     kept = small(places.join(shared, "gram").groupBy("doc_id").agg(F.collect_set("place").alias("places")))
 
-    def suffixes(batches):
-        """Words as big-endian numbers above 0, so that binary order is suffix order; those to the left are reversed."""
-        for batch in slices(batches):
-            rows = []
-            for doc_id, text, at in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                words = ((hashes_of(text) >> np.uint64(32)) | np.uint64(1)).astype(">u4")
-                rows += [(doc_id, p, words[p : p + min_words].tobytes(), words[max(0, p - min_words) : p][::-1].tobytes()) for p in at if p < len(words)]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.binary(), pa.binary()))], ["doc_id", "place", "after", "before"])
-
-    suffix = docs.join(kept, "doc_id").select("doc_id", "text", "places").mapInArrow(suffixes, "doc_id long, place long, after binary, before binary")
-
-    def neighbours(batches):
-        """Matches of a sorted run of suffixes, then its outermost suffixes, for the comparison with the next run."""
-        table = pa.Table.from_batches(list(batches), schema=sorted_kind)
-        n = table.num_rows
-        if not n:
-            return
-        ids, place = table["doc_id"].to_numpy(), table["place"].to_numpy()
-        after, before = (np.frombuffer(b"".join(x.ljust(4 * min_words, b"\0") for x in table[c].to_pylist()), ">u4").reshape(n, min_words) for c in ("after", "before"))
-        first = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))  # of each stretch of one document
-        stretch = np.repeat(np.arange(len(first)), np.diff(first, append=n))
-        for other in (first[stretch] - 1, np.append(first, n)[stretch + 1]):
-            row = np.flatnonzero((other >= 0) & (other < n))
-            for i in range(0, len(row), 20_000):
-                a, b = row[i : i + 20_000], other[row[i : i + 20_000]]
-                right, left = common_length(after[a], after[b]), common_length(before[a], before[b])
-                long = right + left >= min_words
-                a, b, right, left = a[long], b[long], right[long], left[long]
-                for x, y in ((a, b), (b, a)):
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[x]), pa.array(place[x] - left), pa.array(place[x] + right), pa.array(ids[y]), pa.nulls(len(x), pa.binary()), pa.nulls(len(x), pa.binary())], names)
-        edge = sorted({0, n - 1, *first[1:2].tolist(), *(first[-1:] - 1).clip(0).tolist()})
-        part = table.take(edge)
-        yield pa.RecordBatch.from_arrays([*(pa.array(part[c].to_numpy()) for c in ("doc_id", "place", "place")), pa.nulls(len(edge), pa.int64()), *(pa.array(part[c].to_pylist(), pa.binary()) for c in ("after", "before"))], names)
-
-    sorted_kind = pa.schema([("doc_id", pa.int64()), ("place", pa.int64()), ("after", pa.binary()), ("before", pa.binary())])
-    names = ["doc_id", "start", "end", "other", "after", "before"]
-    schema = "doc_id long, start long, end long, other long, after binary, before binary"
-    order = ["after", "before", "doc_id", "place"]
-    runs = settled(suffix.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(neighbours, schema))
-    edges = runs.where("other is null").select("doc_id", F.col("start").alias("place"), "after", "before")  # at most 4 of each run
-    across = edges.repartition(1).sortWithinPartitions(*order).mapInArrow(neighbours, schema)
-    matches = runs.unionByName(across).where("other is not null").groupBy("doc_id").agg(F.collect_set(F.struct("start", "end", "other")).alias("found"))
+    def windows(batches):
+        for batch in slices(batches, 100):
+            found = [whole_windows(hashes_of(t), np.array(at), min_words) for t, at in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+            ids = np.repeat(batch.column(0).to_numpy(), [len(starts) for starts, _ in found])
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *(pa.array(np.concatenate([f[i] for f in found] or [[]]).astype(t).view(np.int64), pa.int64()) for i, t in ((0, np.int64), (1, np.uint64)))], ["doc_id", "start", "window"])
+
+    every = stored(docs.join(kept, "doc_id").select("doc_id", "text", "places").mapInArrow(windows, "doc_id long, start long, window long"))
+    both = every.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    other = F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    matches = every.join(both, "window").groupBy("doc_id").agg(F.collect_list(F.struct("start", other.alias("other"))).alias("found"))
 
     def joined(batches):
         for batch in slices(batches):
-            rows = []
-            for doc_id, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                end = -1
-                for f in sorted(found, key=lambda f: (f["start"], -f["end"], f["other"])):
-                    if f["start"] > end:
-                        rows.append([doc_id, f["start"], 0, f["other"]])
-                    end = max(end, f["end"])
-                    rows[-1][2] = end - rows[-1][1]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(4)], ["doc_id", "first_word", "words", "also_in"])
+            found = batch.column(1).flatten()
+            ids = np.repeat(batch.column(0).to_numpy(), batch.column(1).value_lengths().to_numpy())
+            start, other = found.field(0).to_numpy(), found.field(1).to_numpy()
+            order = np.lexsort((other, start, ids))
+            ids, start, other = ids[order], start[order], other[order]
+            new = np.ones(len(ids), bool)
+            new[1:] = (np.diff(ids) != 0) | (np.diff(start) > min_words)
+            first = np.flatnonzero(new)
+            last = np.append(first[1:], len(ids)) - 1 if len(first) else first
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (ids[first], start[first], start[last] + min_words - start[first], other[first])], ["doc_id", "first_word", "words", "also_in"])
 
     return matches.mapInArrow(joined, "doc_id long, first_word long, words long, also_in long")
 

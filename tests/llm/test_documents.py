@@ -113,6 +113,14 @@ def test_shared_passages_are_found_whole(docs):
     assert got == {(1, 0, 120), (2, 0, 120), (3, 0, 60), (3, 61, 59), (4, 20, 70), (5, 40, 70)}
 
 
+def test_passages_with_a_common_end_are_found(spark):
+    end = prose(40, 31)
+    rows = [(i, " ".join(prose(1000 + i, 40) + prose(5000 + i // 2, 20) + end + prose(9000 + i, 40))) for i in range(80)]
+    rows += [(i, " ".join(prose(1000 + i, 40) + end + prose(9000 + i, 40))) for i in range(80, 1500)]
+    got = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.also_in) for r in got} == {(i, i ^ 1) for i in range(80)} and all(r.first_word <= 40 and r.first_word + r.words >= 91 for r in got)
+
+
 def test_shards_hold_whole_groups_and_near_equal_bytes(spark, docs):
     got = sharding.assign_shards(sharding.with_size_and_hash(docs), shards=3).collect()
     assert len(got) == docs.count() and len({(r.shard, r.slot) for r in got}) == len(got)
