@@ -32,9 +32,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that hold half of a benchmark item or more."""
-    leaks = decontamination.contaminated(docs, decontamination.benchmark_of(spark, tables_dir))
-    return docs.join(small(leaks.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+    """Drops documents that hold half of a benchmark item or more. Rows without a doc_id are told apart by a hash of their text."""
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    leaks = decontamination.contaminated(docs.select(key.alias("doc_id"), "text"), decontamination.benchmark_of(spark, tables_dir))
+    return docs.withColumn("_key", key).join(small(leaks.select(F.col("doc_id").alias("_key")).distinct()), "_key", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

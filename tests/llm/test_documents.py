@@ -271,3 +271,10 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, docs):
         ids.append(sorted({r.doc_id for r in docs.select("doc_id").collect()}))
     assert ids[1:3] == [[1, 4, 5, 12], [1, 12]]  # 3 is near 1; 4 and 5 hold most of the benchmark item
     assert ids[3] == ids[4] and {"shard", "slot"} < set(docs.columns)
+
+
+def test_leaks_without_an_id_are_dropped(spark):
+    folder, item, other = tempfile.mkdtemp(dir="/tmp"), " ".join(prose(50)), " ".join(prose(51))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, item), (None, other), (None, None), (1, item), (2, other)], "doc_id long, text string")
+    assert {tuple(r) for r in corpus_pipeline.drop_leaks(spark, docs, folder).collect()} == {(None, other), (None, None), (2, other)}
