@@ -95,7 +95,7 @@ def disguised(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, in
     low = text.lower()
     odd = not text.isascii() and LOOK_ALIKE.search(text)
     signs = any(x in low for x in ("dot", "punto", "punkt", "point", "(at", "[at", "{at", "( at", "[ at", "arroba", " @", "@ "))
-    spelled = sum(w in low for w in DIGIT_WORDS) > 1 and SPELLED_RUN.search(text)
+    spelled = any(w in low for w in DIGIT_WORDS) and SPELLED_RUN.search(text)
     if not (odd or signs or spelled):
         return []
     a = Aligned(text.translate(GLYPHS) if odd else text)

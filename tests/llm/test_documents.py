@@ -185,6 +185,8 @@ def test_disguised_identifiers_map_back_to_the_source(spark):
         "write to jane dot doe at example dot com now": [("email", "jane dot doe at example dot com", True)],
         "jаne@exаmple.com": [("email", "jаne@exаmple.com", True)],
         "call plus one five five five two three four five six seven eight": [("phone", "plus one five five five two three four five six seven eight", True)],
+        "card 4111 1111 1111 111 one": [("card", "4111 1111 1111 111 one", True)],
+        "call plus one one one one one one one one one one": [("phone", "plus one one one one one one one one one one", True)],
         "host 10 dot 0 dot 0 dot 7": [("ip", "10 dot 0 dot 0 dot 7", True)], "card 4242 4242 4242 4242.": [("card", "4242 4242 4242 4242", False)],
         "we met at example.com, one of the two, at the dot": [], "300.1.1.1 and 4242 4242 4242 4243": [], "": [], None: [],
     }
