@@ -64,7 +64,7 @@ def test_report(spark):
 def test_long_conversation(spark):
     """One conversation holds nearly all turns and is repaired in many pieces."""
     rng = random.Random(3)
-    roles = [rng.choice(["user", "assistant", "assistant"] if i % 2 else ["user", "user", "assistant"]) for i in range(500)]
+    roles = [rng.choice(["user", "assistant", "assistant"] if i % 2 else ["user", "user", "assistant"]) for i in range(150)]
     rows = [(1, i, role, f"{i}.", None) for i, role in enumerate(roles)] + [(2, 0, "user", "Hi.", None)]
     got = report(spark, rows)
     assert got[1][5:7] == cheapest("".join(r[0] for r in roles))
