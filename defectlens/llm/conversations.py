@@ -159,8 +159,9 @@ def repaired(turns: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("conv_id", "row")), pa.array(ways, pa.list_(WAY))], ["conv_id", "row", "ways"])
 
     conv_type = dict(pieces.dtypes)["conv_id"]
-    # The pieces of a long conversation go to many tasks again.
-    solved = pieces.repartition("piece", "conv_id").mapInArrow(solve, f"conv_id {conv_type}, row long, ways array<struct<state: string, end: string, cost: long, edits: string>>")
+    # Pieces are small but take time, so they are dealt to as many tasks as a shuffle has; so are those of a long conversation.
+    tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    solved = pieces.repartition(tasks, "piece", "conv_id").mapInArrow(solve, f"conv_id {conv_type}, row long, ways array<struct<state: string, end: string, cost: long, edits: string>>")
     whole = solved.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("row", "ways"))).alias("pieces"))
 
     def choose(batches):
