@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from defectlens.operators import change, flow, maps, periods, quality, ranking, screening
-from defectlens.operators import analytics, commonality, exposure, prediction
+from defectlens.operators import analytics, commonality, exposure, prediction, similar_requests
 from defectlens.plans import backfill, jobs
 from defectlens.session import output_dir
 from defectlens.sources import Tables
@@ -376,6 +376,17 @@ def history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.run_history_load(spark, t.upload(), _out(spark, "history_load", tables_dir))
 
 
+def unit_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two or three units whose shared glasses are worse than any part of the combination explains."""
+    return jobs.run_unit_combinations(spark, Tables(spark, tables_dir).history(), _out(spark, "unit_combinations", tables_dir))
+
+
+def similar_past_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each drill request, the five earlier ones with the most similar defect maps."""
+    t = Tables(spark, tables_dir)
+    return similar_requests.similar_past_requests(similar_requests.zone_profiles(t.requests(), t.history(), t.points()))
+
+
 def history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History with validated uploads upserted by row key."""
     t = Tables(spark, tables_dir)

@@ -42,26 +42,19 @@ def _read(spark: SparkSession, path: str, schema, what: str) -> DataFrame:
 def read_history(spark: SparkSession, path: str, delimiter: str | None = None) -> DataFrame:
     """Glass history: one row per glass, process pass, machine row and code.
 
-    With a ``delimiter``, ``path`` holds delimited text with a header line; a
-    value that doesn't fit its column becomes null. A column ``def_qty`` serves
-    as ``defect_qty`` where that is absent, and in text ``timestamp`` as ``ts``.
+    A column ``def_qty`` serves as ``defect_qty`` where that is absent. With a ``delimiter``, ``path`` holds delimited
+    text files with header lines (see ``delimited``).
     """
-    raw = spark.read.parquet(path) if delimiter is None else spark.read.csv(path, sep=delimiter, header=True)
-    other_names = {"defect_qty": "def_qty"} | ({"ts": "timestamp"} if delimiter else {})
+    if delimiter is not None:
+        from defectlens.sources.delimited import read_history_text
+
+        return read_history_text(spark, path, delimiter)
+    raw = spark.read.parquet(path)
     names = {c.lower() for c in raw.columns}
-    used = {name: other for name, other in other_names.items() if other in names and name not in names}
-    if delimiter is None and not used:
+    if "defect_qty" in names or "def_qty" not in names:
         return _read(spark, path, schemas.HISTORY, "glass history")
-    for name, other in used.items():
-        raw = raw.withColumnRenamed(other, name)
-    require_columns(raw, schemas.HISTORY.fieldNames() if delimiter is None else schemas.HISTORY_NEEDED, "glass history")
-
-    def typed(field):
-        if field.name.lower() not in {c.lower() for c in raw.columns}:
-            return F.lit(None).cast(field.dataType).alias(field.name)
-        return F.col(field.name).try_cast(field.dataType).alias(field.name)
-
-    return raw.select(*map(typed, schemas.HISTORY.fields))
+    raw = require_columns(raw.withColumnRenamed("def_qty", "defect_qty"), schemas.HISTORY.fieldNames(), "glass history")
+    return raw.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schemas.HISTORY.fields))
 
 
 def read_points(spark: SparkSession, path: str) -> DataFrame:
