@@ -53,14 +53,15 @@ def tiles(item: np.ndarray, doc: np.ndarray, least: int) -> list[tuple[int, int,
             low, high = (middle, high) if common(middle)[-1].any() else (low, middle - 1)
         if low < least:
             break
-        a, x, b, y, shared = common(low)
+        (a, x, b, y, shared), before = common(low), len(found)
         for start, value in zip(a[shared], x[shared]):
             for other in b[y == value]:
                 if free_item[start : start + low].all() and free_doc[other : other + low].all() and (item[start : start + low] == doc[other : other + low]).all():
                     free_item[start : start + low] = free_doc[other : other + low] = False
                     found.append((int(start), int(other), low))
                     break
-        top = low
+        # Without a run of this size, equal hashes were a coincidence.
+        top = low if len(found) > before else low - 1
     return found
 
 
