@@ -25,8 +25,8 @@ DIGIT = re.compile("[0-9]")
 
 #: Cyrillic, Greek and other letters and signs that look like the ASCII characters below them.
 GLYPHS = str.maketrans(
-    "АВЕКМНОРСТХаеорсухіјѕԁΑΒΕΖΗΙΚΜΝΟΡΤΥΧοανıａ＠．。․＋－‐‑‒–−",
-    "ABEKMHOPCTXaeopcyxijsdABEZHIKMNOPTYXoavia@...+------",
+    "АВЕКМНОРСТХаеорсухіјѕԁвкмнтԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧοανικρτυχıａ＠．。․＋－‐‑‒–−",
+    "ABEKMHOPCTXaeopcyxijsdbkmhtqwABEZHIKMNOPTYXoavikptuxia@...+------",
 ) | {0xFF10 + i: str(i) for i in range(10)} | {0x0660 + i: str(i) for i in range(10)} | {0xFF21 + i: chr(65 + i) for i in range(26)} | {0xFF41 + i: chr(97 + i) for i in range(26)}
 LOOK_ALIKE = re.compile("[" + "".join(map(re.escape, map(chr, GLYPHS))) + "​‌‍⁠﻿­]")
 INVISIBLE = re.compile("[​‌‍⁠﻿­]+")
@@ -35,13 +35,14 @@ DIGIT_WORDS = {w: str(i) for i, w in enumerate("zero one two three four five six
 SPELLED = "(?:" + "|".join(DIGIT_WORDS) + ")"
 SPELLED_RUN = re.compile(rf"(?:\bplus[ -]+)?\b(?:{SPELLED}|[0-9]+)(?:[ .-]+(?:{SPELLED}|[0-9]+)){{3,}}\b", re.I)
 SPELLED_WORD = re.compile(rf"plus[ -]+|{SPELLED}", re.I)
-AT = r"(?: *[(\[{] *(?:at|arroba) *[)\]}] *| *@ *)"
-DOT = r"(?: *[(\[{] *(?:dot|punto|punkt|point) *[)\]}] *| +(?:dot|punto|punkt|point) +)"
-HOST = r"[A-Za-z0-9-]+"
-#: A bare "at" is only a disguise if a spelled "dot" follows.
-ADDRESS = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]++(?:(?:\.|{DOT})[A-Za-z0-9_%+-]++)*+(?:{AT}{HOST}(?:(?:\.|{DOT}){HOST})+| +(?:at|arroba) +{HOST}(?:{DOT}{HOST})+)", re.I)
+#: Signs begin at the first of several spaces, so that no run of spaces is read twice.
+BRACKETED_AT = r"[(\[{] *+(?:at|arroba) *+[)\]}]"
+DOT = r"(?<! )(?: *+[(\[{] *+(?:dot|punto|punkt|point) *+[)\]}] *+| ++(?:dot|punto|punkt|point) ++)"
+SIGN = re.compile(rf"(?P<dot>{DOT})|(?<! )(?P<bare> ++(?:at|arroba) ++)|(?<! ) *+(?:{BRACKETED_AT}|@) *+", re.I)
+IN_BRACKETS = re.compile(BRACKETED_AT)
 SPELLED_IP = re.compile(rf"(?<![0-9])[0-9]{{1,3}}(?:(?:\.|{DOT})[0-9]{{1,3}}){{3}}(?![0-9])", re.I)
-SIGN = re.compile(rf"(?P<dot>{DOT})|{AT}| +(?:at|arroba) +", re.I)
+LOCAL_NAME = re.compile(r"[A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)*")
+HOST_NAME = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*")
 
 
 def luhn(digits: str) -> bool:
@@ -73,6 +74,40 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def has_signs(text: str) -> bool:
+    """Whether a text in lower case can have a spelled "dot" or a disguised "at" before a plain one."""
+    return any(x in text for x in ("dot", "punto", "punkt", "point", " @", "@ ")) or IN_BRACKETS.search(text) is not None
+
+
+def spelled_addresses(text: str) -> list[tuple[int, int, str]]:
+    """(start, end, sign) of the "at" and "dot" signs that stand in addresses.
+
+    From each "at" sign, names and "dot" signs are followed to both sides, up to the next "at" sign. A bare "at" is only a
+    disguise if a spelled "dot" follows the first name.
+    """
+    signs, edits = list(SIGN.finditer(text)), []
+    dots = [m["dot"] is not None for m in signs]
+    for i in (i for i, dot in enumerate(dots) if not dot):
+        last, at = i, signs[i].end()
+        host = HOST_NAME.match(text, at)
+        spelled = bool(host) and last + 1 < len(signs) and dots[last + 1] and host.end() == signs[last + 1].start()
+        if not host or not spelled and (signs[i]["bare"] or "." not in host[0]):
+            continue
+        start = signs[i].start()
+        if start == (signs[i - 1].end() if i else 0) or text[start - 1] not in LOCAL:
+            continue
+        while host and last + 1 < len(signs) and dots[last + 1] and host.end() == signs[last + 1].start() and HOST_NAME.match(text, signs[last + 1].end()):
+            last += 1
+            host = HOST_NAME.match(text, signs[last].end())
+        first = i
+        while first and dots[first - 1] and LOCAL_NAME.fullmatch(text, signs[first - 1].end(), signs[first].start()):
+            if text[signs[first - 1].start() - 1 : signs[first - 1].start()] not in LOCAL:
+                break
+            first -= 1
+        edits += [(*signs[k].span(), "." if dots[k] else "@") for k in range(first, last + 1)]
+    return edits
+
+
 class Aligned:
     """A rewritten text; start[i] and end[i] bound the source characters of its i-th character."""
 
@@ -91,12 +126,11 @@ class Aligned:
 
 
 def disguised(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int, str]]:
-    """(start, kind, end, plain form) of identifiers that only show after rewriting and touch none of ``base``."""
-    low = text.lower()
+    """(start, kind, end, plain form) of identifiers that only show after rewriting and cut through none of ``base``."""
     odd = not text.isascii() and LOOK_ALIKE.search(text)
-    signs = any(x in low for x in ("dot", "punto", "punkt", "point", "(at", "[at", "{at", "( at", "[ at", "arroba", " @", "@ "))
+    low = text.lower()
     spelled = any(w in low for w in DIGIT_WORDS) and SPELLED_RUN.search(text)
-    if not (odd or signs or spelled):
+    if not (odd or spelled or has_signs(low)):
         return []
     a = Aligned(text.translate(GLYPHS) if odd else text)
     if odd:
@@ -105,17 +139,20 @@ def disguised(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, in
     for run in SPELLED_RUN.finditer(a.text):
         edits += [(m.start(), m.end(), DIGIT_WORDS.get(m[0].lower(), "+")) for m in SPELLED_WORD.finditer(a.text, *run.span())]
     a.rewrite(edits)
-    for pattern in (ADDRESS, SPELLED_IP) if signs else ():
-        edits = []
-        for run in pattern.finditer(a.text):
-            edits += [(m.start(), m.end(), "." if m["dot"] else "@") for m in SIGN.finditer(a.text, *run.span())]
-        a.rewrite(edits)
-    found, taken = [], sorted((s, e) for s, _, e in base)
+    if has_signs(a.text.lower()):
+        # An "at" sign may end one address and begin the next, which have a sign in common then.
+        a.rewrite(sorted(set(spelled_addresses(a.text))))
+        a.rewrite([(*m.span(), ".") for run in SPELLED_IP.finditer(a.text) for m in SIGN.finditer(a.text, *run.span()) if m["dot"]])
+    inside = bytearray(len(text) + 1)
+    for start, _, end in base:
+        inside[start + 1 : end] = b"\1" * (end - start - 1)
+    found = []
     for start, kind, end in identifiers(a.text):
         if a.text[start - 1 : start].isalnum() or a.text[end : end + 1].isalnum():
             continue
         s, e = a.start[start], a.end[end - 1]
-        if text[s:e] != a.text[start:end] and not any(x < e and s < y for x, y in taken):
+        # A whole identifier may be disguised where only a part of it is plain, but it must not cut through a plain one.
+        if text[s:e] != a.text[start:end] and not inside[s] and not inside[e]:
             found.append((s, kind, e, a.text[start:end]))
     return found
 
