@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from functools import reduce
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,9 +47,11 @@ SENTENCE_END = r"\n|(?<=[.!?])\s+"
 
 
 def licence_paragraphs() -> list[tuple[str, str]]:
-    """(licence, paragraph) of the full texts."""
-    files = sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))
-    every = [(f.stem, p) for f in files for p in re.split(r"\n\s*\n", f.read_text("utf-8"))]
+    """(licence, paragraph) of the full texts, which come with the package, also from a zip file."""
+    files = {f.name: f.read_text("utf-8") for f in resources.files("defectlens.llm").joinpath("licence_texts").iterdir() if f.name.endswith(".txt")}
+    if not files:
+        raise FileNotFoundError("the package lacks its licence texts")
+    every = [(name.removesuffix(".txt"), p) for name in sorted(files) for p in re.split(r"\n\s*\n", files[name])]
     return [(name, p) for name, p in every if len(re.findall(r"[^\W_]+", p)) >= PARAGRAPH_WORDS]
 
 
@@ -99,9 +101,9 @@ def licence_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
     long = [w for w in long if not any(v != w and v in w for v in long)]
     whole = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(short or [r'(?!)'])})(?![\p{{L}}\p{{N}}])"
     signalled = F.exists(F.array(F.lower("text")), lambda t: reduce(lambda a, b: a | b, [*(F.contains(t, F.lit(w)) for w in long), F.rlike(t, F.lit(whole))]))
-    held = stored(docs.select("doc_id", "text").where(signalled).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"))
+    held = stored(docs.select("doc_id", "text").where(signalled).select(F.monotonically_increasing_id().alias("row"), "doc_id", F.split("text", SENTENCE_END).alias("sentences")))
 
-    words = F.flatten(F.transform(F.split("text", SENTENCE_END), lambda s, i: F.transform(words_of(s), lambda w: F.struct(i.alias("sentence"), w.alias("word")))))
+    words = F.flatten(F.transform("sentences", lambda s, i: F.transform(words_of(s), lambda w: F.struct(i.alias("sentence"), w.alias("word")))))
     pairs = held.select("row", words.alias("words")).where(F.size("words") > 1)
     pairs = pairs.select("row", F.posexplode(F.zip_with(F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words")), lambda a, b: F.struct(
         F.concat(a["word"], F.lit(" "), b["word"]).alias("pair"), a["sentence"].alias("first"), b["sentence"].alias("last")))).alias("at", "p")).select("row", "at", "p.*")
@@ -109,6 +111,8 @@ def licence_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
     one = Window.partitionBy("row", "notice")
     hits = pairs.join(F.broadcast(table), "pair").withColumn("hits", F.count(F.lit(1)).over(one)).where(F.col("hits") >= low * F.col("size"))
     hits = hits.withColumn("before", F.lag("at", 1, -1).over(Window.partitionBy("row", "notice", "pair").orderBy("at")))
+    # A text that repeats a few pairs of a notice doesn't hold it.
+    hits = hits.withColumn("different", F.count_if(F.col("before") < 0).over(one)).where(F.col("different") >= low * F.col("size"))
     # Of each shared pair, those that follow within the longest stretch that can be near enough.
     ahead = F.expr(f"collect_list(struct(at, last, before)) over (partition by row, notice order by at / size range between current row and {high}D following)")
     starts = hits.withColumn("ahead", ahead).where(F.size("ahead") >= low * F.col("size"))
@@ -122,11 +126,43 @@ def licence_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
     none = F.struct(F.lit(0.0).alias("dice"), F.lit(0).alias("shared"), F.lit(0).alias("end"), F.lit(0).alias("last"))
     best = F.aggregate("ahead", F.struct(F.lit(0).alias("shared"), F.lit(0).alias("repeated"), none.alias("best")), extended, lambda a: a["best"])
     near = starts.select("row", "at", "first", "licence", best.alias("best")).where(F.col("best.dice") >= least)
-    near = near.groupBy("row").agg(F.array_sort(F.collect_list(F.struct((-F.col("best.shared")).alias("shared"), (-F.col("best.dice")).alias("dice"), "licence", "at", "best.end", "first", "best.last"))).alias("near"))
-    apart = F.aggregate("near", F.slice("near", 1, 0), lambda kept, x: F.when(F.exists(kept, lambda k: (k["at"] <= x["end"] + 1) & (x["at"] <= k["end"] + 1)), kept).otherwise(F.concat(kept, F.array(x))))
-    found = near.select("row", F.explode(apart).alias("n")).join(held, "row")
-    touched = F.slice(F.split("text", SENTENCE_END), F.col("n.first") + 1, F.col("n.last") - F.col("n.first") + 1)
-    return found.select("doc_id", F.col("n.first").alias("sentence_no"), "n.licence", (-F.col("n.dice")).alias("dice"), F.array_join(touched, " ").alias("sentence"))
+    near = near.select("row", "at", "best.end", F.struct((-F.col("best.shared")).alias("shared"), (-F.col("best.dice")).alias("dice"), "licence", "at").alias("rank"), "first", "best.last")
+    kept = settled_overlaps(stored(near)).groupBy("row").agg(F.collect_list(F.struct("first", "last", "rank")).alias("kept"))
+    # The sentences are taken out before the rows multiply, so a long text isn't copied for each of its notices.
+    notice = F.transform("kept", lambda n: F.struct(
+        n["first"].alias("sentence_no"), n["rank"]["licence"].alias("licence"), (-n["rank"]["dice"]).alias("dice"),
+        F.array_join(F.transform(F.sequence(n["first"], n["last"]), lambda i: F.get("sentences", i)), " ").alias("sentence")))
+    return kept.join(held, "row").select("doc_id", F.inline(notice))
+
+
+def settled_overlaps(near: DataFrame) -> DataFrame:
+    """The stretches of ``near`` (row, at, end, rank and others) that stay where some overlap: those of the least rank.
+
+    Each pass goes through a text once and keeps the best stretch of each chain of neighbours that overlap. What
+    overlaps none of these goes into the next pass.
+    """
+    done, columns = None, near.columns
+    stretch = F.struct("at", "rank", *(c for c in columns if c not in ("row", "at", "rank")))
+
+    def step(state, x):
+        last = state["last"]
+        clear = last.isNull() | (last["end"] + 1 < x["at"])
+        before = F.when(clear & last.isNotNull(), F.concat(state["before"], F.array(last))).otherwise(state["before"])
+        return F.struct(before.alias("before"), F.when(clear | (x["rank"] < last["rank"]), x).otherwise(last).alias("last"))
+
+    while not near.isEmpty():
+        texts = near.groupBy("row").agg(F.array_sort(F.collect_list(stretch)).alias("all"))
+        none = F.struct(F.slice("all", 1, 0).alias("before"), F.get("all", F.lit(-1)).alias("last"))
+        best = stored(texts.select("row", F.inline(F.aggregate("all", none, step, lambda s: F.concat(s["before"], F.array(s["last"]))))))
+        done = best if done is None else done.unionByName(best)
+        # The kept ones don't overlap, so the nearest on either side tell.
+        both = near.withColumn("_kept", F.lit(False)).unionByName(best.withColumn("_kept", F.lit(True)))
+        text, so_far = Window.partitionBy("row"), (Window.unboundedPreceding, 0)
+        before = F.max(F.when(F.col("_kept"), F.col("end"))).over(text.orderBy("at").rangeBetween(*so_far))
+        after = F.min(F.when(F.col("_kept"), F.col("at"))).over(text.orderBy(F.desc("at")).rangeBetween(*so_far))
+        both = both.withColumn("_before", before).withColumn("_after", after).where("not _kept and coalesce(_before + 1 < at, true) and coalesce(end + 1 < _after, true)")
+        near = stored(both.select(*columns))
+    return near if done is None else done.select(*columns)
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,8 +5,12 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import subprocess
+import sys
 import tempfile
 import textwrap
+import time
+import zipfile
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -280,3 +284,46 @@ def test_leaks_without_an_id_are_dropped(spark):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     docs = spark.createDataFrame([(None, item), (None, other), (None, None), (1, item), (2, other)], "doc_id long, text string")
     assert {tuple(r) for r in corpus_pipeline.drop_leaks(spark, docs, folder).collect()} == {(None, other), (None, None), (2, other)}
+
+
+def test_long_repetitive_texts_end(spark):
+    """A text of a megabyte takes seconds, whatever it repeats. The texts are made up."""
+    texts = ["a dot " * 170_000, "a at " * 200_000, " " * 1_000_000 + "x", "jane (at) " * 100_000, "a dot b at " * 90_000, "plus one two " * 80_000]
+    began = time.monotonic()
+    for text in texts:
+        personal_data.disguised(text, personal_data.identifiers(text))
+    assert time.monotonic() - began < 60
+    notice = "Released under the MIT License. Some other words follow it here. "
+    rows = [(1, notice * 500), (2, "Released under the MIT License. " * 1000)]
+    got = licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).groupBy("doc_id", "licence").count().collect()
+    assert sorted(map(tuple, got)) == [(1, "MIT", 500), (2, "MIT", 1000)]
+
+
+def test_equal_hashes_without_a_common_run_end(monkeypatch):
+    """Sums of words that come in another order are equal here, so that every search meets false matches."""
+    monkeypatch.setattr(decontamination, "BASE", 1)
+    item, doc = (np.array(words, np.uint64) for words in ([1, 2, 3, 4, 5, 6, 9, 9], [6, 5, 4, 3, 2, 1, 9, 9]))
+    assert decontamination.tiles(item, doc, 2) == [(6, 6, 2)]
+
+
+def test_disguises_are_found_whatever_else_the_text_holds():
+    """Made-up addresses."""
+    cases = {
+        "jane { at } example.com": "jane@example.com", "jane at mail dot example dot com, or at home": "jane@mail.example.com", "a.b [at] c (dot) org": "a.b@c.org",
+        "jane dot doe at example dot com": "jane.doe@example.com", "jаne@example.com": "jane@example.com", "ктм@example.com": "ktm@example.com",
+        "meet at noon. dot": None, "look at example.com": None,
+    }
+    for text, want in cases.items():
+        found = [value for *_, value in personal_data.disguised(text, personal_data.identifiers(text))]
+        assert found == ([want] if want else []), text
+
+
+def test_licence_texts_come_with_a_zipped_package(tmp_path):
+    root = Path(licences.__file__).parents[2]
+    with zipfile.ZipFile(tmp_path / "package.zip", "w") as z:
+        for f in (root / "defectlens").rglob("*"):
+            if f.suffix in (".py", ".txt"):
+                z.write(f, f.relative_to(root))
+    code = "from defectlens.llm import licences as l; print(l.__file__, len(l.licence_paragraphs()))"
+    out = subprocess.run([sys.executable, "-c", code], env={**os.environ, "PYTHONPATH": str(tmp_path / "package.zip")}, cwd=tmp_path, capture_output=True, text=True, check=True).stdout.split()
+    assert "package.zip" in out[0] and int(out[1]) == len(licences.licence_paragraphs()) > 400
