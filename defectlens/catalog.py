@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from defectlens.operators import change, flow, maps, periods, quality, ranking, screening
-from defectlens.operators import analytics, commonality, exposure, prediction, similar_requests
+from defectlens.operators import analytics, commonality, exposure, prediction, scratches, similar_requests
 from defectlens.plans import backfill, jobs
 from defectlens.session import output_dir
 from defectlens.sources import Tables
@@ -381,6 +381,11 @@ def unit_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.run_unit_combinations(spark, Tables(spark, tables_dir).history(), _out(spark, "unit_combinations", tables_dir))
 
 
+def glass_scratches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scratches on single glasses, at any angle."""
+    return scratches.glass_scratches(Tables(spark, tables_dir).points())
+
+
 def similar_past_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each drill request, the five earlier ones with the most similar defect maps."""
     t = Tables(spark, tables_dir)

@@ -248,6 +248,8 @@ def equipment_status_dpu(history: DataFrame, equipment: DataFrame) -> DataFrame:
     per_glass = h.groupBy("machine_id", "code", "glass_id").agg(
         F.avg(nan_to_null("defect_qty")).alias("q"), F.min("ts").alias("t0")
     )
+    # A glass counts by its first time at the unit, whatever was inspected then.
+    per_glass = per_glass.withColumn("t0", F.min("t0").over(Window.partitionBy("machine_id", "glass_id")))
     eq = equipment.select("machine_id", "status", "status_since")
     j = per_glass.join(eq, on="machine_id", how="inner")
     period = F.when(F.col("t0") < F.col("status_since"), F.lit("BEFORE")).otherwise(F.lit("SINCE"))

@@ -76,7 +76,7 @@ def rollup_week_shifts(rollup: DataFrame, pk_threshold: float = 0.05, threshold:
     """Week-to-week DPU shifts in the upstream weekly summary, identical copies counted once."""
     r = rollup.where((F.col("window_frame") == "WEEK") & F.col("period").isNotNull()).distinct()
     k = ["factory", "product", "process_desc", "code"]
-    g = r.groupBy(*k, "period").agg(F.sum("defect_qty").alias("DEFECTS"), F.sum("glass_count").alias("GLASSES"))
+    g = r.groupBy(*k, "period").agg(F.coalesce(F.sum("defect_qty"), F.lit(0.0)).alias("DEFECTS"), F.sum("glass_count").alias("GLASSES"))
     g = g.where(F.col("GLASSES") != 0).withColumn("DPU", F.col("DEFECTS") / F.col("GLASSES"))
     w = Window.partitionBy(*k).orderBy("period")
     s = g.select(
