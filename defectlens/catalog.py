@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from defectlens.operators import change, flow, maps, periods, quality, ranking, screening
-from defectlens.operators import analytics, commonality, exposure, prediction, scratches, similar_requests
+from defectlens.operators import analytics, commonality, drift, exposure, intervals, prediction, repeaters, scratches, similar_requests
 from defectlens.plans import backfill, jobs
 from defectlens.session import output_dir
 from defectlens.sources import Tables
@@ -89,6 +89,11 @@ def unit_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
     return screening.unit_zscore(Tables(spark, tables_dir).history())
 
 
+def finding_gap_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How large the excess of each line and unit finding surely is."""
+    return intervals.finding_gap_intervals(Tables(spark, tables_dir).history())
+
+
 def daily_unit_dpu(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily DPU per unit and code on well-sampled days."""
     return screening.daily_unit_dpu(Tables(spark, tables_dir).history())
@@ -296,6 +301,17 @@ def shift_map_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maps.shift_map_comparison(weekly_change_explanation(spark, tables_dir), t.history(), t.points())
 
 
+def repeater_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places where defects recur on many glasses, and the line or unit these glasses have in common."""
+    t = Tables(spark, tables_dir)
+    return repeaters.repeater_sources(t.history(), t.points())
+
+
+def unit_drift_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units whose defects slowly drift away from the rest of their process."""
+    return drift.unit_drift_episodes(Tables(spark, tables_dir).history())
+
+
 def per_glass_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pattern of each glass's own map per code."""
     return maps.per_glass_patterns(Tables(spark, tables_dir).points())

@@ -206,39 +206,49 @@ def _line_glasses(wbase: DataFrame, scope: list[str]) -> DataFrame:
     )
 
 
+def _gaps(glasses: DataFrame, baseline: list[str], group: list[str], min_count: int, min_gap: float) -> DataFrame:
+    """Groups of glasses whose mean quantity ``m`` exceeds the mean ``b`` of their baseline by ``min_gap`` or more."""
+    grp = glasses.groupBy(*baseline, *group).agg(F.avg("q").alias("m"), F.count("q").alias("n"))
+    base = glasses.groupBy(*baseline).agg(F.avg("q").alias("b"), F.stddev_samp("q").alias("s"))
+    j = _join_baseline(grp.where(F.col("n") >= min_count), base, baseline)
+    j = j.withColumn("z", (F.col("m") - F.col("b")) / zero_to_epsilon(F.col("s")))
+    return j.where((F.col("m") - F.col("b")) >= min_gap)
+
+
 # ---------------------------------------------------------------- L01
 
+LINE_BASELINE, LINE_GROUP = ["WINDOW", "model", "process", "code"], ["line"]
 
-def _line_zscore(glasses: DataFrame, scope: list[str], min_count=30, min_gap=0.5) -> DataFrame:
-    k = [*scope, "WINDOW", "model", "process", "code"]
-    g = glasses.where(F.col("q").isNotNull())
-    grp = g.groupBy(*k, "line").agg(F.avg("q").alias("m"), F.count("q").alias("n"))
-    base = g.groupBy(*k).agg(F.avg("q").alias("b"), F.stddev_samp("q").alias("s"))
-    j = _join_baseline(grp.where(F.col("n") >= min_count), base, k)
-    j = j.withColumn("z", (F.col("m") - F.col("b")) / zero_to_epsilon(F.col("s")))
-    j = j.where((F.col("m") - F.col("b")) >= min_gap)
+
+def _line_gaps(glasses: DataFrame, scope: list[str], min_count=30, min_gap=0.5) -> DataFrame:
+    return _gaps(glasses.where(F.col("q").isNotNull()), [*scope, *LINE_BASELINE], LINE_GROUP, min_count, min_gap)
+
+
+def _line_zscore(glasses: DataFrame, scope: list[str]) -> DataFrame:
     return _finding(
-        j, scope, "LINE", "L01", F.col("line"), F.col("n"), F.col("z"), _level(F.col("z"), 2, 1),
+        _line_gaps(glasses, scope), scope, "LINE", "L01", F.col("line"), F.col("n"), F.col("z"), _level(F.col("z"), 2, 1),
         F.concat(F.lit("Line DPU "), fmt2("m"), F.lit(" (Global "), fmt2("b"), F.lit(")")),
     )
 
 
 # ---------------------------------------------------------------- L02
 
+UNIT_BASELINE, UNIT_GROUP = ["WINDOW", "model", "process", "line", "machine", "code"], ["machine_no", "machine_id"]
 
-def _unit_zscore(wbase: DataFrame, scope: list[str], min_count=30, min_gap=1.0) -> DataFrame:
-    rows = wbase.where(F.col("_unit_rows"))
-    unit = [*scope, "WINDOW", "model", "process", "line", "machine", "machine_no", "machine_id", "code"]
-    g = _per_glass(rows, [*unit, "glass_id"]).where(F.col("q").isNotNull())
-    k = [*scope, "WINDOW", "model", "process", "line", "machine", "code"]
-    grp = g.groupBy(*unit).agg(F.avg("q").alias("m"), F.count("q").alias("n"))
-    base = g.groupBy(*k).agg(F.avg("q").alias("b"), F.stddev_samp("q").alias("s"))
-    j = _join_baseline(grp.where(F.col("n") >= min_count), base, k)
-    j = j.withColumn("z", (F.col("m") - F.col("b")) / zero_to_epsilon(F.col("s")))
-    j = j.where((F.col("m") - F.col("b")) >= min_gap)
+
+def _unit_glasses(wbase: DataFrame, scope: list[str]) -> DataFrame:
+    """Mean quantity per window, unit and glass, where there is one."""
+    return _per_glass(wbase.where(F.col("_unit_rows")), [*scope, *UNIT_BASELINE, *UNIT_GROUP, "glass_id"]).where(F.col("q").isNotNull())
+
+
+def _unit_gaps(glasses: DataFrame, scope: list[str], min_count=30, min_gap=1.0) -> DataFrame:
+    return _gaps(glasses, [*scope, *UNIT_BASELINE], UNIT_GROUP, min_count, min_gap)
+
+
+def _unit_zscore(wbase: DataFrame, scope: list[str]) -> DataFrame:
     return _finding(
-        j, scope, "MACHINE", "L02", F.col("machine_id"), F.col("n"), F.col("z"), _level(F.col("z"), 2, 1),
-        F.concat(F.lit("Unit DPU "), fmt2("m"), F.lit(" (Local "), fmt2("b"), F.lit(")")),
+        _unit_gaps(_unit_glasses(wbase, scope), scope), scope, "MACHINE", "L02", F.col("machine_id"), F.col("n"), F.col("z"),
+        _level(F.col("z"), 2, 1), F.concat(F.lit("Unit DPU "), fmt2("m"), F.lit(" (Local "), fmt2("b"), F.lit(")")),
     )
 
 
