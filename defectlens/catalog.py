@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from defectlens.operators import change, flow, maps, periods, quality, ranking, screening
-from defectlens.operators import analytics, commonality, drift, exposure, intervals, prediction, repeaters, scratches, similar_requests
+from defectlens.operators import analytics, commonality, drift, exposure, finding_groups as grouping, intervals, prediction, repeaters, scratches, similar_requests
 from defectlens.plans import backfill, jobs
 from defectlens.session import output_dir
 from defectlens.sources import Tables
@@ -145,6 +145,11 @@ def screening_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.run_screening(spark, t.history(), _out(spark, "screening_findings", tables_dir))
 
 
+def finding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Findings with the group of those that describe the same trouble."""
+    return grouping.finding_groups(screening_findings(spark, tables_dir), Tables(spark, tables_dir).history())
+
+
 def screening_backfill_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The screening as of every Sunday; writes findings partitioned by as-of date."""
     t = Tables(spark, tables_dir)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from defectlens.functions import iso_week
+from defectlens.operators.chains import smallest_reachable
 from defectlens.operators.maps import distinct_points
 from defectlens.session import checkpoint_dir
 
@@ -112,17 +113,9 @@ def _chains(t: pa.Table) -> pa.Table:
     """A number for each square; squares that are linked by any chain share it."""
     links = np.column_stack([t[c].to_numpy() for c in ("cx", "cy", "nx", "ny")])
     cells, at = np.unique(links.reshape(-1, 2), axis=0, return_inverse=True)
-    ends, number = at.reshape(-1, 2), np.arange(len(cells))
-    while True:
-        least = number.copy()
-        np.minimum.at(least, ends[:, 0], number[ends[:, 1]])
-        np.minimum.at(least, ends[:, 1], number[ends[:, 0]])
-        least = least[least]
-        if (least == number).all():
-            break
-        number = least
+    number = smallest_reachable(at.reshape(-1, 2), len(cells))
     keys = [pa.array([t[k][0].as_py()] * len(cells), pa.string()) for k in KEY]
-    return pa.table([*keys, pa.array(cells[:, 0]), pa.array(cells[:, 1]), pa.array(number.astype(np.int64))], [*KEY, "cx", "cy", "repeater"])
+    return pa.table([*keys, pa.array(cells[:, 0]), pa.array(cells[:, 1]), pa.array(number)], [*KEY, "cx", "cy", "repeater"])
 
 
 def _kept(table: DataFrame) -> DataFrame:
