@@ -469,6 +469,11 @@ def noread_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.noread_share(Tables(spark, tables_dir).history())
 
 
+def noread_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History with the glasses that unread rows belong to; writes the repaired table."""
+    return jobs.run_noread_recovery(spark, Tables(spark, tables_dir).history(), _out(spark, "noread_recovery", tables_dir))
+
+
 def map_history_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History quantities against mapped points per glass and code."""
     t = Tables(spark, tables_dir)

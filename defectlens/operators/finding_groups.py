@@ -67,12 +67,13 @@ def finding_groups(findings: DataFrame, history: DataFrame, anchor: dt.datetime
     out = targets.join(sizes, [*PART, "target"], "left").join(groups, [*PART, "target"], "left").join(together, [*PART, "group"], "left")
     out = out.fillna(0, ["GLASSES", "GROUP_GLASSES"]).withColumn("group", F.coalesce("group", F.to_json("finding")))
 
-    # Numbers run on from one model and code to the next. Only their counts, a row for each, are compared across them.
+    # Numbers run on from one model and code to the next. Only their counts are gathered in one place.
     cases = out.groupBy(*PART, "group").agg(F.min("finding").alias("first"), F.count(F.lit(1)).alias("GROUP_FINDINGS"))
     number = F.row_number().over(Window.partitionBy(*PART).orderBy("first"))
-    counts = cases.groupBy(*PART).agg(F.count(F.lit(1)).alias("cases"))
-    earlier = counts.select(F.struct(*PART).alias("other"), F.col("cases").alias("before"))
-    before = counts.join(earlier, F.col("other") < F.struct(*PART), "left").groupBy(*PART).agg(F.coalesce(F.sum("before"), F.lit(0)).alias("before"))
+    counts = cases.groupBy(*PART).agg(F.count(F.lit(1)).alias("cases")).agg(F.array_sort(F.collect_list(F.struct(*PART, "cases"))).alias("all"))
+    before = counts.select(F.inline(F.transform("all", lambda c, i: F.struct(
+        c["MODEL"].alias("MODEL"), c["CODE"].alias("CODE"),
+        F.aggregate(F.slice("all", 1, i), F.lit(0).cast("long"), lambda total, other: total + other["cases"]).alias("before")))))
     cases = cases.withColumn("number", number).join(before, PART).withColumn("GROUP_NO", F.col("number") + F.col("before"))
     return out.join(cases.select(*PART, "group", "GROUP_NO", "GROUP_FINDINGS"), [*PART, "group"]).select(
         "LOGIC", "WINDOW", "MODEL", "PROCESS", "LINE", "MACHINE_ID", "CODE", "LEVEL", "GLASSES", "GROUP_NO", "GROUP_FINDINGS", "GROUP_GLASSES")

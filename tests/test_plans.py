@@ -20,7 +20,7 @@ WRITERS = {
     "weekly_change_explanation", "findings_to_map_drilldown", "history_load", "history_merge",
     "history_validation", "points_validation", "history_partitioned_write", "history_stream_ingest",
     "upload_stream_validation", "stream_daily_unit_dpu", "stream_screening_findings", "stream_point_zone_counts",
-    "stream_shift_alerts",
+    "stream_shift_alerts", "noread_recovery",
 }
 PANDAS_GROUPS = {"cell_cluster_components", "point_density_clusters", "unit_effect_model", "defect_risk_prediction"}
 
