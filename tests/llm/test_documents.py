@@ -17,12 +17,14 @@ from itertools import combinations
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from defectlens.llm import decontamination, language_model, licences, mixing, near_duplicates, personal_data, quality, repeated_passages, sharding, token_files
-from defectlens.llm.common import word_count
+from defectlens.llm.common import stored, word_count
 from defectlens.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, kept string, shard string"
@@ -246,6 +248,17 @@ def test_model_is_normalised_and_beats_single_words_on_held_out_text(spark):
     assert chance.sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_packs_are_read_in_small_groups(spark):
+    def packs(batches):
+        for _ in range(4):
+            yield pa.RecordBatch.from_pydict({"codes": [os.urandom(20 << 20)]})
+
+    packs = stored(spark.range(1, numPartitions=1).mapInArrow(packs, "codes binary"), **language_model.SMALL_GROUPS)
+    groups = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in packs.inputFiles()]
+    rows = [g.row_group(i).num_rows for g in groups for i in range(g.num_row_groups)]
+    assert sum(rows) == 4 and max(rows) <= 2
+
+
 def test_repeat_words_equal_plain_count():
     rng = random.Random(5)
     for _ in range(300):
