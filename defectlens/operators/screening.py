@@ -9,19 +9,18 @@ Five detectors score groups of glasses inside each trailing window:
 * L05 ``slot_correlation``: correlation of cassette slot number with defects.
 
 Plan shape. Defect quantities repeat on every machine row of a glass, so every
-statistic first collapses to one value per glass. All detectors except L03
-roll up from one shared aggregate, the *glass base*: sum and count of the
-non-null quantity (plus the earliest time) per window bucket, unit and glass.
-It is one hash aggregate with map-side partial aggregation, so a hot key (such
-as the scanner's no-read glass id, which can hold a large share of all rows)
-collapses inside each map task before the shuffle. Every detector reads the
-same base, so Spark computes its exchange once and reuses it: the base keeps
-each detector's row selection as an aggregated flag and its statistics in one
-struct column, so neither pushed-down filters nor column pruning make the
-detectors' copies of it differ. Windows are
-nested, so a bucket-``b`` row is exploded into windows ``b..5`` only after that
-aggregation. The group statistics (line, unit, pair) are a second, small
-aggregate joined to an equally small baseline aggregate.
+statistic first collapses to one value per glass. Rows are shuffled once, by
+line, code and glass, into more tasks the more rows there are. Everything per
+glass then stays inside its task: windows multiply rows only there, never in a
+shuffle, and a task's memory doesn't grow with the history. The scanner's
+no-read glass id, which can hold a large share of all rows, is spread over
+lines and codes. All detectors except L03 start from one aggregate, the *glass
+base*: sum and count of the non-null quantity (plus the earliest time) per
+bucket or day, unit and glass. It keeps each detector's row selection as an
+aggregated flag and its statistics in one struct column, so neither pushed-down
+filters nor column pruning make the detectors' copies differ, and Spark reuses
+the one shuffle. Only the small statistics of groups (line, unit, pair) leave
+the tasks; those of the baseline are added up from them.
 
 Window assignment is pluggable: a *slicer* adds the scope columns and the
 ``_bucket`` index. The plain screening uses one anchor and literal bounds
@@ -39,6 +38,7 @@ from pyspark.sql import functions as F
 
 from defectlens import schemas
 from defectlens.functions import fmt2, is_plain_number, nan_to_null, round_half_even, zero_to_epsilon
+from defectlens.functions.tasks import dealt
 from defectlens.operators.periods import WINDOWS, _ts_lit, explode_windows, resolve_anchor, window_bucket, window_start
 
 CST = "CST_SLOT"
@@ -55,13 +55,19 @@ class AnchorSlicer:
     anchor: dt.datetime
     windows: dict[str, int] = field(default_factory=lambda: dict(WINDOWS))
     scope: list[str] = field(default_factory=list)
+    step: str = "_bucket"
+    copies: int = 1
 
     def prefilter(self, df: DataFrame, ts: str = "ts") -> DataFrame:
         return df.where(F.col(ts) >= _ts_lit(window_start(self.anchor, max(self.windows.values()))))
 
-    def assign(self, df: DataFrame, ts: str = "ts") -> DataFrame:
+    def with_step(self, df: DataFrame, ts: str = "ts") -> DataFrame:
+        """Adds what rows of a glass are told apart by: here the bucket."""
         return df.withColumn("_bucket", window_bucket(F.col(ts), self.anchor, self.windows))
 
+    def assign(self, df: DataFrame) -> DataFrame:
+        return df
+
     def assign_day(self, df: DataFrame, day: str = "DAY") -> DataFrame:
         cut = df.where(F.col(day) >= F.lit(window_start(self.anchor, max(self.windows.values())).date()))
         return cut.withColumn("_bucket", window_bucket(F.col(day).cast("timestamp_ntz"), self.anchor, self.windows))
@@ -81,6 +87,9 @@ class CalendarSlicer:
     windows: dict[str, int] = field(default_factory=lambda: dict(WINDOWS))
     first_day: dt.date | None = None
     last_day: dt.date | None = None
+    step: str = "_day"
+    #: Scope values that a row takes part in, about.
+    copies: int = 5
 
     def prefilter(self, df: DataFrame, ts: str = "ts") -> DataFrame:
         """Rows with a time; inside the calendar's days when they are given (literal bounds, pushed to the scan)."""
@@ -92,10 +101,11 @@ class CalendarSlicer:
             cond = cond & (F.col(ts) < _ts_lit(end))
         return df.where(cond)
 
-    def assign(self, df: DataFrame, ts: str = "ts") -> DataFrame:
-        return df.withColumn("_day", F.to_date(ts)).join(
-            F.broadcast(self.calendar.withColumnRenamed("DAY", "_day")), on="_day", how="inner"
-        ).drop("_day")
+    def with_step(self, df: DataFrame, ts: str = "ts") -> DataFrame:
+        return df.withColumn("_day", F.to_date(ts))
+
+    def assign(self, df: DataFrame) -> DataFrame:
+        return self.assign_day(df, "_day").drop("_day")
 
     def assign_day(self, df: DataFrame, day: str = "DAY") -> DataFrame:
         return df.join(F.broadcast(self.calendar.withColumnRenamed("DAY", day)), on=day, how="inner")
@@ -104,17 +114,9 @@ class CalendarSlicer:
 # ---------------------------------------------------------------- shared pieces
 
 
-def _join_baseline(groups: DataFrame, baseline: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join of group statistics to their baseline on ``keys``, with null-safe equality.
-
-    The keys are never null here, so the result is that of a plain equi-join;
-    null-safe equality only keeps Catalyst from inferring ``IS NOT NULL``
-    filters on the keys and pushing them into the scan, which would make the
-    detectors' scans differ and stop them from sharing one.
-    """
-    b = baseline.select(*[F.col(k).alias(f"_b_{k}") for k in keys], *[c for c in baseline.columns if c not in keys])
-    cond = [groups[k].eqNullSafe(b[f"_b_{k}"]) for k in keys]
-    return groups.join(b, on=cond, how="left").drop(*[f"_b_{k}" for k in keys])
+def by_glass(rows: DataFrame, copies: int = 1) -> DataFrame:
+    """``rows`` dealt by line, code and glass, so that aggregates of glasses need no further shuffle."""
+    return dealt(rows, "process", "line", "code", "glass_id", copies=copies)
 
 
 def _level(score, high: float, med: float):
@@ -141,7 +143,7 @@ def _finding(df: DataFrame, scope: list[str], type_: str, logic: str, machine_id
 
 
 def glass_base(history: DataFrame, slicer) -> DataFrame:
-    """Sum and count of non-null quantities per scope, bucket, unit and glass.
+    """Sum and count of non-null quantities per unit, glass and bucket, for each scope.
 
     Rows with a null line take part in no detector and are dropped here.
     ``tmin`` is the earliest time of the group, used to pick a glass's VCD and
@@ -149,8 +151,8 @@ def glass_base(history: DataFrame, slicer) -> DataFrame:
     """
     h = slicer.prefilter(history.select("glass_id", "ts", "defect_qty", *UNIT_KEYS))
     h = h.where(F.col("line").isNotNull()).withColumn("q", nan_to_null("defect_qty"))
-    h = slicer.assign(h)
-    keys = [*slicer.scope, "_bucket", *UNIT_KEYS, "glass_id"]
+    h = slicer.with_step(by_glass(h, slicer.copies))
+    keys = [slicer.step, *UNIT_KEYS, "glass_id"]
     machine, number = F.col("machine"), F.col("machine_no")
 
     def rows_of(cond):
@@ -169,7 +171,7 @@ def glass_base(history: DataFrame, slicer) -> DataFrame:
             rows_of((machine == CST) & is_plain_number(number)).alias("_slot_rows"),
         ).alias("_s")
     )
-    return stats.select(*keys, "_s.*")
+    return slicer.assign(stats.select(*keys, "_s.*"))
 
 
 def _windowed(base: DataFrame, slicer) -> DataFrame:
@@ -206,13 +208,26 @@ def _line_glasses(wbase: DataFrame, scope: list[str]) -> DataFrame:
     )
 
 
+def _compared(glasses: DataFrame, baseline: list[str], group: list[str]) -> DataFrame:
+    """Groups of glasses with the mean ``m`` and number ``n`` of their quantities, and the mean ``b`` and spread ``s`` of their baseline.
+
+    The baseline is added up from its groups, so glasses are only gone through once.
+    """
+    g = glasses.groupBy(*baseline, *group).agg(
+        F.avg("q").alias("m"), F.count("q").alias("n"), F.sum("q").alias("_sum"), F.var_pop("q").alias("_var"),
+        F.min("q").alias("_lo"), F.max("q").alias("_hi"))
+    w = Window.partitionBy(*baseline)
+    g = g.withColumn("_n", F.sum("n").over(w)).withColumn("b", F.try_divide(F.sum("_sum").over(w), F.col("_n")))
+    squares = F.sum(F.col("n") * (F.col("_var") + (F.col("m") - F.col("b")) * (F.col("m") - F.col("b")))).over(w)
+    even = F.min("_lo").over(w) == F.max("_hi").over(w)  # exactly no spread, whatever sums round to
+    spread = F.when(F.col("_n") > 1, F.when(even, 0.0).otherwise(F.sqrt(squares / (F.col("_n") - 1))))
+    g = g.withColumn("s", spread).drop("_sum", "_var", "_lo", "_hi", "_n")
+    return g.withColumn("z", (F.col("m") - F.col("b")) / zero_to_epsilon(F.col("s")))
+
+
 def _gaps(glasses: DataFrame, baseline: list[str], group: list[str], min_count: int, min_gap: float) -> DataFrame:
     """Groups of glasses whose mean quantity ``m`` exceeds the mean ``b`` of their baseline by ``min_gap`` or more."""
-    grp = glasses.groupBy(*baseline, *group).agg(F.avg("q").alias("m"), F.count("q").alias("n"))
-    base = glasses.groupBy(*baseline).agg(F.avg("q").alias("b"), F.stddev_samp("q").alias("s"))
-    j = _join_baseline(grp.where(F.col("n") >= min_count), base, baseline)
-    j = j.withColumn("z", (F.col("m") - F.col("b")) / zero_to_epsilon(F.col("s")))
-    return j.where((F.col("m") - F.col("b")) >= min_gap)
+    return _compared(glasses, baseline, group).where((F.col("n") >= min_count) & ((F.col("m") - F.col("b")) >= min_gap))
 
 
 # ---------------------------------------------------------------- L01
@@ -260,7 +275,7 @@ def daily_unit_dpu(history: DataFrame, min_samples: int = 30, prefilter=None) ->
 
     A sample is one (unit, code, glass, timestamp) with the mean of its non-null
     quantities, so exact repeated rows count once. Two aggregations: samples,
-    then days. Rows of cassette slots, and rows without line, unit or time, are
+    which stay with their glass, then days. Rows of cassette slots, and rows without line, unit or time, are
     left out.
     """
     h = history.select("glass_id", "ts", "defect_qty", "model", "process", "line", "machine", "machine_id", "code")
@@ -273,7 +288,7 @@ def daily_unit_dpu(history: DataFrame, min_samples: int = 30, prefilter=None) ->
         & F.col("ts").isNotNull()
     )
     unit = ["model", "process", "line", "machine_id", "code"]
-    samples = h.groupBy(*unit, "glass_id", "ts").agg(F.avg(nan_to_null("defect_qty")).alias("v"))
+    samples = by_glass(h).groupBy(*unit, "glass_id", "ts").agg(F.avg(nan_to_null("defect_qty")).alias("v"))
     daily = samples.groupBy(*unit, F.to_date("ts").alias("DAY")).agg(
         F.count("v").alias("SAMPLES"), F.avg("v").alias("DAILY_DPU")
     )
@@ -342,15 +357,9 @@ def _daily_spike(daily: DataFrame, slicer, min_days: int = 3, min_z: float = 1.0
 
 def _pair_stats(glasses: DataFrame, scope: list[str]) -> DataFrame:
     """Pair groups with their line baseline; no gates."""
-    pht = glasses.where(F.col("_pht"))
     k = [*scope, "WINDOW", "model", "process", "line", "code"]
-    base = pht.where(F.col("q").isNotNull()).groupBy(*k).agg(
-        F.avg("q").alias("b"), F.stddev_samp("q").alias("s")
-    )
-    pairs = pht.where(F.col("VCD_NO").isNotNull() & F.col("SHP_NO").isNotNull())
-    grp = pairs.groupBy(*k, "VCD_NO", "SHP_NO").agg(F.avg("q").alias("m"), F.count("q").alias("n"))
-    j = _join_baseline(grp, base, k)
-    return j.withColumn("z", (F.col("m") - F.col("b")) / zero_to_epsilon(F.col("s")))
+    pairs = _compared(glasses.where(F.col("_pht")), k, ["VCD_NO", "SHP_NO"])
+    return pairs.where(F.col("VCD_NO").isNotNull() & F.col("SHP_NO").isNotNull())
 
 
 def _pair_zscore(glasses: DataFrame, scope: list[str], min_count=10, min_gap=0.5, min_z=0.1) -> DataFrame:

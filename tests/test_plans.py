@@ -12,6 +12,10 @@ import re
 import pytest
 
 from defectlens import catalog
+from defectlens.functions import tasks
+from defectlens.operators import screening
+from defectlens.plans import backfill
+from defectlens.sources import Tables
 
 # Queries that write tables return what they wrote, read back; their plans are checked through
 # the lazy queries they are built from.
@@ -49,3 +53,17 @@ def test_plan_stays_in_the_jvm_and_partitions_its_windows(spark, sf0001, name):
         first = spec.strip()
         assert not first.startswith("specifiedwindowframe"), f"unpartitioned window in {name}"
         assert not re.search(r" (ASC|DESC)( NULLS (FIRST|LAST))?$", first), f"unpartitioned window in {name}"
+
+
+def test_windows_multiply_no_glasses_in_a_shuffle(spark, sf0001):
+    history = Tables(spark, sf0001).history()
+    screened = [screening.screen(history), backfill.backfill_findings(history, backfill.sunday_anchors(backfill.data_days(history)))]
+    for keys in re.findall(r"Exchange hashpartitioning\((.*?)\)", "".join(map(_plan, screened))):
+        assert not ("glass_id" in keys and "WINDOW" in keys)
+
+
+def test_more_rows_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_A_TASK", 10)
+    rows = spark.range(1000)
+    assert tasks.dealt(rows, "id").rdd.getNumPartitions() == 100
+    assert tasks.dealt(rows, "id", copies=3).rdd.getNumPartitions() == 300
