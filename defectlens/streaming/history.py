@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from defectlens import schemas
 from defectlens.functions import iso_week
+from defectlens.functions.tasks import dealt
 from defectlens.operators import change, maps, screening
 from defectlens.operators.periods import WINDOWS, resolve_anchor, window_start
 from defectlens.plans import storage
@@ -94,7 +95,7 @@ class ReceivedStore:
         """
         rows = batch.select(*schemas.HISTORY_COLUMNS)
         if dedupe:
-            rows = rows.dropDuplicates()
+            rows = dealt(rows, "glass_id", "machine_id", "code", "ts").dropDuplicates()
         rows = rows.withColumn("DAY", F.to_date("ts"))
         days = [r["DAY"] for r in rows.select("DAY").distinct().collect()]
         if dedupe:
