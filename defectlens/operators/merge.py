@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from defectlens.functions import nan_to_null
+from defectlens.functions.tasks import dealt
 
 ROW_KEY = ["GLASS_ID", "PROCESS", "MACHINE_ID", "CODE", "TIMESTAMP"]
 MERGED_COLUMNS = ["GLASS_ID", "MODEL", "TIMESTAMP", "PROCESS", "LINE", "MACHINE", "MACHINE_NO", "MACHINE_ID", "CODE",
@@ -46,7 +47,7 @@ def merge_history(current: DataFrame, uploads: DataFrame) -> DataFrame:
         "DEFECT_QTY", F.lit(None).cast("string").alias("WEEK_LABEL"), F.col("UPLOADED_AT").alias("LOADED_AT"),
         F.lit(1).alias("_src"), F.col("UPLOAD_ROW_ID").alias("_uid"),
     )
-    both = cur.unionByName(up)
+    both = dealt(cur.unionByName(up), *ROW_KEY)
     w = Window.partitionBy(*ROW_KEY).orderBy(
         F.col("_src").desc(), F.col("LOADED_AT").desc_nulls_last(), F.col("_uid").desc_nulls_last(),
         F.col("DEFECT_QTY").desc_nulls_last(), F.col("LINE").asc_nulls_first(), F.col("MACHINE").asc_nulls_first(),
