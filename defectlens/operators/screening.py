@@ -56,7 +56,8 @@ class AnchorSlicer:
     windows: dict[str, int] = field(default_factory=lambda: dict(WINDOWS))
     scope: list[str] = field(default_factory=list)
     step: str = "_bucket"
-    copies: int = 1
+    #: Windows repeat rows inside a task, so it takes on fewer.
+    copies: int = 2
 
     def prefilter(self, df: DataFrame, ts: str = "ts") -> DataFrame:
         return df.where(F.col(ts) >= _ts_lit(window_start(self.anchor, max(self.windows.values()))))
