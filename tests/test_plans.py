@@ -13,7 +13,7 @@ import pytest
 
 from defectlens import catalog
 from defectlens.functions import tasks
-from defectlens.operators import screening
+from defectlens.operators import quality, screening
 from defectlens.plans import backfill
 from defectlens.sources import Tables
 
@@ -67,3 +67,14 @@ def test_more_rows_are_dealt_to_more_tasks(spark, monkeypatch):
     rows = spark.range(1000)
     assert tasks.dealt(rows, "id").rdd.getNumPartitions() == 100
     assert tasks.dealt(rows, "id", copies=3).rdd.getNumPartitions() == 300
+
+
+def test_values_of_full_columns_are_counted_in_more_tasks(spark, monkeypatch):
+    rows = spark.range(1000).selectExpr(
+        "cast(id as string) as name", "case when id < 3 then null when id < 5 then double('NaN') when id = 5 then -0D else double(id - 6) end as qty",
+        "if(id % 2 = 0, '', 'x') as flag")
+    monkeypatch.setattr(tasks, "ROWS_A_TASK", 10)
+    monkeypatch.setattr(quality, "ROWS_A_TASK", 10)
+    report = quality.history_quality_report(rows)
+    assert re.findall(r"hashpartitioning\(value#\d+, (\d+)\), REPARTITION_BY_NUM", _plan(report)) == ["100", "100"]
+    assert sorted(map(tuple, report.collect())) == [("flag", 1000, 0, 2, 500), ("name", 1000, 0, 1000, 0), ("qty", 1000, 5, 994, 0)]
