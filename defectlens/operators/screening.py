@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from defectlens import schemas
 from defectlens.functions import fmt2, is_plain_number, nan_to_null, round_half_even, zero_to_epsilon
-from defectlens.functions.tasks import dealt
+from defectlens.functions.tasks import dealt_in_order
 from defectlens.operators.periods import WINDOWS, _ts_lit, explode_windows, resolve_anchor, window_bucket, window_start
 
 CST = "CST_SLOT"
@@ -116,8 +116,8 @@ class CalendarSlicer:
 
 
 def by_glass(rows: DataFrame, copies: int = 1) -> DataFrame:
-    """``rows`` dealt by line, code and glass, so that aggregates of glasses need no further shuffle."""
-    return dealt(rows, "process", "line", "code", "glass_id", copies=copies)
+    """``rows`` dealt in the order of line, code and glass: aggregates of glasses need no further shuffle, and few tasks hold the same line."""
+    return dealt_in_order(rows, "process", "line", "code", "glass_id", copies=copies)
 
 
 def _level(score, high: float, med: float):

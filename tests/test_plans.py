@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from defectlens import catalog
 from defectlens.functions import tasks
@@ -78,3 +79,12 @@ def test_values_of_full_columns_are_counted_in_more_tasks(spark, monkeypatch):
     report = quality.history_quality_report(rows)
     assert re.findall(r"hashpartitioning\(value#\d+, (\d+)\), REPARTITION_BY_NUM", _plan(report)) == ["100", "100"]
     assert sorted(map(tuple, report.collect())) == [("flag", 1000, 0, 2, 500), ("name", 1000, 0, 1000, 0), ("qty", 1000, 5, 994, 0)]
+
+
+def test_tasks_that_share_a_line_are_few(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_A_TASK", 10)
+    rows = spark.range(1000).selectExpr("cast(id % 2 as string) as process", "cast(id % 10 as string) as line", "cast(id % 5 as string) as code", "cast(id div 2 as string) as glass_id")
+    glasses = screening.by_glass(rows).groupBy("process", "line", "code", "glass_id").agg(F.count("*").alias("n"))
+    assert _plan(glasses).count("Exchange") == 1 and glasses.agg(F.sum("n")).first()[0] == 1000
+    held = glasses.select("line", F.spark_partition_id().alias("task")).distinct().groupBy("line").count().collect()
+    assert len(held) == 10 and max(r["count"] for r in held) <= 30
