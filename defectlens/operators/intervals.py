@@ -73,8 +73,8 @@ def finding_gap_intervals(history: DataFrame, anchor: dt.datetime | None = None,
     if anchor is None:
         return history.sparkSession.createDataFrame([], SCHEMA)
     slicer = screening.AnchorSlicer(anchor)
-    wbase = screening._windowed(screening.glass_base(history, slicer), slicer)
-    lines, units = screening._line_glasses(wbase, []).where(F.col("q").isNotNull()), screening._unit_glasses(wbase, [])
+    base = screening.glass_base(history, slicer)
+    lines, units = screening._line_glasses(base, slicer).where(F.col("q").isNotNull()), screening._unit_glasses(base, slicer)
     gap = (F.col("n").alias("GLASSES"), (F.col("m") - F.col("b")).alias("GAP"))
     checkpoint_dir(history.sparkSession)
     found = _described(screening._line_gaps(lines, []), "L01", *gap).unionByName(_described(screening._unit_gaps(units, []), "L02", *gap)).checkpoint()

@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from defectlens import schemas
 from defectlens.functions import fmt2, is_plain_number, nan_to_null, round_half_even, zero_to_epsilon
 from defectlens.functions.tasks import dealt_in_order
-from defectlens.operators.periods import WINDOWS, _ts_lit, explode_windows, resolve_anchor, window_bucket, window_start
+from defectlens.operators.periods import WINDOWS, _ts_lit, explode_windows, resolve_anchor, window_bucket, window_labels, window_start
 
 CST = "CST_SLOT"
 UNIT_KEYS = ["model", "process", "line", "machine", "machine_no", "machine_id", "code"]
@@ -185,26 +185,43 @@ def _per_glass(rows: DataFrame, keys: list[str], extra: list | None = None) -> D
     return g.withColumn("q", F.when(F.col("_c") > 0, F.col("_s") / F.col("_c"))).drop("_s", "_c")
 
 
-def _line_glasses(wbase: DataFrame, scope: list[str]) -> DataFrame:
+def _per_window(base: DataFrame, slicer, keys: list[str]) -> DataFrame:
+    """Mean quantity of each group of ``keys`` in every window that holds it.
+
+    Quantities are added up for all windows at once, so windows repeat only the groups, not their rows.
+    """
+    labels = window_labels(slicer.windows)
+    sums = [F.sum(F.when(F.col("_bucket") <= i, F.col(c))).alias(f"_{c}{i}") for i in range(1, len(labels) + 1) for c in ("qsum", "qcnt")]
+    g = base.groupBy(*keys).agg(F.min("_bucket").alias("_first"), *sums)
+    windows = F.array(*(
+        F.struct(F.lit(i).alias("_no"), F.lit(label).alias("WINDOW"),
+                 F.when(F.col(f"_qcnt{i}") > 0, F.col(f"_qsum{i}") / F.col(f"_qcnt{i}")).alias("q"))
+        for i, label in enumerate(labels, start=1)))
+    return g.select(*keys, F.inline(windows), "_first").where(F.col("_no") >= F.col("_first")).drop("_no", "_first")
+
+
+def _line_glasses(base: DataFrame, slicer) -> DataFrame:
     """Per window, line and glass: mean quantity and the glass's VCD / SHP unit.
 
     Shared by L01 (all processes) and L04 (photo processes) so both read one
     aggregate. The unit is the machine_no of the earliest row of that machine
-    type, ties to the lowest number.
+    type, ties to the lowest number. The machines of a glass are taken together
+    before windows repeat it.
     """
     def earliest(machine: str):
-        pick = F.when(
+        return F.min(F.when(
             F.col("machine") == machine,
             F.struct(F.col("tmin").isNull().alias("a"), F.col("tmin").alias("b"),
                      F.col("machine_no").isNull().alias("c"), F.col("machine_no").alias("no")),
-        )
-        return F.min(pick).getField("no")
+        ))
 
-    rows = wbase.where(F.col("_line_rows"))
+    keys = [*slicer.scope, "model", "process", "line", "code", "glass_id"]
+    together = base.where(F.col("_line_rows")).groupBy(*keys, "_bucket").agg(
+        F.sum("qsum").alias("qsum"), F.sum("qcnt").alias("qcnt"), earliest("VCD").alias("_vcd"), earliest("SHP").alias("_shp"))
     return _per_glass(
-        rows,
-        [*scope, "WINDOW", "model", "process", "line", "code", "glass_id"],
-        [earliest("VCD").alias("VCD_NO"), earliest("SHP").alias("SHP_NO"),
+        _windowed(together, slicer),
+        [*keys, "WINDOW"],
+        [F.min("_vcd").getField("no").alias("VCD_NO"), F.min("_shp").getField("no").alias("SHP_NO"),
          F.max(F.col("process").contains("PHT")).alias("_pht")],
     )
 
@@ -252,18 +269,18 @@ def _line_zscore(glasses: DataFrame, scope: list[str]) -> DataFrame:
 UNIT_BASELINE, UNIT_GROUP = ["WINDOW", "model", "process", "line", "machine", "code"], ["machine_no", "machine_id"]
 
 
-def _unit_glasses(wbase: DataFrame, scope: list[str]) -> DataFrame:
+def _unit_glasses(base: DataFrame, slicer) -> DataFrame:
     """Mean quantity per window, unit and glass, where there is one."""
-    return _per_glass(wbase.where(F.col("_unit_rows")), [*scope, *UNIT_BASELINE, *UNIT_GROUP, "glass_id"]).where(F.col("q").isNotNull())
+    return _per_window(base.where(F.col("_unit_rows")), slicer, [*slicer.scope, *UNIT_KEYS, "glass_id"]).where(F.col("q").isNotNull())
 
 
 def _unit_gaps(glasses: DataFrame, scope: list[str], min_count=30, min_gap=1.0) -> DataFrame:
     return _gaps(glasses, [*scope, *UNIT_BASELINE], UNIT_GROUP, min_count, min_gap)
 
 
-def _unit_zscore(wbase: DataFrame, scope: list[str]) -> DataFrame:
+def _unit_zscore(glasses: DataFrame, scope: list[str]) -> DataFrame:
     return _finding(
-        _unit_gaps(_unit_glasses(wbase, scope), scope), scope, "MACHINE", "L02", F.col("machine_id"), F.col("n"), F.col("z"),
+        _unit_gaps(glasses, scope), scope, "MACHINE", "L02", F.col("machine_id"), F.col("n"), F.col("z"),
         _level(F.col("z"), 2, 1), F.concat(F.lit("Unit DPU "), fmt2("m"), F.lit(" (Local "), fmt2("b"), F.lit(")")),
     )
 
@@ -377,15 +394,17 @@ def _pair_zscore(glasses: DataFrame, scope: list[str], min_count=10, min_gap=0.5
 # ---------------------------------------------------------------- L05
 
 
-def _slot_samples(rows: DataFrame, keys: list[str]) -> DataFrame:
-    cst = rows.where(F.col("_slot_rows"))
-    cst = cst.withColumn("SLOT", F.col("machine_no").cast("double"))
-    return _per_glass(cst, [*keys, "glass_id", "SLOT"])
+SLOT_KEYS = ["model", "process", "line", "code"]
 
 
-def _slot_correlation(wbase: DataFrame, scope: list[str], min_rows=60, min_r=0.2, high_r=0.5) -> DataFrame:
-    k = [*scope, "WINDOW", "model", "process", "line", "code"]
-    s = _slot_samples(wbase, k)
+def _slot_rows(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("_slot_rows")).withColumn("SLOT", F.col("machine_no").cast("double"))
+
+
+def _slot_correlation(base: DataFrame, slicer, min_rows=60, min_r=0.2, high_r=0.5) -> DataFrame:
+    scope = slicer.scope
+    k = [*scope, "WINDOW", *SLOT_KEYS]
+    s = _per_window(_slot_rows(base), slicer, [*scope, *SLOT_KEYS, "glass_id", "SLOT"])
     x = F.when(F.col("q").isNotNull(), F.col("SLOT"))
     g = s.groupBy(*k).agg(
         F.count(F.lit(1)).alias("n"),
@@ -426,13 +445,12 @@ def screen_sliced(history: DataFrame, slicer, detectors=DETECTORS, daily: DataFr
     """Run the chosen detectors over the windows a slicer defines, as one plan."""
     scope = slicer.scope
     base = glass_base(history, slicer)
-    wbase = _windowed(base, slicer)
     parts = []
-    glasses = _line_glasses(wbase, scope) if {"L01", "L04"} & set(detectors) else None
+    glasses = _line_glasses(base, slicer) if {"L01", "L04"} & set(detectors) else None
     if "L01" in detectors:
         parts.append(_line_zscore(glasses, scope))
     if "L02" in detectors:
-        parts.append(_unit_zscore(wbase, scope))
+        parts.append(_unit_zscore(_unit_glasses(base, slicer), scope))
     if "L03" in detectors:
         if daily is None:
             daily = daily_unit_dpu(history, prefilter=slicer.prefilter)
@@ -440,7 +458,7 @@ def screen_sliced(history: DataFrame, slicer, detectors=DETECTORS, daily: DataFr
     if "L04" in detectors:
         parts.append(_pair_zscore(glasses, scope))
     if "L05" in detectors:
-        parts.append(_slot_correlation(wbase, scope))
+        parts.append(_slot_correlation(base, slicer))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -499,7 +517,7 @@ def pair_dpu_matrix(history: DataFrame, anchor: dt.datetime | None = None) -> Da
             "LINE string, CODE string, VCD_NO string, SHP_NO string, GLASSES bigint, PAIR_DPU double, "
             "LINE_DPU double, LINE_STD double, Z double")
     slicer = AnchorSlicer(anchor)
-    glasses = _line_glasses(_windowed(glass_base(history, slicer), slicer), [])
+    glasses = _line_glasses(glass_base(history, slicer), slicer)
     j = _pair_stats(glasses, [])
     return j.select(
         "WINDOW", F.col("model").alias("MODEL"), F.col("process").alias("PROCESS"), F.col("line").alias("LINE"),
@@ -546,9 +564,8 @@ def slot_dpu_profile(history: DataFrame) -> DataFrame:
     )
     h = h.withColumn("qsum", F.col("q")).withColumn("qcnt", F.when(F.col("q").isNotNull(), F.lit(1)).otherwise(0))
     h = h.withColumn("_slot_rows", (F.col("machine") == CST) & is_plain_number("machine_no"))
-    k = ["model", "process", "line", "code"]
-    s = _slot_samples(h, k)
-    g = s.groupBy(*k, "SLOT").agg(F.count("q").alias("GLASSES"), F.avg("q").alias("DPU"))
+    s = _per_glass(_slot_rows(h), [*SLOT_KEYS, "glass_id", "SLOT"])
+    g = s.groupBy(*SLOT_KEYS, "SLOT").agg(F.count("q").alias("GLASSES"), F.avg("q").alias("DPU"))
     return g.select(
         F.col("model").alias("MODEL"), F.col("process").alias("PROCESS"), F.col("line").alias("LINE"),
         F.col("code").alias("CODE"), "SLOT", "GLASSES", "DPU",

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
-from defectlens import catalog
+from defectlens import catalog, schemas
+from defectlens.plans import jobs
 from defectlens.reference_sql import oracle_statements
 from tests.oracle import compare, duck
 from tests.synthetic import write_tables
@@ -73,3 +75,17 @@ def test_upload_impact_equals_two_screenings(spark, sf001):
     absent = got["LEVEL_BEFORE"].isna(), got["LEVEL_AFTER"].isna()
     assert ((got["STATUS"] == "NEW") == absent[0]).all() and ((got["STATUS"] == "GONE") == absent[1]).all()
     assert ((got["STATUS"] == "SAME") == (got["LEVEL_BEFORE"] == got["LEVEL_AFTER"])).all()
+
+
+def test_uploads_are_put_in_place_once_before_the_screening(spark, monkeypatch):
+    day, late = dt.datetime(2026, 10, 6), dt.datetime(2026, 12, 1, 8)
+    history = [(glass, "M", ts, "P", "L", "COT", "1", "U", "C", 1.0, None, day) for glass, ts in (("OLD", day), ("KEPT", late), ("REPLACED", late))]
+    upload = {f.name: None for f in schemas.UPLOAD} | {  # made up for this test
+        "upload_row_id": 1, "file_name": "f", "row_no": 1, "uploaded_at": late, "glass_id": "REPLACED", "model": "M", "ts_text": "2026-12-01 08:00:00",
+        "process": "P", "line": "L", "machine": "COT", "machine_no": "1", "machine_id": "U", "code": "C", "def_qty_text": "7"}
+    out, screened = tempfile.mkdtemp(prefix="impact-", dir="/tmp"), []
+    screen = jobs.run_screening
+    monkeypatch.setattr(jobs, "run_screening", lambda spark, h, *rest: screened.append(h) or screen(spark, h, *rest))
+    jobs.run_upload_impact(spark, spark.createDataFrame(history, schemas.HISTORY), spark.createDataFrame([tuple(upload.values())], schemas.UPLOAD), out)
+    assert "Join" not in screened[1]._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.glass_id, r.defect_qty) for r in screened[1].collect()) == [("KEPT", 1.0), ("REPLACED", 7.0)]
