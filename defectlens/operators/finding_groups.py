@@ -1,8 +1,9 @@
 """Groups of findings that describe the same trouble, because largely the same glasses are behind them.
 
-Glasses behind the same findings are counted together before findings are compared, so pairs of findings are formed once for
-each such kind of glass, not for each glass. Findings, and links between them, are bounded by the registered units, codes
-and windows; only the glasses grow with the history.
+Glasses that were at the same places (lines or units) at about the same time are counted together before findings are
+compared. Windows are nested, so pairs are formed of places, with the shortest windows that hold a glass at either; findings,
+which are places with a window, are only compared by the sums. Findings, and links between them, are bounded by the registered
+units, codes and windows; only the glasses grow with the history.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from defectlens.operators.chains import smallest_reachable
-from defectlens.operators.maps import Drilldown, are_few, request_targets, target_glasses
-from defectlens.operators.periods import resolve_anchor
+from defectlens.operators.maps import PLACE, are_few, place_glasses, request_targets
+from defectlens.operators.periods import WINDOWS, resolve_anchor, window_bucket
 from defectlens.operators.quality import NOREAD_GLASS
 from defectlens.session import checkpoint_dir
 
@@ -44,26 +45,38 @@ def finding_groups(findings: DataFrame, history: DataFrame, anchor: dt.datetime
         "*", F.col("WINDOW").alias("window_label"), F.struct(*ORDER).alias("finding"))
     targets = request_targets(asked, history.where("machine_id is not null"))
     targets = targets.withColumn("target", F.to_json(F.array("PROCESS", "KIND", "MATCH", F.col("DAYS").cast("string"))))
+    targets = targets.withColumn("place", F.dense_rank().over(Window.partitionBy(*PART).orderBy("PROCESS", "KIND", "MATCH")))
     checkpoint_dir(history.sparkSession)
     targets = targets.checkpoint()
     if anchor is None:
-        behind = targets.select(*PART, "target", F.lit("").alias("glass_id")).limit(0)
+        behind = targets.select(*PART, "place", F.lit(0).alias("age"), F.lit("").alias("glass_id")).limit(0)
     else:
-        behind = target_glasses(targets, history.where(F.col("glass_id") != NOREAD_GLASS), anchor, are_few(targets))
-        behind = behind.join(targets.select(*Drilldown.TKEYS, "target").distinct(), Drilldown.TKEYS)
+        few = are_few(targets)
+        places = targets.select(*PLACE, "place").distinct()
+        # The length of the shortest window that holds the glass at the place.
+        age = F.element_at(F.array(*map(F.lit, sorted(WINDOWS.values()))), window_bucket(F.col("ts"), anchor))
+        behind = place_glasses(targets, history.where(F.col("glass_id") != NOREAD_GLASS), anchor, few)
+        behind = behind.join(F.broadcast(places) if few else places, PLACE).select(*PART, "place", age.alias("age"), "glass_id")
 
-    kinds = behind.groupBy(*PART, "glass_id").agg(F.array_sort(F.collect_set("target")).alias("targets"))
-    kinds = kinds.groupBy(*PART, "targets").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    sizes = kinds.select(*PART, F.explode("targets").alias("target"), "n").groupBy(*PART, "target").agg(F.sum("n").alias("GLASSES"))
-    pairs = kinds.select(*PART, "targets", "n", F.explode("targets").alias("a")).select(*PART, "a", F.explode("targets").alias("b"), "n").where("a <= b")
-    both = pairs.groupBy(*PART, "a", "b").agg(F.sum("n").alias("both"))
+    kinds = behind.groupBy(*PART, "glass_id").agg(F.array_sort(F.collect_list(F.struct("place", "age"))).alias("places"))
+    kinds = kinds.groupBy(*PART, "places").agg(F.count(F.lit(1)).alias("n")).withColumn("kind", F.monotonically_increasing_id()).checkpoint()
+    pairs = kinds.select(*PART, "places", "n", F.inline("places").alias("place_a", "age_a"))
+    pairs = pairs.select(*PART, "place_a", "age_a", "n", F.inline("places").alias("place_b", "age_b")).where("place_a <= place_b")
+    both = pairs.groupBy(*PART, "place_a", "age_a", "place_b", "age_b").agg(F.sum("n").alias("n"))
+    windows = targets.select(*PART, "place", "DAYS", "target").distinct()
+    for end in "ab":
+        both = both.join(windows.select(*PART, F.col("place").alias(f"place_{end}"), F.col("DAYS").alias(f"days_{end}"), F.col("target").alias(end)),
+                         [*PART, f"place_{end}"]).where(F.col(f"days_{end}") >= F.col(f"age_{end}"))
+    both = both.where("place_a < place_b or days_a <= days_b").groupBy(*PART, "a", "b").agg(F.sum("n").alias("both")).checkpoint()
+    sizes = both.where("a = b").select(*PART, F.col("a").alias("target"), F.col("both").alias("GLASSES"))
     for end in "ab":
         both = both.join(sizes.select(*PART, F.col("target").alias(end), F.col("GLASSES").alias(f"n{end}")), [*PART, end])
     links = both.where(F.col("both") * share[1] >= F.least("na", "nb") * share[0])
     groups = links.groupBy(*PART).applyInArrow(_joined, "MODEL string, CODE string, target string, group string").checkpoint()
 
-    together = kinds.select(*PART, "targets", "n", F.explode("targets").alias("target")).join(groups, [*PART, "target"])
-    together = together.select(*PART, "targets", "n", "group").distinct().groupBy(*PART, "group").agg(F.sum("n").alias("GROUP_GLASSES"))
+    reach = windows.join(groups, [*PART, "target"]).groupBy(*PART, "place", "group").agg(F.max("DAYS").alias("days"))
+    together = kinds.select(*PART, "kind", "n", F.inline("places")).join(reach, [*PART, "place"]).where("days >= age")
+    together = together.select(*PART, "kind", "n", "group").distinct().groupBy(*PART, "group").agg(F.sum("n").alias("GROUP_GLASSES"))
     out = targets.join(sizes, [*PART, "target"], "left").join(groups, [*PART, "target"], "left").join(together, [*PART, "group"], "left")
     out = out.fillna(0, ["GLASSES", "GROUP_GLASSES"]).withColumn("group", F.coalesce("group", F.to_json("finding")))
 

@@ -196,8 +196,11 @@ def request_targets(requests: DataFrame, history: DataFrame) -> DataFrame:
     ).drop("_mid", "_known")
 
 
-def target_glasses(targets: DataFrame, history: DataFrame, anchor: dt.datetime, few: bool = False) -> DataFrame:
-    """Distinct glasses per target (model, process, code, KIND, MATCH, DAYS).
+PLACE = ["model", "process", "code", "KIND", "MATCH"]
+
+
+def place_glasses(targets: DataFrame, history: DataFrame, anchor: dt.datetime, few: bool = False) -> DataFrame:
+    """Latest time of each glass at the places (model, process, code, KIND, MATCH) of the targets, inside the longest window.
 
     One scan, cut to the longest window with a literal bound. Each row can match
     a target three ways (by its unit, by its line, or by model, process and code
@@ -205,7 +208,7 @@ def target_glasses(targets: DataFrame, history: DataFrame, anchor: dt.datetime,
     equi-join serves every target. With ``few`` targets (see ``are_few``) they are
     broadcast, so only the rows behind a target are shuffled to find its glasses.
     """
-    tk = targets.select(*Drilldown.TKEYS).distinct()
+    places = targets.select(*PLACE).distinct()
     ways = F.array(
         F.struct(F.lit("UNIT").alias("KIND"), F.col("machine_id").alias("MATCH")),
         F.struct(F.lit("LINE").alias("KIND"), F.col("line").alias("MATCH")),
@@ -213,12 +216,21 @@ def target_glasses(targets: DataFrame, history: DataFrame, anchor: dt.datetime,
     )
     h = history.where(F.col("ts") >= _ts_lit(window_start(anchor, max(WINDOWS.values()))))
     m = h.select("model", "process", "code", "glass_id", "ts", F.inline(ways))
-    if not few:
-        # Both sides are shuffled: first reduce the rows of a glass to one for each way.
-        m = m.groupBy("model", "process", "code", "KIND", "MATCH", "glass_id").agg(F.max("ts").alias("ts"))
+    if few:
+        m = m.join(F.broadcast(places), on=PLACE, how="inner")
+    m = m.groupBy(*PLACE, "glass_id").agg(F.max("ts").alias("ts"))
+    return m if few else m.join(places, on=PLACE, how="inner")
+
+
+def target_glasses(targets: DataFrame, history: DataFrame, anchor: dt.datetime, few: bool = False) -> DataFrame:
+    """Distinct glasses per target (model, process, code, KIND, MATCH, DAYS).
+
+    Windows are nested, so a glass's latest time at a place tells which of the place's targets it is behind.
+    """
+    tk = targets.select(*Drilldown.TKEYS).distinct()
     start = _ts_lit(anchor) - F.make_dt_interval(F.col("DAYS") - 1)
-    j = m.join(F.broadcast(tk) if few else tk, on=["model", "process", "code", "KIND", "MATCH"], how="inner")
-    return j.where(F.col("ts") >= start).select(*Drilldown.TKEYS, "glass_id").distinct()
+    j = place_glasses(targets, history, anchor, few).join(F.broadcast(tk) if few else tk, on=PLACE, how="inner")
+    return j.where(F.col("ts") >= start).select(*Drilldown.TKEYS, "glass_id")
 
 
 def are_few(requests: DataFrame, most: int = 100_000) -> bool:
