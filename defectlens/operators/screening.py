@@ -19,7 +19,8 @@ base*: sum and count of the non-null quantity (plus the earliest time) per
 bucket or day, unit and glass. It keeps each detector's row selection as an
 aggregated flag and its statistics in one struct column, so neither pushed-down
 filters nor column pruning make the detectors' copies differ, and Spark reuses
-the one shuffle. Only the small statistics of groups (line, unit, pair) leave
+the one shuffle. L03 needs single times and aggregates the same shuffled rows by
+them, in the same manner. Only the small statistics of groups (line, unit, pair) leave
 the tasks; those of the baseline are added up from them.
 
 Window assignment is pluggable: a *slicer* adds the scope columns and the
@@ -70,8 +71,7 @@ class AnchorSlicer:
         return df
 
     def assign_day(self, df: DataFrame, day: str = "DAY") -> DataFrame:
-        cut = df.where(F.col(day) >= F.lit(window_start(self.anchor, max(self.windows.values())).date()))
-        return cut.withColumn("_bucket", window_bucket(F.col(day).cast("timestamp_ntz"), self.anchor, self.windows))
+        return df.withColumn("_bucket", window_bucket(F.col(day).cast("timestamp_ntz"), self.anchor, self.windows))
 
 
 @dataclass
@@ -143,16 +143,22 @@ def _finding(df: DataFrame, scope: list[str], type_: str, logic: str, machine_id
     )
 
 
-def glass_base(history: DataFrame, slicer) -> DataFrame:
-    """Sum and count of non-null quantities per unit, glass and bucket, for each scope.
+def screened_rows(history: DataFrame, slicer) -> DataFrame:
+    """Rows inside the windows, dealt by glass: the one shuffle that all detectors read.
 
     Rows with a null line take part in no detector and are dropped here.
+    """
+    h = slicer.prefilter(history.select("glass_id", "ts", "defect_qty", *UNIT_KEYS))
+    return by_glass(h.where(F.col("line").isNotNull()).withColumn("q", nan_to_null("defect_qty")), slicer.copies)
+
+
+def glass_base(rows: DataFrame, slicer) -> DataFrame:
+    """Sum and count of non-null quantities per unit, glass and bucket, for each scope, from ``screened_rows``.
+
     ``tmin`` is the earliest time of the group, used to pick a glass's VCD and
     SHP unit.
     """
-    h = slicer.prefilter(history.select("glass_id", "ts", "defect_qty", *UNIT_KEYS))
-    h = h.where(F.col("line").isNotNull()).withColumn("q", nan_to_null("defect_qty"))
-    h = slicer.with_step(by_glass(h, slicer.copies))
+    h = slicer.with_step(rows)
     keys = [slicer.step, *UNIT_KEYS, "glass_id"]
     machine, number = F.col("machine"), F.col("machine_no")
 
@@ -288,6 +294,9 @@ def _unit_zscore(glasses: DataFrame, scope: list[str]) -> DataFrame:
 # ---------------------------------------------------------------- L03
 
 
+DAY_UNIT = ["model", "process", "line", "machine_id", "code"]
+
+
 def daily_unit_dpu(history: DataFrame, min_samples: int = 30, prefilter=None) -> DataFrame:
     """Daily mean defects per glass per unit and code, on days with enough samples.
 
@@ -296,18 +305,30 @@ def daily_unit_dpu(history: DataFrame, min_samples: int = 30, prefilter=None) ->
     which stay with their glass, then days. Rows of cassette slots, and rows without line, unit or time, are
     left out.
     """
-    h = history.select("glass_id", "ts", "defect_qty", "model", "process", "line", "machine", "machine_id", "code")
+    h = history.select("glass_id", "ts", "defect_qty", "machine", *DAY_UNIT)
     if prefilter is not None:
         h = prefilter(h)
-    h = h.where(
-        ~F.col("machine").eqNullSafe(CST)
-        & F.col("line").isNotNull()
-        & F.col("machine_id").isNotNull()
-        & F.col("ts").isNotNull()
-    )
-    unit = ["model", "process", "line", "machine_id", "code"]
-    samples = by_glass(h).groupBy(*unit, "glass_id", "ts").agg(F.avg(nan_to_null("defect_qty")).alias("v"))
-    daily = samples.groupBy(*unit, F.to_date("ts").alias("DAY")).agg(
+    h = h.where(_day_rows() & F.col("line").isNotNull() & F.col("ts").isNotNull())
+    return _daily(by_glass(h).groupBy(*DAY_UNIT, "glass_id", "ts").agg(F.avg(nan_to_null("defect_qty")).alias("v")), min_samples)
+
+
+def _day_rows():
+    return ~F.col("machine").eqNullSafe(CST) & F.col("machine_id").isNotNull()
+
+
+def _daily_of_screened(rows: DataFrame, min_samples: int = 30) -> DataFrame:
+    """``daily_unit_dpu`` of ``screened_rows``, without a shuffle of its own.
+
+    Rows are selected by aggregates, and unit numbers are counted though not needed: a filter or a missing
+    column would reach the scan, and Spark would shuffle the rows once more.
+    """
+    samples = rows.groupBy(*DAY_UNIT, "glass_id", "ts").agg(
+        F.avg(F.when(_day_rows(), F.col("q"))).alias("v"), F.max(_day_rows()).alias("_seen"), F.count("machine_no").alias("_numbers"))
+    return _daily(samples.where(F.col("_seen") & (F.col("_numbers") >= 0)), min_samples)
+
+
+def _daily(samples: DataFrame, min_samples: int) -> DataFrame:
+    daily = samples.groupBy(*DAY_UNIT, F.to_date("ts").alias("DAY")).agg(
         F.count("v").alias("SAMPLES"), F.avg("v").alias("DAILY_DPU")
     )
     return daily.where(F.col("SAMPLES") >= min_samples).select(
@@ -441,10 +462,13 @@ def _empty_findings(history: DataFrame, scope_types: list[tuple[str, str]] = ())
     return history.sparkSession.range(0).select(*cols)
 
 
-def screen_sliced(history: DataFrame, slicer, detectors=DETECTORS, daily: DataFrame | None = None) -> DataFrame:
+def screen_sliced(history: DataFrame, slicer, detectors=DETECTORS) -> DataFrame:
     """Run the chosen detectors over the windows a slicer defines, as one plan."""
     scope = slicer.scope
-    base = glass_base(history, slicer)
+    if set(detectors) == {"L03"}:
+        return _daily_spike(daily_unit_dpu(history, prefilter=slicer.prefilter), slicer)
+    rows = screened_rows(history, slicer)
+    base = glass_base(rows, slicer)
     parts = []
     glasses = _line_glasses(base, slicer) if {"L01", "L04"} & set(detectors) else None
     if "L01" in detectors:
@@ -452,9 +476,7 @@ def screen_sliced(history: DataFrame, slicer, detectors=DETECTORS, daily: DataFr
     if "L02" in detectors:
         parts.append(_unit_zscore(_unit_glasses(base, slicer), scope))
     if "L03" in detectors:
-        if daily is None:
-            daily = daily_unit_dpu(history, prefilter=slicer.prefilter)
-        parts.append(_daily_spike(daily, slicer))
+        parts.append(_daily_spike(_daily_of_screened(rows), slicer))
     if "L04" in detectors:
         parts.append(_pair_zscore(glasses, scope))
     if "L05" in detectors:
@@ -517,7 +539,7 @@ def pair_dpu_matrix(history: DataFrame, anchor: dt.datetime | None = None) -> Da
             "LINE string, CODE string, VCD_NO string, SHP_NO string, GLASSES bigint, PAIR_DPU double, "
             "LINE_DPU double, LINE_STD double, Z double")
     slicer = AnchorSlicer(anchor)
-    glasses = _line_glasses(glass_base(history, slicer), slicer)
+    glasses = _line_glasses(glass_base(screened_rows(history, slicer), slicer), slicer)
     j = _pair_stats(glasses, [])
     return j.select(
         "WINDOW", F.col("model").alias("MODEL"), F.col("process").alias("PROCESS"), F.col("line").alias("LINE"),

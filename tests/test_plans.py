@@ -63,6 +63,17 @@ def test_windows_multiply_no_glasses_in_a_shuffle(spark, sf0001):
         assert not ("glass_id" in keys and "WINDOW" in keys)
 
 
+def test_all_detectors_read_one_shuffle_of_the_history(spark):
+    history = spark.range(2000).selectExpr(
+        "concat('G', id) as glass_id", "'M' as model", "timestamp_ntz'2026-01-01' + make_dt_interval(id % 50, 1) as ts", "'APHT' as process",
+        "concat('L', id % 2) as line", "element_at(array('VCD', 'SHP', 'CST_SLOT'), int(id % 3) + 1) as machine", "string(id % 4) as machine_no",
+        "concat('U', id % 12) as machine_id", "'C' as code", "double(id % 5) as defect_qty")
+    for screened in (screening.screen(history), backfill.backfill_findings(history, backfill.sunday_anchors(backfill.data_days(history)))):
+        screened.collect()
+        final = _plan(screened).split("== Initial Plan ==")[0]
+        assert len(re.findall(r"\+- Exchange rangepartitioning", final)) == 1
+
+
 def test_more_rows_are_dealt_to_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(tasks, "ROWS_A_TASK", 10)
     rows = spark.range(1000)
