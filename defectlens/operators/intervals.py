@@ -77,8 +77,9 @@ def finding_gap_intervals(history: DataFrame, anchor: dt.datetime | None = None,
     lines, units = screening._line_glasses(base, slicer).where(F.col("q").isNotNull()), screening._unit_glasses(base, slicer)
     gap = (F.col("n").alias("GLASSES"), (F.col("m") - F.col("b")).alias("GAP"))
     checkpoint_dir(history.sparkSession)
-    found = _described(screening._line_gaps(lines, []), "L01", *gap).unionByName(_described(screening._unit_gaps(units, []), "L02", *gap)).checkpoint()
+    found = _described(screening._line_gaps(screening._line_counts(lines, slicer), slicer), "L01", *gap).unionByName(_described(screening._unit_gaps(units, slicer), "L02", *gap)).checkpoint()
 
+    lines, units = screening.in_windows(lines, slicer), screening.in_windows(units, slicer)
     glasses = _described(lines, "L01", "glass_id", "q").unionByName(_described(units, "L02", "glass_id", "q"))
     glasses = glasses.join(found.select(*BASELINE).distinct(), BASELINE, "left_semi")
     glasses = glasses.join(found.select(*BASELINE, "own", F.col("own").alias("finding")), [*BASELINE, "own"], "left")

@@ -11,8 +11,11 @@ Five detectors score groups of glasses inside each trailing window:
 Plan shape. Defect quantities repeat on every machine row of a glass, so every
 statistic first collapses to one value per glass. Rows are shuffled once, by
 line, code and glass, into more tasks the more rows there are. Everything per
-glass then stays inside its task: windows multiply rows only there, never in a
-shuffle, and a task's memory doesn't grow with the history. The scanner's
+glass then stays inside its task, whose memory doesn't grow with the history. A
+glass that was at a place within one *step* (a day, or the days between two
+window starts) has the same quantity in every window that holds the step, so it
+is counted by step, and windows repeat only these counts. Only glasses of several
+steps are repeated for each window, inside their task. The scanner's
 no-read glass id, which can hold a large share of all rows, is spread over
 lines and codes. All detectors except L03 start from one aggregate, the *glass
 base*: sum and count of the non-null quantity (plus the earliest time) per
@@ -23,10 +26,10 @@ the one shuffle. L03 needs single times and aggregates the same shuffled rows by
 them, in the same manner. Only the small statistics of groups (line, unit, pair) leave
 the tasks; those of the baseline are added up from them.
 
-Window assignment is pluggable: a *slicer* adds the scope columns and the
-``_bucket`` index. The plain screening uses one anchor and literal bounds
-(pushed to the scan); the weekly backfill uses a calendar table that adds an
-``AS_OF`` scope.
+Window assignment is pluggable: a *slicer* names the step of a row and the
+places (scope columns and window) that hold a step. The plain screening uses one
+anchor and literal bounds (pushed to the scan); the weekly backfill uses a
+calendar table that adds an ``AS_OF`` scope.
 """
 
 from __future__ import annotations
@@ -40,7 +43,7 @@ from pyspark.sql import functions as F
 from defectlens import schemas
 from defectlens.functions import fmt2, is_plain_number, nan_to_null, round_half_even, zero_to_epsilon
 from defectlens.functions.tasks import dealt_in_order
-from defectlens.operators.periods import WINDOWS, _ts_lit, explode_windows, resolve_anchor, window_bucket, window_labels, window_start
+from defectlens.operators.periods import WINDOWS, _ts_lit, resolve_anchor, window_bucket, window_labels, window_start
 
 CST = "CST_SLOT"
 UNIT_KEYS = ["model", "process", "line", "machine", "machine_no", "machine_id", "code"]
@@ -57,40 +60,33 @@ class AnchorSlicer:
     windows: dict[str, int] = field(default_factory=lambda: dict(WINDOWS))
     scope: list[str] = field(default_factory=list)
     step: str = "_bucket"
-    #: Windows repeat rows inside a task, so it takes on fewer.
-    copies: int = 2
 
     def prefilter(self, df: DataFrame, ts: str = "ts") -> DataFrame:
         return df.where(F.col(ts) >= _ts_lit(window_start(self.anchor, max(self.windows.values()))))
 
     def with_step(self, df: DataFrame, ts: str = "ts") -> DataFrame:
-        """Adds what rows of a glass are told apart by: here the bucket."""
-        return df.withColumn("_bucket", window_bucket(F.col(ts), self.anchor, self.windows))
+        return df.withColumn("_bucket", window_bucket(F.col(ts).cast("timestamp_ntz"), self.anchor, self.windows))
 
-    def assign(self, df: DataFrame) -> DataFrame:
-        return df
-
-    def assign_day(self, df: DataFrame, day: str = "DAY") -> DataFrame:
-        return df.withColumn("_bucket", window_bucket(F.col(day).cast("timestamp_ntz"), self.anchor, self.windows))
+    def with_places(self, df: DataFrame) -> DataFrame:
+        """Adds ``_places``, the windows that hold a row's step: windows are nested, so all from the bucket on."""
+        labels = window_labels(self.windows)
+        windows = F.array(*(F.struct(F.lit(x).alias("WINDOW")) for x in labels))
+        return df.withColumn("_places", F.slice(windows, F.col("_bucket"), F.lit(len(labels) + 1) - F.col("_bucket")))
 
 
 @dataclass
 class CalendarSlicer:
-    """Windows given by a calendar table of (DAY, scope columns..., _bucket).
+    """Windows given by a calendar table of (DAY, _places): the scope columns and ``WINDOW`` of all windows that hold the day.
 
-    The calendar has one row per scope value and day inside its longest window,
-    so its size is bounded by the calendar (days × scopes), not by the data; it
-    is broadcast and joined on the day.
+    Its size is bounded by the calendar (days × scopes), not by the data; it is
+    broadcast and joined on the day.
     """
 
     calendar: DataFrame
     scope: list[str]
-    windows: dict[str, int] = field(default_factory=lambda: dict(WINDOWS))
     first_day: dt.date | None = None
     last_day: dt.date | None = None
     step: str = "_day"
-    #: Scope values that a row takes part in, about.
-    copies: int = 5
 
     def prefilter(self, df: DataFrame, ts: str = "ts") -> DataFrame:
         """Rows with a time; inside the calendar's days when they are given (literal bounds, pushed to the scan)."""
@@ -105,19 +101,16 @@ class CalendarSlicer:
     def with_step(self, df: DataFrame, ts: str = "ts") -> DataFrame:
         return df.withColumn("_day", F.to_date(ts))
 
-    def assign(self, df: DataFrame) -> DataFrame:
-        return self.assign_day(df, "_day").drop("_day")
-
-    def assign_day(self, df: DataFrame, day: str = "DAY") -> DataFrame:
-        return df.join(F.broadcast(self.calendar.withColumnRenamed("DAY", day)), on=day, how="inner")
+    def with_places(self, df: DataFrame) -> DataFrame:
+        return df.join(F.broadcast(self.calendar.withColumnRenamed("DAY", "_day")), on="_day", how="left")
 
 
 # ---------------------------------------------------------------- shared pieces
 
 
-def by_glass(rows: DataFrame, copies: int = 1) -> DataFrame:
+def by_glass(rows: DataFrame) -> DataFrame:
     """``rows`` dealt in the order of line, code and glass: aggregates of glasses need no further shuffle, and few tasks hold the same line."""
-    return dealt_in_order(rows, "process", "line", "code", "glass_id", copies=copies)
+    return dealt_in_order(rows, "process", "line", "code", "glass_id")
 
 
 def _level(score, high: float, med: float):
@@ -149,11 +142,11 @@ def screened_rows(history: DataFrame, slicer) -> DataFrame:
     Rows with a null line take part in no detector and are dropped here.
     """
     h = slicer.prefilter(history.select("glass_id", "ts", "defect_qty", *UNIT_KEYS))
-    return by_glass(h.where(F.col("line").isNotNull()).withColumn("q", nan_to_null("defect_qty")), slicer.copies)
+    return by_glass(h.where(F.col("line").isNotNull()).withColumn("q", nan_to_null("defect_qty")))
 
 
 def glass_base(rows: DataFrame, slicer) -> DataFrame:
-    """Sum and count of non-null quantities per unit, glass and bucket, for each scope, from ``screened_rows``.
+    """Sum and count of non-null quantities per unit, glass and step, from ``screened_rows``.
 
     ``tmin`` is the earliest time of the group, used to pick a glass's VCD and
     SHP unit.
@@ -178,11 +171,19 @@ def glass_base(rows: DataFrame, slicer) -> DataFrame:
             rows_of((machine == CST) & is_plain_number(number)).alias("_slot_rows"),
         ).alias("_s")
     )
-    return slicer.assign(stats.select(*keys, "_s.*"))
+    return stats.select(*keys, "_s.*")
 
 
-def _windowed(base: DataFrame, slicer) -> DataFrame:
-    return explode_windows(base, "_bucket", slicer.windows).drop("_bucket")
+def in_windows(rows: DataFrame, slicer) -> DataFrame:
+    """Rows that have a step are repeated for each scope and window that holds it; the others are in their window already."""
+    step, place = F.col(slicer.step), [*slicer.scope, "WINDOW"]
+    rows = slicer.with_places(rows)
+    if "WINDOW" not in rows.columns:
+        # An outer one: for an inner one Spark would filter the scanned rows, and no longer share their shuffle.
+        return rows.select("*", F.inline_outer("_places")).where(F.col("WINDOW").isNotNull()).drop("_places", slicer.step)
+    own = F.array(F.struct(*place))
+    others = [c for c in rows.columns if c not in (*place, slicer.step, "_places")]
+    return rows.select(*others, F.inline(F.when(step.isNotNull(), F.col("_places")).otherwise(own)))
 
 
 def _per_glass(rows: DataFrame, keys: list[str], extra: list | None = None) -> DataFrame:
@@ -191,28 +192,28 @@ def _per_glass(rows: DataFrame, keys: list[str], extra: list | None = None) -> D
     return g.withColumn("q", F.when(F.col("_c") > 0, F.col("_s") / F.col("_c"))).drop("_s", "_c")
 
 
-def _per_window(base: DataFrame, slicer, keys: list[str]) -> DataFrame:
-    """Mean quantity of each group of ``keys`` in every window that holds it.
+def _glasses(steps: DataFrame, slicer, keys: list[str], extra: list | None = None) -> DataFrame:
+    """Mean quantity of each glass, given by ``keys``, from its sums in each step.
 
-    Quantities are added up for all windows at once, so windows repeat only the groups, not their rows.
+    Rows are sorted by ``keys``, so the glass should come first: few rows are equal in it.
+
+    Glasses of one step keep it and get no window. Those of several steps get a row for each scope and window, without a step.
     """
-    labels = window_labels(slicer.windows)
-    sums = [F.sum(F.when(F.col("_bucket") <= i, F.col(c))).alias(f"_{c}{i}") for i in range(1, len(labels) + 1) for c in ("qsum", "qcnt")]
-    g = base.groupBy(*keys).agg(F.min("_bucket").alias("_first"), *sums)
-    windows = F.array(*(
-        F.struct(F.lit(i).alias("_no"), F.lit(label).alias("WINDOW"),
-                 F.when(F.col(f"_qcnt{i}") > 0, F.col(f"_qsum{i}") / F.col(f"_qcnt{i}")).alias("q"))
-        for i, label in enumerate(labels, start=1)))
-    return g.select(*keys, F.inline(windows), "_first").where(F.col("_no") >= F.col("_first")).drop("_no", "_first")
+    w = Window.partitionBy(*keys)
+    several = F.min(slicer.step).over(w) < F.max(slicer.step).over(w)
+    rows = slicer.with_places(steps.withColumn("_several", several))
+    place = [*slicer.scope, "WINDOW"]
+    one = F.array(F.struct(*(F.lit(None).alias(c) for c in place)))
+    rows = rows.withColumn(slicer.step, F.when(~F.col("_several"), F.col(slicer.step))).select(
+        *steps.columns, F.inline(F.when(F.col("_several"), F.col("_places")).otherwise(one)))
+    return _per_glass(rows, [*keys, slicer.step, *place], extra)
 
 
 def _line_glasses(base: DataFrame, slicer) -> DataFrame:
-    """Per window, line and glass: mean quantity and the glass's VCD / SHP unit.
+    """Per line and glass: mean quantity and the glass's VCD / SHP unit.
 
-    Shared by L01 (all processes) and L04 (photo processes) so both read one
-    aggregate. The unit is the machine_no of the earliest row of that machine
-    type, ties to the lowest number. The machines of a glass are taken together
-    before windows repeat it.
+    The unit is the machine_no of the earliest row of that machine
+    type, ties to the lowest number.
     """
     def earliest(machine: str):
         return F.min(F.when(
@@ -221,72 +222,90 @@ def _line_glasses(base: DataFrame, slicer) -> DataFrame:
                      F.col("machine_no").isNull().alias("c"), F.col("machine_no").alias("no")),
         ))
 
-    keys = [*slicer.scope, "model", "process", "line", "code", "glass_id"]
-    together = base.where(F.col("_line_rows")).groupBy(*keys, "_bucket").agg(
+    keys = ["glass_id", *LINE_KEYS]
+    together = base.where(F.col("_line_rows")).groupBy(*keys, slicer.step).agg(
         F.sum("qsum").alias("qsum"), F.sum("qcnt").alias("qcnt"), earliest("VCD").alias("_vcd"), earliest("SHP").alias("_shp"))
-    return _per_glass(
-        _windowed(together, slicer),
-        [*keys, "WINDOW"],
-        [F.min("_vcd").getField("no").alias("VCD_NO"), F.min("_shp").getField("no").alias("SHP_NO"),
-         F.max(F.col("process").contains("PHT")).alias("_pht")],
+    return _glasses(
+        together, slicer, keys,
+        [F.min("_vcd").getField("no").alias("VCD_NO"), F.min("_shp").getField("no").alias("SHP_NO")],
     )
 
 
-def _compared(glasses: DataFrame, baseline: list[str], group: list[str]) -> DataFrame:
-    """Groups of glasses with the mean ``m`` and number ``n`` of their quantities, and the mean ``b`` and spread ``s`` of their baseline.
+def _counted(glasses: DataFrame, slicer, keys: list[str]) -> DataFrame:
+    """Number and moments of the quantities of glasses with the same ``keys``, for each step (or window, where glasses have one)."""
+    return glasses.groupBy(*slicer.scope, "WINDOW", slicer.step, *keys).agg(
+        F.count(F.lit(1)).alias("glasses"), F.count("q").alias("n"), F.sum("q").alias("_sum"), F.var_pop("q").alias("_var"),
+        F.min("q").alias("_lo"), F.max("q").alias("_hi"))
+
+
+def _compared(counts: DataFrame, slicer, baseline: list[str], group: list[str]) -> DataFrame:
+    """Groups of glasses in each scope and window, with the mean ``m`` and number ``n`` of their quantities, and the mean ``b`` and spread ``s`` of their baseline.
 
-    The baseline is added up from its groups, so glasses are only gone through once.
+    The counts of a baseline share a task, where they are added up for each window. Squares are taken about the mean of all
+    steps, so that little is lost in differences of sums.
     """
-    g = glasses.groupBy(*baseline, *group).agg(
-        F.avg("q").alias("m"), F.count("q").alias("n"), F.sum("q").alias("_sum"), F.var_pop("q").alias("_var"),
-        F.min("q").alias("_lo"), F.max("q").alias("_hi"))
-    w = Window.partitionBy(*baseline)
-    g = g.withColumn("_n", F.sum("n").over(w)).withColumn("b", F.try_divide(F.sum("_sum").over(w), F.col("_n")))
-    squares = F.sum(F.col("n") * (F.col("_var") + (F.col("m") - F.col("b")) * (F.col("m") - F.col("b")))).over(w)
+    g = counts.repartition(*baseline)
+    steps = Window.partitionBy(*baseline)
+    g = g.withColumn("_mid", F.try_divide(F.sum("_sum").over(steps), F.sum("n").over(steps)))
+    off = F.try_divide(F.col("_sum"), F.col("n")) - F.col("_mid")
+    g = in_windows(g.withColumn("_squares", F.col("n") * (F.col("_var") + off * off)), slicer)
+    place = [*slicer.scope, "WINDOW", *baseline]
+    g = g.groupBy(*place, *group).agg(
+        *(F.sum(c).alias(c) for c in ("glasses", "n", "_sum", "_squares")), F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"), F.max("_mid").alias("_mid"))
+    w = Window.partitionBy(*place)
+    g = g.withColumn("m", F.try_divide("_sum", "n")).withColumn("_n", F.sum("n").over(w)).withColumn("b", F.try_divide(F.sum("_sum").over(w), F.col("_n")))
+    off = F.col("b") - F.col("_mid")
+    squares = F.greatest(F.sum("_squares").over(w) - F.col("_n") * off * off, F.lit(0.0))
     even = F.min("_lo").over(w) == F.max("_hi").over(w)  # exactly no spread, whatever sums round to
     spread = F.when(F.col("_n") > 1, F.when(even, 0.0).otherwise(F.sqrt(squares / (F.col("_n") - 1))))
-    g = g.withColumn("s", spread).drop("_sum", "_var", "_lo", "_hi", "_n")
+    g = g.withColumn("s", spread).drop("_sum", "_squares", "_lo", "_hi", "_mid", "_n")
     return g.withColumn("z", (F.col("m") - F.col("b")) / zero_to_epsilon(F.col("s")))
 
 
-def _gaps(glasses: DataFrame, baseline: list[str], group: list[str], min_count: int, min_gap: float) -> DataFrame:
+def _gaps(counts: DataFrame, slicer, baseline: list[str], group: list[str], min_count: int, min_gap: float) -> DataFrame:
     """Groups of glasses whose mean quantity ``m`` exceeds the mean ``b`` of their baseline by ``min_gap`` or more."""
-    return _compared(glasses, baseline, group).where((F.col("n") >= min_count) & ((F.col("m") - F.col("b")) >= min_gap))
+    return _compared(counts, slicer, baseline, group).where((F.col("n") >= min_count) & ((F.col("m") - F.col("b")) >= min_gap))
 
 
 # ---------------------------------------------------------------- L01
 
-LINE_BASELINE, LINE_GROUP = ["WINDOW", "model", "process", "code"], ["line"]
+LINE_KEYS = ["model", "process", "line", "code"]
+LINE_BASELINE, LINE_GROUP = ["model", "process", "code"], ["line"]
+
 
+def _line_counts(glasses: DataFrame, slicer) -> DataFrame:
+    """Counts by line and pair of VCD and SHP unit. Shared by L01 and L04, so that glasses are gone through once for both."""
+    return _counted(glasses, slicer, [*LINE_KEYS, "VCD_NO", "SHP_NO"])
 
-def _line_gaps(glasses: DataFrame, scope: list[str], min_count=30, min_gap=0.5) -> DataFrame:
-    return _gaps(glasses.where(F.col("q").isNotNull()), [*scope, *LINE_BASELINE], LINE_GROUP, min_count, min_gap)
 
+def _line_gaps(counts: DataFrame, slicer, min_count=30, min_gap=0.5) -> DataFrame:
+    return _gaps(counts, slicer, LINE_BASELINE, LINE_GROUP, min_count, min_gap)
 
-def _line_zscore(glasses: DataFrame, scope: list[str]) -> DataFrame:
+
+def _line_zscore(counts: DataFrame, slicer) -> DataFrame:
     return _finding(
-        _line_gaps(glasses, scope), scope, "LINE", "L01", F.col("line"), F.col("n"), F.col("z"), _level(F.col("z"), 2, 1),
+        _line_gaps(counts, slicer), slicer.scope, "LINE", "L01", F.col("line"), F.col("n"), F.col("z"), _level(F.col("z"), 2, 1),
         F.concat(F.lit("Line DPU "), fmt2("m"), F.lit(" (Global "), fmt2("b"), F.lit(")")),
     )
 
 
 # ---------------------------------------------------------------- L02
 
-UNIT_BASELINE, UNIT_GROUP = ["WINDOW", "model", "process", "line", "machine", "code"], ["machine_no", "machine_id"]
+UNIT_BASELINE, UNIT_GROUP = ["model", "process", "line", "machine", "code"], ["machine_no", "machine_id"]
 
 
 def _unit_glasses(base: DataFrame, slicer) -> DataFrame:
-    """Mean quantity per window, unit and glass, where there is one."""
-    return _per_window(base.where(F.col("_unit_rows")), slicer, [*slicer.scope, *UNIT_KEYS, "glass_id"]).where(F.col("q").isNotNull())
+    """Mean quantity per unit and glass, where there is one."""
+    return _glasses(base.where(F.col("_unit_rows")), slicer, ["glass_id", *UNIT_KEYS]).where(F.col("q").isNotNull())
 
 
-def _unit_gaps(glasses: DataFrame, scope: list[str], min_count=30, min_gap=1.0) -> DataFrame:
-    return _gaps(glasses, [*scope, *UNIT_BASELINE], UNIT_GROUP, min_count, min_gap)
+def _unit_gaps(glasses: DataFrame, slicer, min_count=30, min_gap=1.0) -> DataFrame:
+    return _gaps(_counted(glasses, slicer, UNIT_BASELINE + UNIT_GROUP), slicer, UNIT_BASELINE, UNIT_GROUP, min_count, min_gap)
 
 
-def _unit_zscore(glasses: DataFrame, scope: list[str]) -> DataFrame:
+def _unit_zscore(glasses: DataFrame, slicer) -> DataFrame:
     return _finding(
-        _unit_gaps(glasses, scope), scope, "MACHINE", "L02", F.col("machine_id"), F.col("n"), F.col("z"),
+        _unit_gaps(glasses, slicer), slicer.scope, "MACHINE", "L02", F.col("machine_id"), F.col("n"), F.col("z"),
         _level(F.col("z"), 2, 1), F.concat(F.lit("Unit DPU "), fmt2("m"), F.lit(" (Local "), fmt2("b"), F.lit(")")),
     )
 
@@ -371,7 +390,7 @@ def daily_unit_zscores(daily: DataFrame, min_days: int = 3) -> DataFrame:
 
 def _daily_spike(daily: DataFrame, slicer, min_days: int = 3, min_z: float = 1.0) -> DataFrame:
     scope = slicer.scope
-    d = _windowed(slicer.assign_day(daily), slicer)
+    d = in_windows(slicer.with_step(daily, "DAY"), slicer)
     group = [*scope, "WINDOW", "MODEL", "PROCESS", "LINE", "MACHINE_ID", "CODE"]
     scored = _score_days(d, group, min_days)
     best = scored.withColumn(
@@ -394,20 +413,21 @@ def _daily_spike(daily: DataFrame, slicer, min_days: int = 3, min_z: float = 1.0
 # ---------------------------------------------------------------- L04
 
 
-def _pair_stats(glasses: DataFrame, scope: list[str]) -> DataFrame:
+def _pair_stats(counts: DataFrame, slicer) -> DataFrame:
     """Pair groups with their line baseline; no gates."""
-    k = [*scope, "WINDOW", "model", "process", "line", "code"]
-    pairs = _compared(glasses.where(F.col("_pht")), k, ["VCD_NO", "SHP_NO"])
+    # The condition names a count, so that it isn't moved before the counting, which would then be done for each detector.
+    photo = F.when(F.col("n") >= 0, F.col("process").contains("PHT"))
+    pairs = _compared(counts.where(photo), slicer, LINE_KEYS, ["VCD_NO", "SHP_NO"])
     return pairs.where(F.col("VCD_NO").isNotNull() & F.col("SHP_NO").isNotNull())
 
 
-def _pair_zscore(glasses: DataFrame, scope: list[str], min_count=10, min_gap=0.5, min_z=0.1) -> DataFrame:
-    j = _pair_stats(glasses, scope).where(
+def _pair_zscore(counts: DataFrame, slicer, min_count=10, min_gap=0.5, min_z=0.1) -> DataFrame:
+    j = _pair_stats(counts, slicer).where(
         (F.col("n") >= min_count) & ((F.col("m") - F.col("b")) >= min_gap) & (F.col("z") > min_z)
     )
     mid = F.concat(F.col("line"), F.lit("_VCD"), F.col("VCD_NO"), F.lit("+SHP"), F.col("SHP_NO"))
     return _finding(
-        j, scope, "INTERACTION", "L04", mid, F.col("n"), F.col("z"), _level(F.col("z"), 3, 2),
+        j, slicer.scope, "INTERACTION", "L04", mid, F.col("n"), F.col("z"), _level(F.col("z"), 3, 2),
         F.concat(F.lit("Inter. DPU "), fmt2("m"), F.lit(" (Line "), fmt2("b"), F.lit(")")),
     )
 
@@ -423,27 +443,25 @@ def _slot_rows(rows: DataFrame) -> DataFrame:
 
 
 def _slot_correlation(base: DataFrame, slicer, min_rows=60, min_r=0.2, high_r=0.5) -> DataFrame:
+    """Correlation of slot number and quantity, from the mean and number of quantities of each slot."""
     scope = slicer.scope
     k = [*scope, "WINDOW", *SLOT_KEYS]
-    s = _per_window(_slot_rows(base), slicer, [*scope, *SLOT_KEYS, "glass_id", "SLOT"])
-    x = F.when(F.col("q").isNotNull(), F.col("SLOT"))
-    g = s.groupBy(*k).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("SLOT").alias("_s_lo"),
-        F.max("SLOT").alias("_s_hi"),
-        F.min("q").alias("_q_lo"),
-        F.max("q").alias("_q_hi"),
-        F.covar_samp(x, F.col("q")).alias("_cov"),
-        F.stddev_samp(x).alias("_sx"),
-        F.stddev_samp("q").alias("_sy"),
-    )
-    g = g.withColumn("r", F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy")))
-    g = g.where(
-        (F.col("n") >= min_rows)
-        & (F.col("_s_hi") > F.col("_s_lo"))
-        & (F.col("_q_hi") > F.col("_q_lo"))
-        & (F.col("r") > min_r)
+    glasses = _glasses(_slot_rows(base), slicer, ["glass_id", *SLOT_KEYS, "SLOT"])
+    s = _compared(_counted(glasses, slicer, [*SLOT_KEYS, "SLOT"]), slicer, SLOT_KEYS, ["SLOT"])
+    w, n = Window.partitionBy(*k), F.col("n")
+    off = F.col("SLOT") - F.try_divide(F.sum(n * F.col("SLOT")).over(w), F.sum("n").over(w))
+    used = F.when(n > 0, F.col("SLOT"))
+    g = s.withColumn("_off", off).groupBy(*k).agg(
+        F.sum("glasses").alias("n"),
+        F.min(used).alias("_s_lo"),
+        F.max(used).alias("_s_hi"),
+        (F.sum("n") - 1).alias("_free"),
+        F.sum(n * F.col("_off") * (F.col("m") - F.col("b"))).alias("_xy"),
+        F.sum(n * F.col("_off") * F.col("_off")).alias("_xx"),
+        F.max("s").alias("_sy"),
     )
+    g = g.withColumn("r", F.try_divide("_xy", F.sqrt(F.col("_xx") * F.col("_free")) * F.col("_sy")))
+    g = g.where((F.col("n") >= min_rows) & (F.col("_s_hi") > F.col("_s_lo")) & (F.col("r") > min_r))
     return _finding(
         g, scope, "MACHINE", "L05", F.concat(F.col("line"), F.lit("_CST_SLOT_TREND")), F.col("n"), F.col("r"),
         F.when(F.col("r") > high_r, "High").otherwise("Med"),
@@ -464,21 +482,20 @@ def _empty_findings(history: DataFrame, scope_types: list[tuple[str, str]] = ())
 
 def screen_sliced(history: DataFrame, slicer, detectors=DETECTORS) -> DataFrame:
     """Run the chosen detectors over the windows a slicer defines, as one plan."""
-    scope = slicer.scope
     if set(detectors) == {"L03"}:
         return _daily_spike(daily_unit_dpu(history, prefilter=slicer.prefilter), slicer)
     rows = screened_rows(history, slicer)
     base = glass_base(rows, slicer)
     parts = []
-    glasses = _line_glasses(base, slicer) if {"L01", "L04"} & set(detectors) else None
+    lines = _line_counts(_line_glasses(base, slicer), slicer) if {"L01", "L04"} & set(detectors) else None
     if "L01" in detectors:
-        parts.append(_line_zscore(glasses, scope))
+        parts.append(_line_zscore(lines, slicer))
     if "L02" in detectors:
-        parts.append(_unit_zscore(_unit_glasses(base, slicer), scope))
+        parts.append(_unit_zscore(_unit_glasses(base, slicer), slicer))
     if "L03" in detectors:
         parts.append(_daily_spike(_daily_of_screened(rows), slicer))
     if "L04" in detectors:
-        parts.append(_pair_zscore(glasses, scope))
+        parts.append(_pair_zscore(lines, slicer))
     if "L05" in detectors:
         parts.append(_slot_correlation(base, slicer))
     out = parts[0]
@@ -540,7 +557,7 @@ def pair_dpu_matrix(history: DataFrame, anchor: dt.datetime | None = None) -> Da
             "LINE_DPU double, LINE_STD double, Z double")
     slicer = AnchorSlicer(anchor)
     glasses = _line_glasses(glass_base(screened_rows(history, slicer), slicer), slicer)
-    j = _pair_stats(glasses, [])
+    j = _pair_stats(_line_counts(glasses, slicer), slicer)
     return j.select(
         "WINDOW", F.col("model").alias("MODEL"), F.col("process").alias("PROCESS"), F.col("line").alias("LINE"),
         F.col("code").alias("CODE"), "VCD_NO", "SHP_NO", F.col("n").alias("GLASSES"), F.col("m").alias("PAIR_DPU"),

@@ -2,7 +2,7 @@
 
 The backfill re-runs the screening as of every Sunday, each with its own
 anchor. Rather than one job per Sunday, the as-of date becomes a key: a small
-calendar table (one row per as-of date and day inside its longest window,
+calendar table (one row per day, with the as-of dates and windows that hold it;
 sized by the calendar, not the data) is broadcast and joined on the day, and
 the detectors run once with ``AS_OF`` as an extra grouping key.
 """
@@ -10,6 +10,7 @@ the detectors run once with ``AS_OF`` as an extra grouping key.
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,15 +49,13 @@ def sunday_anchors(days: list[dt.date], lead_days: int = 34) -> list[tuple[dt.da
 
 def backfill_calendar(spark: SparkSession, anchors: list[tuple[dt.date, dt.date]],
                       windows: dict[str, int] = WINDOWS) -> DataFrame:
-    """Rows (DAY, AS_OF, _bucket): each day inside an as-of date's windows and its smallest window."""
-    lengths = sorted(windows.values())
-    rows = []
+    """Rows (DAY, _places): each day with the as-of dates and windows that hold it."""
+    places = defaultdict(list)
     for as_of, anchor in anchors:
-        for back in range(lengths[-1]):
-            day = anchor - dt.timedelta(days=back)
-            bucket = next(i for i, d in enumerate(lengths, start=1) if back <= d - 1)
-            rows.append((day, as_of, bucket))
-    return spark.createDataFrame(rows, "DAY date, AS_OF date, _bucket int")
+        for window, length in windows.items():
+            for back in range(length):
+                places[anchor - dt.timedelta(days=back)].append((as_of, window))
+    return spark.createDataFrame([*places.items()], "DAY date, _places array<struct<AS_OF: date, WINDOW: string>>")
 
 
 def backfill_findings(history: DataFrame, anchors: list[tuple[dt.date, dt.date]]) -> DataFrame:
@@ -82,8 +81,7 @@ def run_backfill(spark: SparkSession, history: DataFrame, out: str, chunk: int =
     Dates are processed in chunks of consecutive Sundays (about a quarter by
     default); each chunk reads only the days its windows cover (literal
     bounds, pushed to the scan), replaces its own partitions and then records
-    its dates as done. A history row is read by at most two chunks, and inside
-    a chunk joins at most five as-of dates.
+    its dates as done. A history row is read by at most two chunks.
     """
     anchors = sunday_anchors(data_days(history))
     run = int(storage.read_value(spark, f"{out}/_finished") or 0) + 1

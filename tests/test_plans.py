@@ -7,6 +7,7 @@ gathers a whole table into one task.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
@@ -99,3 +100,17 @@ def test_tasks_that_share_a_line_are_few(spark, monkeypatch):
     assert _plan(glasses).count("Exchange") == 1 and glasses.agg(F.sum("n")).first()[0] == 1000
     held = glasses.select("line", F.spark_partition_id().alias("task")).distinct().groupBy("line").count().collect()
     assert len(held) == 10 and max(r["count"] for r in held) <= 30
+
+
+def test_windows_repeat_only_glasses_of_several_days(spark):
+    # Ten glasses are at the line on one day only, one comes back a week later.
+    history = spark.range(12).selectExpr(
+        "concat('G', id % 11) as glass_id", "'M' as model", "timestamp_ntz'2026-01-20' + make_dt_interval(if(id = 11, 7, id % 3), 1) as ts", "'APHT' as process",
+        "'L' as line", "'VCD' as machine", "'1' as machine_no", "'U' as machine_id", "'C' as code", "double(id) as defect_qty")
+    sundays = [(dt.date(2026, 1, 25), dt.date(2026, 1, 25)), (dt.date(2026, 2, 1), dt.date(2026, 1, 27))]
+    slicer = screening.CalendarSlicer(backfill.backfill_calendar(spark, sundays), scope=["AS_OF"])
+    glasses = screening._line_glasses(screening.glass_base(screening.screened_rows(history, slicer), slicer), slicer)
+    assert glasses.where("glass_id != 'G0'").count() == 10
+    placed = {(r["glass_id"], r["AS_OF"].day, r["WINDOW"]): r["q"] for r in screening.in_windows(glasses, slicer).collect()}
+    assert len(placed) == 11 * 5 + 8 * 5 + 3 * 4
+    assert [placed["G0", 25, "01W"], placed["G0", 1, "01W"], placed["G0", 1, "02W"]] == [0.0, 11.0, 5.5]
